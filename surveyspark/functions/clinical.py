@@ -73,6 +73,12 @@ def smoking_status(smoke_100, smoke_now) -> Column:
     )
 
 
+CLINICAL_NAMES = [
+    "chd_composite", "ldl_calc", "sbp_mean", "dbp_mean", "hypertension", "diabetes",
+    "hyperlipidemia", "obesity", "smoking_status",
+]
+
+
 def clinical_columns() -> dict[str, Column]:
     """All derived columns over canonical component names, in output order.
 

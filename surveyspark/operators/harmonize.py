@@ -147,7 +147,7 @@ MERGED_COLUMNS = [
     *presets.COMPONENT_CROSSWALK.keys(),
 ]
 
-CLINICAL_COLUMNS = list(clinical.clinical_columns().keys())
+CLINICAL_COLUMNS = list(clinical.CLINICAL_NAMES)
 
 HARMONIZED_COLUMNS = [
     "cycle", "SEQN", "era", "age", "sex", "race_eth", "weight_exam", "strata", "psu",
