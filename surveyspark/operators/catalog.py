@@ -171,3 +171,20 @@ def discover_component_files(held: DataFrame, components: Sequence[str] = preset
     )
     with_demo = chosen.filter(F.col("component") == "DEMO").select("cycle")
     return chosen.join(with_demo, "cycle", "left_semi").select("cycle", "component", "f.path", "f.length")
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+VALIDATE_PAYLOADS_SQL = f"""
+SELECT url, attempt, fetched_at, status, body_bytes,
+  coalesce(status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}, false) AS accepted,
+  CASE WHEN coalesce(status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}, false) THEN NULL
+       WHEN status <> 200 THEN 'status' ELSE 'too_small' END AS reason
+FROM fetch_log"""
+
+ACCEPT_FETCHES_SQL = f"""
+SELECT url, bool_or(status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}) AS accepted,
+  CAST(count(*) AS BIGINT) AS attempts,
+  min(fetched_at) FILTER (WHERE status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}) AS first_ok_at,
+  arg_max(status, (attempt, fetched_at)) AS last_status
+FROM fetch_log GROUP BY url"""

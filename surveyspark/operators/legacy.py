@@ -107,3 +107,61 @@ def convert_legacy(lines: DataFrame, fields: list[tuple[str, int, int]]) -> Data
         *[F.struct(F.lit(name).alias("name"), cut_field(F.col("text"), start, length).alias("value")) for name, start, length in fields]
     )
     return text.select("line_no", F.inline(cells))
+
+
+# A decimal number as text: optional sign, digits with an optional fraction.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+
+def _line_text(record: str = "record"):
+    """Latin-1 text of a record with one trailing carriage return removed."""
+    return F.regexp_replace(latin1_text(record), "\r$", "")
+
+
+def validate_legacy_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its length and the first failing reason: empty, no_id, short, repeat."""
+    text = _line_text()
+    seqn = F.trim(F.substring(F.col("_text"), 1, 5))
+    first_copy = Window.partitionBy("record").orderBy("line_no")
+    checked = lines.select("line_no", "record", text.alias("_text")).withColumn("_copy", F.row_number().over(first_copy))
+    length = F.char_length("_text")
+    reason = (
+        F.when(F.trim(F.col("_text")) == "", F.lit("empty"))
+        .when(seqn.try_cast("bigint").isNull(), F.lit("no_id"))
+        .when(length < presets.LEGACY_MIN_WEIGHT_END, F.lit("short"))
+        .when(F.col("_copy") > 1, F.lit("repeat"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    return checked.select("line_no", length.cast("int").alias("length"), reason.isNull().alias("ok"), reason.alias("reason"))
+
+
+def legacy_field_profile(lines: DataFrame, fields: list[tuple[str, int, int]]) -> DataFrame:
+    """Per layout field over every non-empty line: cut, blank and numeric counts, range, distinct values."""
+    text = scan_fixed_width_lines(lines, keep=["line_no"]).withColumn("_len", F.char_length(F.regexp_replace("text", "\r$", "")))
+    if not fields:
+        return text.select(F.lit(None).cast("string").alias("name")).filter(F.lit(False))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(start).alias("start"),
+                F.lit(length).alias("length"),
+                cut_field(F.col("text"), start, length).alias("value"),
+            )
+            for name, start, length in fields
+        ]
+    )
+    long = text.select("_len", F.inline(cells))
+    numeric = F.col("value").rlike(DECIMAL_PATTERN)
+    num = F.when(numeric, F.col("value").try_cast("double"))
+    return long.groupBy("name").agg(
+        F.first("start").cast("int").alias("start"),
+        F.first("length").cast("int").alias("length"),
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.count_if(F.col("_len") < F.col("start")).cast("bigint").alias("n_cut"),
+        F.count_if((F.col("_len") >= F.col("start")) & F.col("value").isNull()).cast("bigint").alias("n_blank"),
+        F.count_if(F.coalesce(numeric, F.lit(False))).cast("bigint").alias("n_numeric"),
+        F.min(num).alias("min_value"),
+        F.max(num).alias("max_value"),
+        F.count_distinct("value").cast("bigint").alias("n_distinct"),
+    )

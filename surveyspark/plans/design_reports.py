@@ -48,7 +48,7 @@ def survey_prevalence_by_era(spark: SparkSession, data_dir: str, report_dir: str
     """Crude design-based prevalence per listed era; eras are domains of the pooled design."""
     out = survey_prevalence_by_era_from(cohort_k(spark, data_dir))
     if report_dir:
-        write_report_csv(out, f"{report_dir}/survey_prevalence_by_era", ["era"])
+        return write_report_csv(out, f"{report_dir}/survey_prevalence_by_era", ["era"])
     return out
 
 
@@ -103,7 +103,7 @@ def survey_age_standardized_by_era(spark: SparkSession, data_dir: str, report_di
     """The key table: directly age-standardized design-based prevalence per era (n > 100)."""
     out = survey_age_standardized_by_era_from(cohort_k(spark, data_dir))
     if report_dir:
-        write_report_csv(out, f"{report_dir}/survey_age_standardized_by_era", ["era"])
+        return write_report_csv(out, f"{report_dir}/survey_age_standardized_by_era", ["era"])
     return out
 
 
@@ -124,7 +124,7 @@ def survey_prevalence_by_sex(spark: SparkSession, data_dir: str, report_dir: str
     """Design-based prevalence per era and sex, each cell its own design (n > 50)."""
     out = survey_prevalence_by_sex_from(cohort_k(spark, data_dir))
     if report_dir:
-        write_report_csv(out, f"{report_dir}/survey_prevalence_by_sex", ["era", "sex"])
+        return write_report_csv(out, f"{report_dir}/survey_prevalence_by_sex", ["era", "sex"])
     return out
 
 
@@ -146,7 +146,7 @@ def survey_prevalence_by_race(spark: SparkSession, data_dir: str, report_dir: st
     """Design-based prevalence per era (after the legacy wave) and race group, own design per cell (n > 30)."""
     out = survey_prevalence_by_race_from(cohort_k(spark, data_dir))
     if report_dir:
-        write_report_csv(out, f"{report_dir}/survey_prevalence_by_race", ["era", "race_ethnicity"])
+        return write_report_csv(out, f"{report_dir}/survey_prevalence_by_race", ["era", "race_ethnicity"])
     return out
 
 
@@ -303,3 +303,160 @@ def survey_risk_factor_prevalence(spark: SparkSession, data_dir: str) -> DataFra
         F.when(F.col("n") > 0, F.col("mean") * 100).alias("prevalence"),
         F.when(F.col("n") > 0, F.col("se") * 100).alias("se"),
     )
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+_K = "WITH " + study.FULL_PERIOD_SQL
+_ERA_LABEL = study.label_sql("era", presets.ERA_LABELS)
+_SEX = study.label_sql("RIAGENDR", presets.SEX_LABELS)
+_RACE = study.label_sql("RIDRETH1", presets.RACE_LABELS)
+_ZS = repr(presets.Z95)
+
+
+def _pct(keys: str, z: str = _ZS) -> str:
+    return f"""SELECT {keys}, n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {z} * 100 * se AS ci_low, 100 * mean + {z} * 100 * se AS ci_high FROM est"""
+
+
+SURVEY_PREVALENCE_BY_ERA_SQL = _K + """,
+rows AS (SELECT era, SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y FROM k),""" + study.design_se_sql(
+    "rows", "y", "w", [], ["era"]
+) + f"""
+SELECT era, {_ERA_LABEL} AS era_label, n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {_ZS} * 100 * se AS ci_low, 100 * mean + {_ZS} * 100 * se AS ci_high
+FROM est WHERE era IN ({study.LISTED_ERAS_SQL})"""
+
+_ERA_BANDS = _K + f""",
+rows AS (
+  SELECT era, {study.age_band_sql('RIDAGEYR', open_top=True)} AS age_band, SDMVSTRA AS h, SDMVPSU AS j,
+    WTMEC2YR AS w, chd_composite AS y
+  FROM k WHERE era IN ({study.LISTED_ERAS_SQL})
+),
+era_n AS (SELECT era, count(*) AS era_n FROM rows GROUP BY era),""" + study.design_se_sql(
+    "rows", "y", "w", ["era"], ["age_band"]
+) + f""",
+bands AS (
+  SELECT e.*, n2.era_n,
+    {study.std_weight_sql('e.age_band')} / sum({study.std_weight_sql('e.age_band')}) OVER (PARTITION BY e.era) AS std_weight
+  FROM est e JOIN era_n n2 ON e.era = n2.era
+  WHERE e.age_band IS NOT NULL AND n2.era_n > {presets.MIN_STANDARDIZED_ERA_ROWS}
+)"""
+
+SURVEY_AGE_SPECIFIC_PREVALENCE_SQL = _ERA_BANDS + """
+SELECT era, age_band, n, 100 * mean AS prevalence, 100 * se AS se, std_weight FROM bands"""
+
+SURVEY_AGE_STANDARDIZED_BY_ERA_SQL = _ERA_BANDS + f""",
+agg AS (
+  SELECT era, CAST(max(era_n) AS BIGINT) AS n, sum(std_weight * mean) AS p,
+    sqrt(sum(std_weight * std_weight * se * se)) AS s
+  FROM bands GROUP BY era
+)
+SELECT era, {_ERA_LABEL} AS era_label, n, 100 * p AS prevalence_age_std, 100 * s AS se,
+  100 * p - 1.96 * 100 * s AS ci_low, 100 * p + 1.96 * 100 * s AS ci_high
+FROM agg"""
+
+
+def _own_design_sql(code: str, codes: str, eras: list[str], limit: int, label: str, name: str) -> str:
+    era_list = ", ".join(f"'{e}'" for e in eras)
+    return _K + f""",
+rows AS (
+  SELECT era, {code}, SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y
+  FROM k WHERE era IN ({era_list}) AND {code} IN ({codes})
+),""" + study.design_se_sql("rows", "y", "w", ["era", code], []) + f"""
+SELECT era, {_ERA_LABEL} AS era_label, {label} AS {name}, n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {_ZS} * 100 * se AS ci_low, 100 * mean + {_ZS} * 100 * se AS ci_high
+FROM est WHERE n > {limit}"""
+
+
+SURVEY_PREVALENCE_BY_SEX_SQL = _own_design_sql("RIAGENDR", "1, 2", presets.ERAS, presets.MIN_SEX_CELL_ROWS, _SEX, "sex")
+SURVEY_PREVALENCE_BY_RACE_SQL = _own_design_sql(
+    "RIDRETH1", "1, 2, 3, 4, 5", presets.ERAS[1:], presets.MIN_RACE_CELL_ROWS, _RACE, "race_ethnicity"
+)
+
+SURVEY_DOMAIN_PREVALENCE_BY_SEX_SQL = _K + """,
+rows AS (SELECT era, RIAGENDR, SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y FROM k),""" + study.design_se_sql(
+    "rows", "y", "w", [], ["era", "RIAGENDR"]
+) + f"""
+SELECT era, {_SEX} AS sex, n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {_ZS} * 100 * se AS ci_low, 100 * mean + {_ZS} * 100 * se AS ci_high
+FROM est WHERE era IN ({study.LISTED_ERAS_SQL}) AND RIAGENDR IN (1, 2) AND n > 0"""
+
+SURVEY_PREVALENCE_BY_CYCLE_SQL = _K + """,
+rows AS (SELECT cycle, era, SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y FROM k),""" + study.design_se_sql(
+    "rows", "y", "w", [], ["cycle", "era"]
+) + "\n" + _pct("cycle, era") + " WHERE n > 0"
+
+OVERALL_PREVALENCE_SQL = _K + """,
+rows AS (SELECT SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y FROM k),""" + study.design_se_sql(
+    "rows", "y", "w", [], []
+) + f"""
+SELECT n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {_ZS} * 100 * se AS ci_low, 100 * mean + {_ZS} * 100 * se AS ci_high FROM est"""
+
+OVERALL_PREVALENCE_POOLED_WEIGHTS_SQL = _K + """,
+rows AS (
+  SELECT SDMVSTRA AS h, SDMVPSU AS j, chd_composite AS y,
+    WTMEC2YR / CASE WHEN era IN ('Era2_1999-2006', 'Era3_2007-2014') THEN 4 ELSE 1 END AS w
+  FROM k
+),""" + study.design_se_sql("rows", "y", "w", [], []) + f"""
+SELECT n, 100 * mean AS prevalence, 100 * se AS se,
+  100 * mean - {_ZS} * 100 * se AS ci_low, 100 * mean + {_ZS} * 100 * se AS ci_high FROM est"""
+
+DESIGN_SUMMARY_SQL = _K + """,
+kk AS (SELECT era, SDMVSTRA, SDMVPSU, WTMEC2YR FROM k UNION ALL SELECT 'ALL', SDMVSTRA, SDMVPSU, WTMEC2YR FROM k),
+strata AS (
+  SELECT era, SDMVSTRA, count(DISTINCT SDMVPSU) AS np FROM kk WHERE SDMVSTRA IS NOT NULL GROUP BY era, SDMVSTRA
+),
+s AS (
+  SELECT era, count(*) AS n_strata, sum(np) AS n_psu, count(*) FILTER (WHERE np = 1) AS n_lonely FROM strata GROUP BY era
+),
+t AS (SELECT era, count(*) AS n, sum(WTMEC2YR) AS sum_weight FROM kk GROUP BY era)
+SELECT t.era, CAST(t.n AS BIGINT) AS n, CAST(coalesce(n_strata, 0) AS BIGINT) AS n_strata,
+  CAST(coalesce(n_psu, 0) AS BIGINT) AS n_psu, CAST(coalesce(n_lonely, 0) AS BIGINT) AS n_lonely_strata,
+  sum_weight, CAST(coalesce(n_psu, 0) - coalesce(n_strata, 0) AS BIGINT) AS df
+FROM t LEFT JOIN s ON t.era = s.era"""
+
+DESIGN_EFFECTS_SQL = _K + """,
+rows AS (SELECT era, SDMVSTRA AS h, SDMVPSU AS j, WTMEC2YR AS w, chd_composite AS y FROM k),""" + study.design_se_sql(
+    "rows", "y", "w", [], ["era"]
+) + f"""
+SELECT era, n, mean AS p, se AS se_design, sqrt(mean * (1 - mean) / n) AS se_binomial,
+  CASE WHEN sqrt(mean * (1 - mean) / n) <> 0 THEN (se * se) / (mean * (1 - mean) / n) END AS deff
+FROM est WHERE era IN ({study.LISTED_ERAS_SQL})"""
+
+WEIGHTED_AGE_DISTRIBUTION_SQL = _K + f""",
+cells AS (
+  SELECT era, {study.age_band_sql('RIDAGEYR', open_top=True)} AS age_band, count(*) AS n, sum(WTMEC2YR) AS sw
+  FROM k GROUP BY ALL
+)
+SELECT era, age_band, CAST(n AS BIGINT) AS n, sw / sum(sw) OVER (PARTITION BY era) AS weighted_share,
+  {study.std_weight_sql('age_band')} / {presets.STANDARD_POPULATION_TOTAL} AS standard_share
+FROM cells WHERE age_band IS NOT NULL"""
+
+SURVEY_MEANS_OF_MEASURES_SQL = "WITH " + study.HARMONIZED_PERSONS_SQL + """,
+d AS (SELECT * FROM persons WHERE age >= 20 AND weight_exam > 0),
+rows AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT era, '{m}' AS measure, strata AS h, psu AS j, weight_exam AS w, {m} AS y FROM d" for m in MEASURES
+) + "\n)," + study.design_se_sql("rows", "y", "w", [], ["era", "measure"]) + """
+SELECT era, measure, n, mean, se FROM est WHERE n > 0"""
+
+_RISK_SQL_VALUES = {
+    "hypertension": "hypertension",
+    "diabetes": "diabetes",
+    "hyperlipidemia": "hyperlipidemia",
+    "obesity": "obesity",
+    "current_smoker": "CASE WHEN smoking_status = 1 THEN 1.0 WHEN smoking_status IN (2, 3) THEN 0.0 END",
+}
+
+SURVEY_RISK_FACTOR_PREVALENCE_SQL = "WITH " + study.HARMONIZED_SQL + """,
+d AS (SELECT * FROM harmonized WHERE age >= 20 AND chd_composite IS NOT NULL AND weight_exam > 0),
+rows AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT era, '{f}' AS factor, strata AS h, psu AS j, weight_exam AS w,"
+    f" CASE WHEN chd_composite = 1 THEN {v} END AS y FROM d"
+    for f, v in _RISK_SQL_VALUES.items()
+) + "\n)," + study.design_se_sql("rows", "y", "w", [], ["era", "factor"]) + """
+SELECT era, factor, n, CASE WHEN n > 0 THEN 100 * mean END AS prevalence,
+  CASE WHEN n > 0 THEN 100 * se END AS se FROM est"""

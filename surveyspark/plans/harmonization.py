@@ -105,3 +105,43 @@ def run_convert_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Write the raw legacy table (one row per line and field), replacing earlier output."""
     write_parquet(convert_legacy(spark, data_dir), f"{out_dir}/legacy_raw")
     return spark.read.parquet(f"{out_dir}/legacy_raw")
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+HARMONIZE_CONTINUOUS_SQL = "WITH " + study.HARMONIZED_SQL + "\nSELECT * FROM harmonized"
+
+DERIVE_CLINICAL_FLAGS_SQL = "WITH " + study.HARMONIZED_PERSONS_SQL + """
+SELECT cycle, SEQN, chd_composite, ldl_calc, sbp_mean, dbp_mean, hypertension, diabetes,
+  hyperlipidemia, obesity, smoking_status
+FROM persons"""
+
+MERGE_COMPONENTS_SQL = "WITH " + study.HARMONIZED_PERSONS_SQL + "\nSELECT " + ", ".join(H.MERGED_COLUMNS) + " FROM persons"
+
+POOL_CYCLE_WEIGHTS_SQL = "WITH " + study.HARMONIZED_SQL + """
+SELECT cycle, SEQN, era, weight_exam,
+  CASE WHEN era IN ('Era2_1999-2006', 'Era3_2007-2014') THEN 4 ELSE 1 END AS factor,
+  weight_exam / CASE WHEN era IN ('Era2_1999-2006', 'Era3_2007-2014') THEN 4 ELSE 1 END AS pooled_weight
+FROM harmonized"""
+
+HARMONIZE_LEGACY_SQL = "WITH " + study.LEGACY_SQL + "\nSELECT * FROM legacy"
+
+BUILD_FULL_PERIOD_SQL = "WITH " + study.FULL_PERIOD_SQL + "\nSELECT * FROM full_period"
+
+EXTRACT_LAYOUTS_SQL = r"""
+WITH m AS (
+  SELECT path, unnest(regexp_extract_all(text, '@(\d+)\s+(\w+)\s+\$?(\d+)\.', 0)) AS entry,
+    generate_subscripts(regexp_extract_all(text, '@(\d+)\s+(\w+)\s+\$?(\d+)\.', 0), 1) AS pos
+  FROM layout_programs
+), e AS (
+  SELECT path, pos, upper(regexp_extract(entry, '@(\d+)\s+(\w+)\s+\$?(\d+)\.', 2)) AS name,
+    CAST(regexp_extract(entry, '@(\d+)\s+(\w+)\s+\$?(\d+)\.', 1) AS INTEGER) AS start,
+    CAST(regexp_extract(entry, '@(\d+)\s+(\w+)\s+\$?(\d+)\.', 3) AS INTEGER) AS length
+  FROM m
+), per_name AS (
+  SELECT path, name, arg_max(start, pos) AS start, arg_max(length, pos) AS length, min(pos) AS first_pos
+  FROM e GROUP BY path, name
+)
+SELECT path, name, start, length,
+  CAST(row_number() OVER (PARTITION BY path ORDER BY first_pos) AS INTEGER) AS ordinal
+FROM per_name"""

@@ -59,7 +59,7 @@ def trend_tests(spark: SparkSession, data_dir: str, report_dir: str | None = Non
     """Era coefficient, SE, t and p of the unadjusted and age-adjusted trend models."""
     out = trend_tests_from(spark, build_model_frame(spark, data_dir))
     if report_dir:
-        write_report_csv(out, f"{report_dir}/trend_tests", ["model"])
+        return write_report_csv(out, f"{report_dir}/trend_tests", ["model"])
     return out
 
 
@@ -104,3 +104,23 @@ def odds_ratio_trend_from(trends: DataFrame) -> DataFrame:
 def odds_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The era trend of both models as an odds ratio and percent change in odds per era."""
     return odds_ratio_trend_from(trend_tests(spark, data_dir))
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+def _indicator_sql() -> str:
+    parts = []
+    for i, label in enumerate(presets.AGE_BAND_LABELS[1:], start=1):
+        lo = presets.AGE_BREAKS[i]
+        hi = presets.AGE_BREAKS[i + 1] if i + 1 < len(presets.AGE_BREAKS) else None
+        cond = f"RIDAGEYR >= {lo}" + ("" if hi is None else f" AND RIDAGEYR < {hi}")
+        parts.append(f"CASE WHEN {cond} THEN 1.0 ELSE 0.0 END AS {study.band_column(label)}")
+    return ",\n  ".join(parts)
+
+
+BUILD_MODEL_FRAME_SQL = "WITH " + study.FULL_PERIOD_SQL + f"""
+SELECT cycle, SEQN, chd_composite AS y,
+  CAST({study.label_sql('era', presets.ERA_NUM)} AS INTEGER) AS era_num,
+  {_indicator_sql()},
+  WTMEC2YR AS w, SDMVSTRA AS stratum, SDMVPSU AS psu
+FROM k WHERE era IN ({study.LISTED_ERAS_SQL})"""

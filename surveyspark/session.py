@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,19 +29,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and job outputs.
 
-    Reads `spark.checkpoint.dir` or the SparkContext checkpoint folder; raises
-    when neither is set, so that no job silently falls back to a machine-local
-    folder.
+    Reads the SparkContext checkpoint folder or `spark.checkpoint.dir`. A
+    single-machine (local master) session without one gets a fresh folder of
+    its own; on a cluster an unset folder is an error, so no job falls back
+    to a machine-local folder there.
     """
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
+        sc.setCheckpointDir(conf_dir)
+        return sc.getCheckpointDir() or conf_dir
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and outputs")
 
 

@@ -13,13 +13,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+def write_report_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> DataFrame:
     """Write a small report as one CSV file with a header, replacing earlier output.
 
     Reports are aggregates with one row per group, so one sorted partition is
-    cheap; never call this on person-level tables.
+    cheap; never call this on person-level tables. Returns the written report
+    read back with its schema, so callers do not compute it twice.
     """
     out = df.coalesce(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").option("header", True).csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
