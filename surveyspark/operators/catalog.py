@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark import presets
@@ -169,8 +169,8 @@ def discover_component_files(held: DataFrame, components: Sequence[str] = preset
     chosen = matched.groupBy("cycle", "component").agg(
         F.min_by(F.struct("path", "length"), F.struct("_pref", ext_pref.alias("_ext"), "path")).alias("f")
     )
-    with_demo = chosen.filter(F.col("component") == "DEMO").select("cycle")
-    return chosen.join(with_demo, "cycle", "left_semi").select("cycle", "component", "f.path", "f.length")
+    has_demo = F.max((F.col("component") == "DEMO").cast("int")).over(Window.partitionBy("cycle"))
+    return chosen.withColumn("_demo", has_demo).filter(F.col("_demo") == 1).select("cycle", "component", "f.path", "f.length")
 
 
 # ---- Reference SQL (DuckDB) ---------------------------------------------------------

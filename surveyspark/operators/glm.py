@@ -73,6 +73,25 @@ def _linear(beta: np.ndarray, xs: list[Column]) -> Column:
     return eta
 
 
+def reduce_to_patterns(design: SurveyDesign, y: str, covariates: list[str]) -> DataFrame:
+    """Exact reduction of complete rows to (stratum, PSU, covariate pattern) with sum w and sum w*y.
+
+    The result is checkpointed (or persisted without a checkpoint folder), so
+    the Newton iterations and several models can reuse it without rereading
+    the person rows. Any model over a subset of these covariates can be fitted
+    from it, because its patterns refine that model's patterns.
+    """
+    st, ps, w = design.strata, design.psu, design.weight
+    data = design.data.filter(
+        F.col(y).isNotNull() & F.col(w).isNotNull() & F.col(st).isNotNull() & F.col(ps).isNotNull()
+    )
+    for c in covariates:
+        data = data.filter(F.col(c).isNotNull())
+    return _materialize(
+        data.groupBy(st, ps, *covariates).agg(F.sum(w).alias("_sw"), F.sum(F.col(w) * F.col(y)).alias("_swy"))
+    )
+
+
 def survey_logit(
     design: SurveyDesign,
     y: str,
@@ -81,96 +100,98 @@ def survey_logit(
     tol: float = 1e-8,
 ) -> LogitFit:
     """Fit logit P(y = 1) = b0 + sum b_j x_j with design weights; raises without convergence."""
-    st, ps, w = design.strata, design.psu, design.weight
-    data = design.data.filter(
-        F.col(y).isNotNull() & F.col(w).isNotNull() & F.col(st).isNotNull() & F.col(ps).isNotNull()
-    )
-    for c in covariates:
-        data = data.filter(F.col(c).isNotNull())
-    patterns = _materialize(
-        data.groupBy(st, ps, *covariates).agg(
-            F.sum(w).alias("_sw"), F.sum(F.col(w) * F.col(y)).alias("_swy")
-        )
-    )
+    patterns = reduce_to_patterns(design, y, covariates)
     try:
-        k = len(covariates) + 1
-        xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in covariates]
-        sw, swy = F.col("_sw"), F.col("_swy")
-        beta = np.zeros(k)
-        dev_prev = None
-        converged = False
-        it = 0
-        A = None
-        for it in range(1, max_iter + 2):
-            mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta, xs)))
-            resid = swy - sw * mu
-            wt = sw * mu * (F.lit(1.0) - mu)
-            aggs = [F.sum(resid * xs[j]).alias(f"g{j}") for j in range(k)]
-            aggs += [F.sum(wt * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
-            ll = F.when(swy > 0, swy * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
-                sw - swy > 0, (sw - swy) * F.log(F.lit(1.0) - mu)
-            ).otherwise(F.lit(0.0))
-            aggs.append((F.lit(-2.0) * F.sum(ll)).alias("dev"))
-            r = patterns.agg(*aggs).collect()[0]
-            g = np.array([r[f"g{j}"] for j in range(k)], dtype=float)
-            A = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    A[i, j] = A[j, i] = r[f"a{i}_{j}"]
-            dev = float(r["dev"])
-            if dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
-                converged = True
-                break
-            if it > max_iter:
-                break
-            try:
-                step = np.linalg.solve(A, g)
-            except np.linalg.LinAlgError as e:
-                raise ConvergenceError("singular information matrix") from e
-            beta = beta + step
-            dev_prev = dev
-        if not converged:
-            raise ConvergenceError(f"logistic fit did not converge in {max_iter} iterations")
-
-        # Scores per PSU, then centred cross products per stratum.
+        return fit_patterns(patterns, design.strata, design.psu, covariates, max_iter, tol)
+    finally:
+        patterns.unpersist()
+
+
+def fit_patterns(
+    patterns: DataFrame,
+    st: str,
+    ps: str,
+    covariates: list[str],
+    max_iter: int = 25,
+    tol: float = 1e-8,
+) -> LogitFit:
+    """Newton-Raphson fit and sandwich covariance from a reduced pattern table."""
+    k = len(covariates) + 1
+    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in covariates]
+    sw, swy = F.col("_sw"), F.col("_swy")
+    beta = np.zeros(k)
+    dev_prev = None
+    converged = False
+    it = 0
+    A = None
+    for it in range(1, max_iter + 2):
         mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta, xs)))
         resid = swy - sw * mu
-        psu_scores = patterns.groupBy(st, ps).agg(*[F.sum(resid * xs[j]).alias(f"u{j}") for j in range(k)])
-        strata = psu_scores.groupBy(st).agg(
-            F.count(F.lit(1)).alias("_nh"),
-            *[F.sum(f"u{j}").alias(f"s{j}") for j in range(k)],
-            *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")).alias(f"ss{i}_{j}") for i in range(k) for j in range(i, k)],
-        )
-        nh = F.col("_nh")
-        b_aggs = [
-            F.sum(
-                F.when(
-                    nh > 1,
-                    nh / (nh - 1) * (F.col(f"ss{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / nh),
-                ).otherwise(F.lit(0.0))
-            ).alias(f"b{i}_{j}")
-            for i in range(k)
-            for j in range(i, k)
-        ]
-        rb = strata.agg(*b_aggs, F.sum("_nh").alias("n_psu"), F.count(F.lit(1)).alias("n_strata")).collect()[0]
-        B = np.zeros((k, k))
+        wt = sw * mu * (F.lit(1.0) - mu)
+        aggs = [F.sum(resid * xs[j]).alias(f"g{j}") for j in range(k)]
+        aggs += [F.sum(wt * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
+        ll = F.when(swy > 0, swy * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
+            sw - swy > 0, (sw - swy) * F.log(F.lit(1.0) - mu)
+        ).otherwise(F.lit(0.0))
+        aggs.append((F.lit(-2.0) * F.sum(ll)).alias("dev"))
+        r = patterns.agg(*aggs).collect()[0]
+        g = np.array([r[f"g{j}"] for j in range(k)], dtype=float)
+        A = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
-                B[i, j] = B[j, i] = rb[f"b{i}_{j}"] or 0.0
-        Ainv = np.linalg.inv(A)
-        cov = Ainv @ B @ Ainv
-        n_psu, n_strata = int(rb["n_psu"]), int(rb["n_strata"])
-        return LogitFit(
-            terms=[INTERCEPT] + list(covariates),
-            coef=beta,
-            cov=cov,
-            df=n_psu - n_strata + 1 - k,
-            iterations=it,
-            n_psu=n_psu,
-            n_strata=n_strata,
-        )
-    finally:
-        patterns.unpersist()
+                A[i, j] = A[j, i] = r[f"a{i}_{j}"]
+        dev = float(r["dev"])
+        if dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
+            converged = True
+            break
+        if it > max_iter:
+            break
+        try:
+            step = np.linalg.solve(A, g)
+        except np.linalg.LinAlgError as e:
+            raise ConvergenceError("singular information matrix") from e
+        beta = beta + step
+        dev_prev = dev
+    if not converged:
+        raise ConvergenceError(f"logistic fit did not converge in {max_iter} iterations")
+
+    # Scores per PSU, then centred cross products per stratum.
+    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta, xs)))
+    resid = swy - sw * mu
+    psu_scores = patterns.groupBy(st, ps).agg(*[F.sum(resid * xs[j]).alias(f"u{j}") for j in range(k)])
+    strata = psu_scores.groupBy(st).agg(
+        F.count(F.lit(1)).alias("_nh"),
+        *[F.sum(f"u{j}").alias(f"s{j}") for j in range(k)],
+        *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")).alias(f"ss{i}_{j}") for i in range(k) for j in range(i, k)],
+    )
+    nh = F.col("_nh")
+    b_aggs = [
+        F.sum(
+            F.when(
+                nh > 1,
+                nh / (nh - 1) * (F.col(f"ss{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / nh),
+            ).otherwise(F.lit(0.0))
+        ).alias(f"b{i}_{j}")
+        for i in range(k)
+        for j in range(i, k)
+    ]
+    rb = strata.agg(*b_aggs, F.sum("_nh").alias("n_psu"), F.count(F.lit(1)).alias("n_strata")).collect()[0]
+    B = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            B[i, j] = B[j, i] = rb[f"b{i}_{j}"] or 0.0
+    Ainv = np.linalg.inv(A)
+    cov = Ainv @ B @ Ainv
+    n_psu, n_strata = int(rb["n_psu"]), int(rb["n_strata"])
+    return LogitFit(
+        terms=[INTERCEPT] + list(covariates),
+        coef=beta,
+        cov=cov,
+        df=n_psu - n_strata + 1 - k,
+        iterations=it,
+        n_psu=n_psu,
+        n_strata=n_strata,
+    )
 
 
 def fit_table(spark, fit: LogitFit, term_names: dict[str, str] | None = None) -> DataFrame:

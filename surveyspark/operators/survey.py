@@ -25,10 +25,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyspark.functions.columns import null_safe_join
 
 ALL_KEY = "__design_all"
 
@@ -83,25 +82,38 @@ def survey_means(
         F.count(F.when(valid, F.lit(1))).alias("_n"),
         F.count(F.when(valid & (yv == 1), F.lit(1))).alias("_ncase"),
     )
-    # PSUs of each design, counted within the design_by group.
-    nh = psu_tot.groupBy(*nh_keys, st).agg(F.count_distinct(ps).alias("_nh"))
-    grp = psu_tot.groupBy(*keys).agg(
-        F.sum("_sw").alias("_W"),
-        F.sum("_swy").alias("_WY"),
-        F.sum("_n").alias("n"),
-        F.sum("_ncase").alias("n_cases"),
-    ).withColumn("_p", F.try_divide(F.col("_WY"), F.col("_W")))
-    z = null_safe_join(psu_tot.filter(F.col("_n") > 0), grp.select(*keys, "_W", "_p"), keys).select(
-        *keys, st, ((F.col("_swy") - F.col("_p") * F.col("_sw")) / F.col("_W")).alias("_z")
+    # Everything after this works on the small PSU totals, as one chain so the
+    # person rows are aggregated exactly once: n_h per design stratum and the
+    # group totals come from windows, z per PSU from a projection.
+    by_stratum = Window.partitionBy(*nh_keys, st)
+    by_group = Window.partitionBy(*keys)
+    chained = (
+        psu_tot.withColumn("_nh", F.size(F.collect_set(ps).over(by_stratum)))
+        .withColumn("_W", F.sum("_sw").over(by_group))
+        .withColumn("_WY", F.sum("_swy").over(by_group))
+        .withColumn("_p", F.try_divide(F.col("_WY"), F.col("_W")))
+        .withColumn("_z", F.when(F.col("_n") > 0, (F.col("_swy") - F.col("_p") * F.col("_sw")) / F.col("_W")))
+    )
+    strata_sums = chained.groupBy(*keys, st).agg(
+        F.sum("_z").alias("_s1"),
+        F.sum(F.col("_z") * F.col("_z")).alias("_s2"),
+        F.first("_nh").alias("_nh"),
+        F.first("_W").alias("_W"),
+        F.first("_p").alias("_p"),
+        F.sum("_n").alias("_n"),
+        F.sum("_ncase").alias("_ncase"),
     )
-    strata_sums = z.groupBy(*keys, st).agg(F.sum("_z").alias("_s1"), F.sum(F.col("_z") * F.col("_z")).alias("_s2"))
-    strata_sums = null_safe_join(strata_sums, nh, nh_keys + [st])
     term = F.when(
-        F.col("_nh") > 1,
+        (F.col("_nh") > 1) & F.col("_s1").isNotNull(),
         (F.col("_nh") * F.col("_s2") - F.col("_s1") * F.col("_s1")) / (F.col("_nh") - 1),
     ).otherwise(F.lit(0.0))
-    var = strata_sums.groupBy(*keys).agg(F.sum(term).alias("_var"))
-    out = null_safe_join(grp, var, keys, "left")
+    out = strata_sums.groupBy(*keys).agg(
+        F.sum(term).alias("_var"),
+        F.first("_W").alias("_W"),
+        F.first("_p").alias("_p"),
+        F.sum("_n").alias("n"),
+        F.sum("_ncase").alias("n_cases"),
+    )
     if drop_null_groups:
         for k in by:
             out = out.filter(F.col(k).isNotNull())

@@ -55,11 +55,15 @@ def survey_prevalence_by_era(spark: SparkSession, data_dir: str, report_dir: str
 def _era_band_estimates(k: DataFrame) -> DataFrame:
     """Per listed era with more than 100 rows: each band a domain of the era's own design."""
     kb = study.with_bands(study.listed_eras(k), "RIDAGEYR", open_top=True)
-    era_n = kb.groupBy("era").agg(F.count(F.lit(1)).alias("era_n"))
-    est = survey_means(study.full_design(kb), "chd_composite", design_by=["era"], by=["age_band"])
-    est = est.join(era_n, "era").filter(F.col("era_n") > presets.MIN_STANDARDIZED_ERA_ROWS)
+    est = survey_means(study.full_design(kb), "chd_composite", design_by=["era"], by=["age_band"],
+                       drop_null_groups=False)
+    per_era = Window.partitionBy("era")
+    # Every cohort row is an adult with a known outcome and weight, so band counts add up to the era.
+    est = est.withColumn("era_n", F.sum("n").over(per_era)).filter(
+        (F.col("era_n") > presets.MIN_STANDARDIZED_ERA_ROWS) & F.col("age_band").isNotNull()
+    )
     s = standard_weight("age_band")
-    return est.withColumn("std_weight", s / F.sum(s).over(Window.partitionBy("era")))
+    return est.withColumn("std_weight", s / F.sum(s).over(per_era))
 
 
 def survey_age_specific_prevalence_from(k: DataFrame) -> DataFrame:
@@ -190,25 +194,20 @@ def design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Reduced to PSU totals in one pass; the counts then work on those totals.
     """
     k = cohort_k(spark, data_dir)
-    psus = k.groupBy("era", "SDMVSTRA", "SDMVPSU").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("WTMEC2YR").alias("sw")
+    # Each row counts for its era and for ALL: one pass, then PSU and stratum counts on totals.
+    both = k.select(F.explode(F.array(F.col("era"), F.lit("ALL"))).alias("era"), "SDMVSTRA", "SDMVPSU", "WTMEC2YR")
+    psus = both.groupBy("era", "SDMVSTRA", "SDMVPSU").agg(F.count(F.lit(1)).alias("n"), F.sum("WTMEC2YR").alias("sw"))
+    strata = psus.groupBy("era", "SDMVSTRA").agg(
+        F.count(F.col("SDMVPSU")).alias("n_psu_h"), F.sum("n").alias("n"), F.sum("sw").alias("sw")
+    )
+    known = F.col("SDMVSTRA").isNotNull()
+    out = strata.groupBy("era").agg(
+        F.sum("n").alias("n"),
+        F.count_if(known).alias("n_strata"),
+        F.sum(F.when(known, F.col("n_psu_h"))).alias("n_psu"),
+        F.count_if(known & (F.col("n_psu_h") == 1)).alias("n_lonely_strata"),
+        F.sum("sw").alias("sum_weight"),
     )
-    all_psus = psus.groupBy("SDMVSTRA", "SDMVPSU").agg(F.sum("n").alias("n"), F.sum("sw").alias("sw"))
-    all_psus = all_psus.withColumn("era", F.lit("ALL"))
-
-    def summarize(p: DataFrame) -> DataFrame:
-        strata = p.filter(F.col("SDMVSTRA").isNotNull()).groupBy("era", "SDMVSTRA").agg(
-            F.count_distinct("SDMVPSU").alias("n_psu_h")
-        )
-        st = strata.groupBy("era").agg(
-            F.count(F.lit(1)).alias("n_strata"),
-            F.sum("n_psu_h").alias("n_psu"),
-            F.count_if(F.col("n_psu_h") == 1).alias("n_lonely_strata"),
-        )
-        tot = p.groupBy("era").agg(F.sum("n").alias("n"), F.sum("sw").alias("sum_weight"))
-        return tot.join(st, "era", "left")
-
-    out = summarize(psus).unionByName(summarize(all_psus.select("era", "SDMVSTRA", "SDMVPSU", "n", "sw")))
     return out.select(
         "era",
         F.col("n").cast("bigint").alias("n"),

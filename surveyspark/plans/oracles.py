@@ -12,6 +12,7 @@ def oracle_queries() -> dict[str, str]:
     from surveyspark.operators import quality as Q
     from surveyspark.plans import design_reports as DR
     from surveyspark.plans import harmonization as HZ
+    from surveyspark.plans import quality as QU
     from surveyspark.plans import reports as RP
     from surveyspark.plans import trends as TR
 
@@ -55,4 +56,6 @@ def oracle_queries() -> dict[str, str]:
         "late_release_report": Q.LATE_RELEASE_REPORT_SQL,
         "component_coverage": Q.COMPONENT_COVERAGE_SQL,
         "duplicate_rows_report": Q.DUPLICATE_ROWS_REPORT_SQL,
+        "release_history": Q.RELEASE_HISTORY_SQL,
+        "key_collisions": QU.KEY_COLLISIONS_SQL,
     }

@@ -28,19 +28,20 @@ def band_sums(cohort: DataFrame) -> DataFrame:
 
 
 def prevalence_by_era_from(bands: DataFrame) -> DataFrame:
-    crude = bands.groupBy("era").agg(
+    """Crude and standardized prevalence per era from band sums, in one aggregation."""
+    s = standard_weight("age_band")
+    qual = F.col("age_band").isNotNull() & (F.col("n") > presets.MIN_BAND_ROWS)
+    era = bands.groupBy("era").agg(
         F.sum("n").cast("bigint").alias("n_total"),
         F.sum("n_cases").cast("bigint").alias("n_chd"),
         F.try_divide(F.sum("swy"), F.sum("sw")).alias("crude_prevalence"),
-    )
-    q = bands.filter(F.col("age_band").isNotNull() & (F.col("n") > presets.MIN_BAND_ROWS))
-    s = standard_weight("age_band")
-    std = q.groupBy("era").agg(
-        F.try_divide(F.sum(s * F.try_divide(F.col("swy"), F.col("sw"))), F.sum(s)).alias("age_std_prevalence")
+        F.try_divide(
+            F.sum(F.when(qual, s * F.try_divide(F.col("swy"), F.col("sw")))), F.sum(F.when(qual, s))
+        ).alias("age_std_prevalence"),
     )
     p = F.col("crude_prevalence")
     _, lo, hi = binomial_interval(p, F.col("n_total"))
-    return crude.join(std, "era", "left").select(
+    return era.select(
         "era", "n_total", "n_chd", "crude_prevalence",
         lo.alias("crude_ci_low"), hi.alias("crude_ci_high"), "age_std_prevalence",
     )
@@ -142,21 +143,21 @@ def smoking_status_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_sizes_from(full: DataFrame) -> DataFrame:
+    """Per era and in total in one aggregation (a rollup); listed eras without rows give 0."""
     in_k = C.cohort_condition("RIDAGEYR", "chd_composite", "WTMEC2YR")
-    counts = full.groupBy("era").agg(F.count(F.lit(1)).alias("n"), F.count_if(in_k).alias("n_cohort"))
+    counts = full.rollup("era").agg(
+        F.grouping("era").alias("_total"), F.count(F.lit(1)).alias("n"), F.count_if(in_k).alias("n_cohort")
+    )
+    counts = counts.select(
+        F.when(F.col("_total") == 1, F.lit("TOTAL")).otherwise(F.col("era")).alias("era"), "n", "n_cohort"
+    )
     spark = full.sparkSession
-    known = spark.createDataFrame([(e, i) for i, e in enumerate(presets.ERAS)], "era string, _o int")
-    per_era = known.join(counts, "era", "full").select(
+    known = spark.createDataFrame([(e,) for e in presets.ERAS], "era string")
+    return known.join(counts, "era", "full").select(
         "era",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         F.coalesce("n_cohort", F.lit(0)).cast("bigint").alias("n_cohort"),
     )
-    total = counts.agg(
-        F.lit("TOTAL").alias("era"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.sum("n_cohort"), F.lit(0)).cast("bigint").alias("n_cohort"),
-    )
-    return per_era.unionByName(total)
 
 
 def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

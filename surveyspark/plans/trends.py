@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
-from surveyspark.operators.glm import INTERCEPT, LogitFit, survey_logit
+from surveyspark.operators.glm import INTERCEPT, LogitFit, fit_patterns, reduce_to_patterns
 from surveyspark.operators.harmonize import pooled_weight_column
 from surveyspark.operators.survey import SurveyDesign
 from surveyspark.plans import study
@@ -24,20 +24,23 @@ def build_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.model_frame(cohort_k(spark, data_dir))
 
 
-def _present_bands(frame: DataFrame) -> list[str]:
+def _present_bands(patterns: DataFrame) -> list[str]:
     """Age indicators with at least one row (absent levels are dropped from the model)."""
-    r = frame.agg(*[F.max(c).alias(c) for c in BAND_COLUMNS]).collect()[0]
+    r = patterns.agg(*[F.max(c).alias(c) for c in BAND_COLUMNS]).collect()[0]
     return [c for c in BAND_COLUMNS if r[c] is not None and r[c] > 0]
 
 
 def fit_trend_models(frame: DataFrame) -> dict[str, LogitFit]:
-    """Fit the unadjusted and the age-adjusted model on one model frame."""
-    design = SurveyDesign(frame, "stratum", "psu", "w")
-    bands = _present_bands(frame)
-    return {
-        "Unadjusted": survey_logit(design, "y", ["era_num"]),
-        "Age-adjusted": survey_logit(design, "y", ["era_num", *bands]),
-    }
+    """Fit the unadjusted and the age-adjusted model from one reduction of the model frame."""
+    patterns = reduce_to_patterns(SurveyDesign(frame, "stratum", "psu", "w"), "y", ["era_num", *BAND_COLUMNS])
+    try:
+        bands = _present_bands(patterns)
+        return {
+            "Unadjusted": fit_patterns(patterns, "stratum", "psu", ["era_num"]),
+            "Age-adjusted": fit_patterns(patterns, "stratum", "psu", ["era_num", *bands]),
+        }
+    finally:
+        patterns.unpersist()
 
 
 def _trend_rows(fits: dict[str, LogitFit]) -> list[tuple]:
@@ -72,8 +75,7 @@ def trend_tests_pooled_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full coefficient table of the age-adjusted model, with odds ratios."""
     frame = build_model_frame(spark, data_dir)
-    design = SurveyDesign(frame, "stratum", "psu", "w")
-    fit = survey_logit(design, "y", ["era_num", *_present_bands(frame)])
+    fit = fit_trend_models(frame)["Age-adjusted"]
     rows = [
         (
             TERM_NAMES.get(r["term"], r["term"]) if r["term"] != INTERCEPT else INTERCEPT,
