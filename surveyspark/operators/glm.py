@@ -73,6 +73,61 @@ def _linear(beta: np.ndarray, xs: list[Column]) -> Column:
     return eta
 
 
+def _moment_schema(k: int) -> str:
+    cols = [f"g{j} double" for j in range(k)]
+    cols += [f"a{i}_{j} double" for i in range(k) for j in range(i, k)]
+    return ", ".join(cols + ["dev double"])
+
+
+def _newton_moments(moments: DataFrame, beta: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Score, information matrix and deviance at beta, summed over the pattern table.
+
+    Each partition computes its partial sums with NumPy (the coefficients
+    travel with the function, so no code is generated per step); Spark adds
+    the partials, and only k + k(k+1)/2 + 1 numbers reach the driver.
+    """
+    b = np.asarray(beta, dtype=float).copy()
+
+    def partial_sums(batches):
+        acc = np.zeros(k + k * (k + 1) // 2 + 1)
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            n = len(pdf)
+            X = np.ones((n, k))
+            for j in range(1, k):
+                X[:, j] = pdf[f"x{j}"].to_numpy(dtype=float)
+            sw = pdf["_sw"].to_numpy(dtype=float)
+            swy = pdf["_swy"].to_numpy(dtype=float)
+            eta = X @ b
+            mu = 1.0 / (1.0 + np.exp(-eta))
+            resid = swy - sw * mu
+            wt = sw * mu * (1.0 - mu)
+            g = X.T @ resid
+            A = (X * wt[:, None]).T @ X
+            with np.errstate(divide="ignore", invalid="ignore"):
+                ll = np.where(swy > 0, swy * np.log(mu), 0.0) + np.where(sw - swy > 0, (sw - swy) * np.log1p(-mu), 0.0)
+            upper = A[np.triu_indices(k)]
+            acc += np.concatenate([g, upper, [-2.0 * ll.sum()]])
+        if seen:
+            import pandas as pd
+
+            names = [f"g{j}" for j in range(k)] + [f"a{i}_{j}" for i in range(k) for j in range(i, k)] + ["dev"]
+            yield pd.DataFrame([acc], columns=names)
+
+    schema = _moment_schema(k)
+    names = [c.split()[0] for c in schema.split(", ")]
+    r = moments.mapInPandas(partial_sums, schema).agg(*[F.sum(c).alias(c) for c in names]).collect()[0]
+    g = np.array([r[f"g{j}"] for j in range(k)], dtype=float)
+    A = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            A[i, j] = A[j, i] = r[f"a{i}_{j}"]
+    return g, A, float(r["dev"])
+
+
 def reduce_to_patterns(design: SurveyDesign, y: str, covariates: list[str]) -> DataFrame:
     """Exact reduction of complete rows to (stratum, PSU, covariate pattern) with sum w and sum w*y.
 
@@ -124,23 +179,9 @@ def fit_patterns(
     converged = False
     it = 0
     A = None
+    moments = patterns.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(covariates, start=1)], "_sw", "_swy")
     for it in range(1, max_iter + 2):
-        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta, xs)))
-        resid = swy - sw * mu
-        wt = sw * mu * (F.lit(1.0) - mu)
-        aggs = [F.sum(resid * xs[j]).alias(f"g{j}") for j in range(k)]
-        aggs += [F.sum(wt * xs[i] * xs[j]).alias(f"a{i}_{j}") for i in range(k) for j in range(i, k)]
-        ll = F.when(swy > 0, swy * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
-            sw - swy > 0, (sw - swy) * F.log(F.lit(1.0) - mu)
-        ).otherwise(F.lit(0.0))
-        aggs.append((F.lit(-2.0) * F.sum(ll)).alias("dev"))
-        r = patterns.agg(*aggs).collect()[0]
-        g = np.array([r[f"g{j}"] for j in range(k)], dtype=float)
-        A = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                A[i, j] = A[j, i] = r[f"a{i}_{j}"]
-        dev = float(r["dev"])
+        g, A, dev = _newton_moments(moments, beta, k)
         if dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
             converged = True
             break
