@@ -6,9 +6,11 @@ release. The latest-release rule picks, per person, the demographics row with
 the latest release and, per variable, the values of its latest release (the
 largest non-missing one when that release disagrees with itself).
 
-Both reductions key on (cycle, SEQN), so the component values are shuffled
-once on that key and every later aggregation and the join onto demographics
-reuse that partitioning.
+Component values are first reduced per (person, variable, release) with
+map-side partial aggregation, so repeated copies collapse before any shuffle
+(a group of copies may be a large share of the table). The widening to one
+row per person and the join onto demographics then share one partitioning on
+(cycle, SEQN).
 """
 
 from __future__ import annotations
@@ -51,10 +53,8 @@ def latest_release_values(exam: DataFrame, variables: list[str] | None = None) -
     ev = clean_values(exam)
     if variables is not None:
         ev = ev.filter(F.col("variable").isin(variables))
-    per_release = (
-        ev.repartition(*PERSON_KEY)
-        .groupBy(*PERSON_KEY, "variable", "released_at")
-        .agg(F.max("value").alias("value"), F.count(F.lit(1)).alias("n_rows"))
+    per_release = ev.groupBy(*PERSON_KEY, "variable", "released_at").agg(
+        F.max("value").alias("value"), F.count(F.lit(1)).alias("n_rows")
     )
     return per_release.groupBy(*PERSON_KEY, "variable").agg(
         F.max_by("value", "released_at").alias("value"),
@@ -66,15 +66,11 @@ def latest_release_values(exam: DataFrame, variables: list[str] | None = None) -
 def latest_values_wide(exam: DataFrame, variables: list[str] = SOURCE_VARIABLES) -> DataFrame:
     """One row per (cycle, SEQN) with one column per source variable (latest-release rule).
 
-    A single shuffle on (cycle, SEQN); the per-release reduction and the widening
-    both run as hash aggregates on that partitioning.
+    The per-release reduction pre-aggregates map-side; the widening is one hash
+    aggregate with max_by per variable on (cycle, SEQN).
     """
     ev = clean_values(exam).filter(F.col("variable").isin(variables))
-    per_release = (
-        ev.repartition(*PERSON_KEY)
-        .groupBy(*PERSON_KEY, "variable", "released_at")
-        .agg(F.max("value").alias("value"))
-    )
+    per_release = ev.groupBy(*PERSON_KEY, "variable", "released_at").agg(F.max("value").alias("value"))
     return per_release.groupBy(*PERSON_KEY).agg(
         *[F.max_by("value", F.when(F.col("variable") == v, F.col("released_at"))).alias(v) for v in variables]
     )
