@@ -79,23 +79,28 @@ CLINICAL_NAMES = [
 ]
 
 
-def clinical_columns() -> dict[str, Column]:
+def clinical_columns(prefix: str = "") -> dict[str, Column]:
     """All derived columns over canonical component names, in output order.
 
     Expects chd, angina, mi, sbp1-3, dbp1-3, bp_med, diabetes_told, insulin_use,
-    oral_dm_med, hba1c, glucose, tchol, hdl, trigly, bmi, smoke_100, smoke_now.
+    oral_dm_med, hba1c, glucose, tchol, hdl, trigly, bmi, smoke_100, smoke_now,
+    each name optionally with a prefix.
     """
-    ldl = ldl_friedewald("tchol", "hdl", "trigly")
-    sbp = row_mean("sbp1", "sbp2", "sbp3")
-    dbp = row_mean("dbp1", "dbp2", "dbp3")
+
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    ldl = ldl_friedewald(c("tchol"), c("hdl"), c("trigly"))
+    sbp = row_mean(c("sbp1"), c("sbp2"), c("sbp3"))
+    dbp = row_mean(c("dbp1"), c("dbp2"), c("dbp3"))
     return {
-        "chd_composite": composite_outcome("chd", "angina", "mi"),
+        "chd_composite": composite_outcome(c("chd"), c("angina"), c("mi")),
         "ldl_calc": ldl,
         "sbp_mean": sbp,
         "dbp_mean": dbp,
-        "hypertension": hypertension(sbp, dbp, "bp_med"),
-        "diabetes": diabetes("hba1c", "glucose", "diabetes_told", "insulin_use", "oral_dm_med"),
-        "hyperlipidemia": hyperlipidemia("tchol", ldl),
-        "obesity": obesity("bmi"),
-        "smoking_status": smoking_status("smoke_100", "smoke_now"),
+        "hypertension": hypertension(sbp, dbp, c("bp_med")),
+        "diabetes": diabetes(c("hba1c"), c("glucose"), c("diabetes_told"), c("insulin_use"), c("oral_dm_med")),
+        "hyperlipidemia": hyperlipidemia(c("tchol"), ldl),
+        "obesity": obesity(c("bmi")),
+        "smoking_status": smoking_status(c("smoke_100"), c("smoke_now")),
     }

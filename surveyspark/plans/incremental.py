@@ -13,9 +13,11 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveyspark.functions.clinical import clinical_columns
+from surveyspark.functions.columns import nan_to_null
 from surveyspark.operators import harmonize as H
 from surveyspark.session import path_exists, read_text_file, write_text_file
 from surveyspark.sources import tables
@@ -155,33 +157,66 @@ def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff
     return table.persons()
 
 
-def release_impact_from(before: DataFrame, after: DataFrame) -> DataFrame:
-    a = before.select(*KEY, *[F.col(c).alias(f"{c}__a") for c in IMPACT_COLUMNS], F.lit(True).alias("_in_a"))
-    b = after.select(*KEY, *[F.col(c).alias(f"{c}__b") for c in IMPACT_COLUMNS], F.lit(True).alias("_in_b"))
-    j = a.join(b, KEY, "full")
-    diffs = F.concat_ws(
-        ",", *[F.when(~F.col(f"{c}__a").eqNullSafe(F.col(f"{c}__b")), F.lit(c)) for c in IMPACT_COLUMNS]
+def release_impact_from(demo: DataFrame, exam: DataFrame, cutoff: str | datetime) -> DataFrame:
+    """Persons whose harmonized values differ with and without the releases after the cutoff.
+
+    Both versions come from one pass: per-release values are reduced once,
+    and one aggregation per person takes the latest value over all releases
+    and over releases up to the cutoff; the demographics windows share one
+    partitioning. No second harmonization and no join of two person tables.
+    """
+    from surveyspark import presets
+
+    t = _ts(cutoff)
+    old = F.col("released_at") <= t
+    ev = H.clean_values(exam).filter(F.col("variable").isin(H.SOURCE_VARIABLES))
+    per_release = ev.groupBy(*KEY, "variable", "released_at").agg(F.max("value").alias("value"))
+    wide = per_release.groupBy(*KEY).agg(
+        *[F.max_by("value", F.when(F.col("variable") == v, F.col("released_at"))).alias(f"b_{v}") for v in H.SOURCE_VARIABLES],
+        *[F.max_by("value", F.when((F.col("variable") == v) & old, F.col("released_at"))).alias(f"a_{v}") for v in H.SOURCE_VARIABLES],
+    )
+    demo_cols = ["WTMEC2YR", "WTMECPRP"]
+    cleaned = demo.select(*KEY, "released_at", *[nan_to_null(c).alias(c) for c in demo_cols + ["INDFMPIR"]])
+    tie = [F.col("WTMEC2YR").desc_nulls_last(), F.col("INDFMPIR").desc_nulls_last()]
+    w_all = Window.partitionBy(*KEY).orderBy(F.col("released_at").desc(), *tie)
+    w_old = Window.partitionBy(*KEY).orderBy(old.desc(), F.col("released_at").desc(), *tie)
+    ranked = cleaned.withColumn("_rb", F.row_number().over(w_all)).withColumn("_ra", F.row_number().over(w_old))
+    first_b = F.col("_rb") == 1
+    first_a = (F.col("_ra") == 1) & old
+    d = ranked.groupBy(*KEY).agg(
+        F.bool_or(old).alias("_in_a"),
+        *[F.max(F.when(first_b, F.col(c))).alias(f"b_{c}") for c in demo_cols],
+        *[F.max(F.when(first_a, F.col(c))).alias(f"a_{c}") for c in demo_cols],
     )
-    changed = (
-        F.when(F.col("_in_a").isNull(), F.lit("added")).when(F.col("_in_b").isNull(), F.lit("removed")).otherwise(diffs)
+    j = d.join(wide, KEY, "left")
+    canon = []
+    for p in ("a_", "b_"):
+        for name, sources in presets.COMPONENT_CROSSWALK.items():
+            canon.append(F.coalesce(*[F.col(p + s) for s in sources]).alias(p + name))
+        canon.append(F.coalesce(F.col(p + "WTMEC2YR"), F.col(p + "WTMECPRP")).alias(p + "weight_exam"))
+    base = j.select(*KEY, "_in_a", *canon)
+    derived = {p: clinical_columns(p) for p in ("a_", "b_")}
+    values = {
+        p: {c: (F.col(p + "weight_exam") if c == "weight_exam" else derived[p][c]) for c in IMPACT_COLUMNS}
+        for p in ("a_", "b_")
+    }
+    diffs = F.concat_ws(
+        ",", *[F.when(~values["a_"][c].eqNullSafe(values["b_"][c]), F.lit(c)) for c in IMPACT_COLUMNS]
     )
-    return j.select(
+    changed = F.when(~F.col("_in_a"), F.lit("added")).otherwise(diffs)
+    return base.select(
         *KEY,
         changed.alias("changed"),
-        F.col("chd_composite__a").alias("chd_before"),
-        F.col("chd_composite__b").alias("chd_after"),
-        F.col("weight_exam__a").alias("weight_before"),
-        F.col("weight_exam__b").alias("weight_after"),
+        F.when(F.col("_in_a"), values["a_"]["chd_composite"]).alias("chd_before"),
+        values["b_"]["chd_composite"].alias("chd_after"),
+        F.when(F.col("_in_a"), values["a_"]["weight_exam"]).alias("weight_before"),
+        values["b_"]["weight_exam"].alias("weight_after"),
     ).filter(F.col("changed") != "")
 
 
 def release_impact(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Persons whose outcome, weight or risk flags change once releases after the cutoff count."""
-    demo = tables.demo_records(spark, data_dir)
-    exam = tables.exam_values(spark, data_dir)
-    old_demo, _ = split_by_release(demo, cutoff)
-    old_exam, _ = split_by_release(exam, cutoff)
-    return release_impact_from(H.harmonize_continuous(old_demo, old_exam), H.harmonize_continuous(demo, exam))
+    return release_impact_from(tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir), cutoff)
 
 
 class StopRequested(RuntimeError):

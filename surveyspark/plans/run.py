@@ -14,6 +14,7 @@ from surveyspark.plans import design_reports as DR
 from surveyspark.plans import reports as RP
 from surveyspark.plans import study
 from surveyspark.plans import trends as TR
+from surveyspark.session import materialize
 from surveyspark.sources import tables
 from surveyspark.sources.sinks import write_parquet, write_report_csv
 
@@ -47,7 +48,8 @@ def format_report_rows_from(by_era: DataFrame, by_sex: DataFrame, by_race: DataF
 
 
 def format_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    k = DR.cohort_k(spark, data_dir)
+    """Printable lines of the era, sex and race reports; the cohort is computed once for all three."""
+    k = materialize(DR.cohort_k(spark, data_dir))
     return format_report_rows_from(
         DR.survey_prevalence_by_era_from(k), DR.survey_prevalence_by_sex_from(k), DR.survey_prevalence_by_race_from(k)
     )

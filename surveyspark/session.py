@@ -116,3 +116,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage for several consumers.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
+    executor does not force recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
