@@ -254,3 +254,4 @@ def resume_harmonization_job(
     return spark.read.option("basePath", f"{root}/harmonized").parquet(
         *[f"{root}/harmonized/cycle={c}" for c in cycles]
     ).withColumn("cycle", F.col("cycle").cast("string")).select(*H.HARMONIZED_COLUMNS)
+

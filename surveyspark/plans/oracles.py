@@ -15,6 +15,7 @@ def oracle_queries() -> dict[str, str]:
     from surveyspark.plans import quality as QU
     from surveyspark.plans import reports as RP
     from surveyspark.plans import trends as TR
+    from surveyspark.streaming import jobs as ST
 
     return {
         "harmonize_continuous": HZ.HARMONIZE_CONTINUOUS_SQL,
@@ -58,4 +59,12 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_rows_report": Q.DUPLICATE_ROWS_REPORT_SQL,
         "release_history": Q.RELEASE_HISTORY_SQL,
         "key_collisions": QU.KEY_COLLISIONS_SQL,
+        "validate_exam_values": Q.VALIDATE_EXAM_VALUES_SQL,
+        "merge_new_releases": HZ.HARMONIZE_CONTINUOUS_SQL,
+        "resume_harmonization": HZ.HARMONIZE_CONTINUOUS_SQL,
+        "stream_fetch_status": C.ACCEPT_FETCHES_SQL,
+        "stream_latest_values": ST.STREAM_LATEST_VALUES_SQL,
+        "stream_variable_counts": ST.STREAM_VARIABLE_COUNTS_SQL,
+        "stream_latest_demographics": ST.STREAM_LATEST_DEMOGRAPHICS_SQL,
+        "stream_quarantine_orphans": ST.STREAM_QUARANTINE_ORPHANS_SQL,
     }

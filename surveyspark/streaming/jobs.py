@@ -214,3 +214,54 @@ def stream_quarantine_orphans(spark: SparkSession, source: DataFrame, demo: Data
         except Exception:
             parts.append(spark.createDataFrame([], schema))
     return parts[0].unionByName(parts[1])
+
+
+# ---- Reference SQL (DuckDB): the final tables after all rows have arrived ----------
+
+STREAM_LATEST_VALUES_SQL = """
+WITH ev AS (
+  SELECT cycle, SEQN, upper(trim(variable)) AS variable,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value, released_at
+  FROM exam_values
+), latest AS (
+  SELECT cycle, SEQN, variable, max(released_at) AS released_at, count(*) AS n_rows FROM ev GROUP BY ALL
+)
+SELECT l.cycle, l.SEQN, l.variable, max(e.value) AS value, l.released_at, CAST(l.n_rows AS BIGINT) AS n_rows
+FROM latest l JOIN ev e ON e.cycle = l.cycle AND e.SEQN = l.SEQN AND e.variable = l.variable
+  AND e.released_at = l.released_at
+GROUP BY l.cycle, l.SEQN, l.variable, l.released_at, l.n_rows"""
+
+STREAM_VARIABLE_COUNTS_SQL = """
+SELECT cycle, upper(trim(variable)) AS variable, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT SEQN) AS BIGINT) AS n_persons,
+  CAST(count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS BIGINT) AS n_missing,
+  max(released_at) AS last_release
+FROM exam_values GROUP BY cycle, upper(trim(variable))"""
+
+STREAM_LATEST_DEMOGRAPHICS_SQL = """
+WITH d AS (
+  SELECT cycle, SEQN, file_name, released_at,
+    CASE WHEN isnan(RIDAGEYR) THEN NULL ELSE RIDAGEYR END AS RIDAGEYR,
+    CASE WHEN isnan(RIAGENDR) THEN NULL ELSE RIAGENDR END AS RIAGENDR,
+    CASE WHEN isnan(RIDRETH1) THEN NULL ELSE RIDRETH1 END AS RIDRETH1,
+    CASE WHEN isnan(INDFMPIR) THEN NULL ELSE INDFMPIR END AS INDFMPIR,
+    CASE WHEN isnan(WTMEC2YR) THEN NULL ELSE WTMEC2YR END AS WTMEC2YR,
+    CASE WHEN isnan(WTMECPRP) THEN NULL ELSE WTMECPRP END AS WTMECPRP,
+    CASE WHEN isnan(SDMVPSU) THEN NULL ELSE SDMVPSU END AS SDMVPSU,
+    CASE WHEN isnan(SDMVSTRA) THEN NULL ELSE SDMVSTRA END AS SDMVSTRA
+  FROM demo_records
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY cycle, SEQN ORDER BY released_at DESC, WTMEC2YR DESC NULLS LAST,
+      INDFMPIR DESC NULLS LAST) AS rn,
+    count(DISTINCT released_at) OVER (PARTITION BY cycle, SEQN) AS n_releases
+  FROM d
+)
+SELECT cycle, SEQN, file_name, RIDAGEYR, RIAGENDR, RIDRETH1, INDFMPIR, WTMEC2YR, WTMECPRP, SDMVPSU, SDMVSTRA,
+  released_at, CAST(n_releases AS BIGINT) AS n_releases
+FROM r WHERE rn = 1"""
+
+STREAM_QUARANTINE_ORPHANS_SQL = """
+WITH p AS (SELECT DISTINCT cycle, SEQN FROM demo_records)
+SELECT e.SEQN, e.cycle, e.file_name, e.variable, e.value, e.released_at, p.SEQN IS NULL AS orphan
+FROM exam_values e LEFT JOIN p ON e.cycle = p.cycle AND e.SEQN = p.SEQN"""
