@@ -17,7 +17,7 @@ from surveyspark import presets
 COMMENT_PATTERN = r"(?s)<!--.*?-->"
 SCRIPT_PATTERN = r"(?is)<script\b[^>]*>.*?</script\s*>"
 # An anchor start tag with an href attribute in double or single quotes (names in any case).
-ANCHOR_HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\s(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+ANCHOR_HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 HELD_PATH_PATTERN = r"^data/raw/([^/]+)/([^/]+)$"
 
 
@@ -188,3 +188,95 @@ SELECT url, bool_or(status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}) A
   min(fetched_at) FILTER (WHERE status = 200 AND body_bytes > {presets.MIN_PAYLOAD_BYTES}) AS first_ok_at,
   arg_max(status, (attempt, fetched_at)) AS last_status
 FROM fetch_log GROUP BY url"""
+
+
+_ENTITIES = [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"),
+             ("&lt;", "<"), ("&gt;", ">"), ("&#47;", "/"), ("&#x2F;", "/"), ("&amp;", "&")]
+
+
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+def _decode_sql(expr: str) -> str:
+    for e, ch in _ENTITIES:
+        expr = f"replace({expr}, {_sql_text(e)}, {_sql_text(ch)})"
+    return expr
+
+
+_NEEDED_SQL = ", ".join(_sql_text(n) for n in presets.NEEDED_FILES)
+
+EXTRACT_LINKS_SQL = f"""
+WITH b AS (
+  SELECT cycle, page_order,
+    regexp_replace(regexp_replace(html, {_sql_text(COMMENT_PATTERN)}, '', 'g'), {_sql_text(SCRIPT_PATTERN)}, '', 'g') AS body
+  FROM listing_pages
+), m AS (
+  SELECT cycle, page_order,
+    regexp_extract_all(body, {_sql_text(ANCHOR_HREF_PATTERN)}, 1) AS dq,
+    regexp_extract_all(body, {_sql_text(ANCHOR_HREF_PATTERN)}, 2) AS sq
+  FROM b
+), e AS (
+  SELECT cycle, page_order, unnest(generate_series(1, len(dq))) AS pos, dq, sq FROM m
+)
+SELECT cycle, page_order, CAST(pos AS INTEGER) AS pos,
+  {_decode_sql("CASE WHEN dq[pos] <> '' THEN dq[pos] ELSE sq[pos] END")} AS href
+FROM e"""
+
+
+def select_links_sql(host: str = presets.DEFAULT_HOST) -> str:
+    return f"""
+WITH l AS ({EXTRACT_LINKS_SQL}),
+f AS (SELECT *, upper(regexp_extract(href, '([^/]*)$', 1)) AS filename FROM l WHERE contains(lower(href), '.xpt'))
+SELECT cycle, page_order, pos, filename,
+  CASE WHEN starts_with(href, '/') THEN {_sql_text(host)} || href ELSE href END AS url
+FROM f WHERE split_part(split_part(filename, '_', 1), '.', 1) IN ({_NEEDED_SQL})"""
+
+
+def dedupe_links_sql(host: str = presets.DEFAULT_HOST) -> str:
+    return f"""
+WITH s AS ({select_links_sql(host)})
+SELECT cycle, filename, arg_min(url, page_order * 1000000 + pos) AS url FROM s GROUP BY cycle, filename"""
+
+
+SELECT_LINKS_SQL = select_links_sql()
+DEDUPE_LINKS_SQL = dedupe_links_sql()
+
+PLAN_DOWNLOADS_SQL = f"""
+WITH d AS ({DEDUPE_LINKS_SQL})
+SELECT cycle, filename, url FROM d
+WHERE NOT EXISTS (
+  SELECT 1 FROM held_files h
+  WHERE h.path = 'data/raw/' || d.cycle || '/' || d.filename AND h.length > {presets.MIN_PAYLOAD_BYTES})"""
+
+RECONCILE_CATALOG_SQL = f"""
+WITH d AS (SELECT DISTINCT cycle, upper(filename) AS filename FROM ({DEDUPE_LINKS_SQL}) t),
+h AS (
+  SELECT regexp_extract(path, '^data/raw/([^/]+)/([^/]+)$', 1) AS cycle,
+    upper(regexp_extract(path, '^data/raw/([^/]+)/([^/]+)$', 2)) AS filename, max(length) AS length
+  FROM held_files WHERE regexp_matches(path, '^data/raw/([^/]+)/([^/]+)$') GROUP BY ALL
+)
+SELECT coalesce(d.cycle, h.cycle) AS cycle, coalesce(d.filename, h.filename) AS filename,
+  CASE WHEN d.filename IS NULL THEN 'unlisted' WHEN h.length IS NULL THEN 'missing'
+       WHEN h.length > {presets.MIN_PAYLOAD_BYTES} THEN 'ok' ELSE 'stub' END AS status,
+  h.length
+FROM d FULL JOIN h ON d.cycle = h.cycle AND d.filename = h.filename"""
+
+DISCOVER_COMPONENT_FILES_SQL = f"""
+WITH f AS (
+  SELECT path, length, regexp_extract(path, '^data/raw/([^/]+)/([^/]+)$', 1) AS cycle,
+    regexp_extract(path, '^data/raw/([^/]+)/([^/]+)$', 2) AS name
+  FROM held_files WHERE regexp_matches(path, '^data/raw/([^/]+)/([^/]+)$')
+    AND (ends_with(path, '.xpt') OR ends_with(path, '.XPT'))
+), c AS (SELECT unnest([{", ".join(_sql_text(c) for c in presets.COMPONENTS)}]) AS component),
+m AS (
+  SELECT f.*, c.component,
+    CASE WHEN c.component = 'DEMO' THEN (CASE WHEN starts_with(name, 'DEMO') THEN 0 WHEN starts_with(name, 'P_DEMO') THEN 1 END)
+         WHEN contains(name, c.component) THEN 0 END AS pref,
+    CASE WHEN ends_with(name, '.xpt') THEN 0 ELSE 1 END AS ext
+  FROM f, c
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cycle, component ORDER BY pref, ext, path) AS rn FROM m WHERE pref IS NOT NULL
+)
+SELECT cycle, component, path, length FROM ranked r
+WHERE rn = 1 AND EXISTS (SELECT 1 FROM ranked x WHERE x.cycle = r.cycle AND x.component = 'DEMO')"""

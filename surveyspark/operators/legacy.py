@@ -165,3 +165,29 @@ def legacy_field_profile(lines: DataFrame, fields: list[tuple[str, int, int]]) -
         F.max(num).alias("max_value"),
         F.count_distinct("value").cast("bigint").alias("n_distinct"),
     )
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+VALIDATE_LEGACY_LINES_SQL = """
+WITH t AS (
+  SELECT line_no, record,
+    CASE WHEN octet_length(record) > 0 AND hex(record[octet_length(record):octet_length(record)]) = '0D'
+         THEN octet_length(record) - 1 ELSE octet_length(record) END AS len
+  FROM legacy_lines
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY record ORDER BY line_no) AS copy,
+    trim(replace(CAST(record[1:5] AS VARCHAR), '\\x0D', '')) AS seqn,
+    replace(CAST(record AS VARCHAR), '\\x0D', '') AS txt
+  FROM t
+)
+SELECT line_no, CAST(len AS INTEGER) AS length,
+  CASE WHEN trim(txt) = '' THEN 'empty'
+       WHEN TRY_CAST(seqn AS BIGINT) IS NULL THEN 'no_id'
+       WHEN len < 69 THEN 'short'
+       WHEN copy > 1 THEN 'repeat' END IS NULL AS ok,
+  CASE WHEN trim(txt) = '' THEN 'empty'
+       WHEN TRY_CAST(seqn AS BIGINT) IS NULL THEN 'no_id'
+       WHEN len < 69 THEN 'short'
+       WHEN copy > 1 THEN 'repeat' END AS reason
+FROM r"""

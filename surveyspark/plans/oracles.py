@@ -9,6 +9,7 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from surveyspark.operators import catalog as C
+    from surveyspark.operators import legacy as L
     from surveyspark.operators import quality as Q
     from surveyspark.plans import design_reports as DR
     from surveyspark.plans import harmonization as HZ
@@ -60,6 +61,13 @@ def oracle_queries() -> dict[str, str]:
         "release_history": Q.RELEASE_HISTORY_SQL,
         "key_collisions": QU.KEY_COLLISIONS_SQL,
         "validate_exam_values": Q.VALIDATE_EXAM_VALUES_SQL,
+        "validate_legacy_lines": L.VALIDATE_LEGACY_LINES_SQL,
+        "extract_links": C.EXTRACT_LINKS_SQL,
+        "select_links": C.SELECT_LINKS_SQL,
+        "dedupe_links": C.DEDUPE_LINKS_SQL,
+        "plan_downloads": C.PLAN_DOWNLOADS_SQL,
+        "reconcile_catalog": C.RECONCILE_CATALOG_SQL,
+        "discover_component_files": C.DISCOVER_COMPONENT_FILES_SQL,
         "merge_new_releases": HZ.HARMONIZE_CONTINUOUS_SQL,
         "resume_harmonization": HZ.HARMONIZE_CONTINUOUS_SQL,
         "stream_fetch_status": C.ACCEPT_FETCHES_SQL,
