@@ -280,3 +280,24 @@ m AS (
 )
 SELECT cycle, component, path, length FROM ranked r
 WHERE rn = 1 AND EXISTS (SELECT 1 FROM ranked x WHERE x.cycle = r.cycle AND x.component = 'DEMO')"""
+
+
+def pending_files_sql(cycle_suffixes: dict[str, str] = presets.CYCLE_FILE_SUFFIXES,
+                      components=presets.NEEDED_FILES, min_bytes: int = presets.MIN_PAYLOAD_BYTES) -> str:
+    values = ", ".join(f"({_sql_text(c)}, {_sql_text(sfx)})" for c, sfx in cycle_suffixes.items())
+    comps = ", ".join(_sql_text(c) for c in components)
+    return f"""
+WITH cyc(cycle, suffix) AS (VALUES {values}),
+m AS (
+  SELECT cycle, component, component || suffix || '.XPT' AS file_name,
+    'data/raw/' || cycle || '/' || component || suffix || '.XPT' AS path
+  FROM cyc, (SELECT unnest([{comps}]) AS component) c
+),
+h AS (SELECT path, max(length) AS length FROM held_files GROUP BY path)
+SELECT m.cycle, m.component, m.file_name, m.path,
+  CASE WHEN h.length IS NULL THEN 'missing' ELSE 'stub' END AS reason
+FROM m LEFT JOIN h ON m.path = h.path
+WHERE h.length IS NULL OR h.length <= {min_bytes}"""
+
+
+PENDING_FILES_SQL = pending_files_sql()

@@ -14,6 +14,7 @@ def oracle_queries() -> dict[str, str]:
     from surveyspark.plans import design_reports as DR
     from surveyspark.plans import harmonization as HZ
     from surveyspark.plans import quality as QU
+    from surveyspark.plans import run as RUN
     from surveyspark.plans import reports as RP
     from surveyspark.plans import trends as TR
     from surveyspark.streaming import jobs as ST
@@ -68,6 +69,8 @@ def oracle_queries() -> dict[str, str]:
         "plan_downloads": C.PLAN_DOWNLOADS_SQL,
         "reconcile_catalog": C.RECONCILE_CATALOG_SQL,
         "discover_component_files": C.DISCOVER_COMPONENT_FILES_SQL,
+        "pending_files": C.PENDING_FILES_SQL,
+        "format_report_rows": RUN.FORMAT_REPORT_ROWS_SQL,
         "merge_new_releases": HZ.HARMONIZE_CONTINUOUS_SQL,
         "resume_harmonization": HZ.HARMONIZE_CONTINUOUS_SQL,
         "stream_fetch_status": C.ACCEPT_FETCHES_SQL,

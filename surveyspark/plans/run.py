@@ -108,3 +108,32 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         counts[name] = write_report_csv(df, path).count()
     log.info("study outputs: %s", counts)
     return spark.createDataFrame([(n, int(counts[n])) for n in REPORT_ORDER], "output string, n_rows bigint")
+
+
+# ---- Reference SQL (DuckDB) ---------------------------------------------------------
+
+def _format_report_rows_sql() -> str:
+    def body(sql: str) -> str:
+        return sql[len("WITH "):] if sql.startswith("WITH ") else sql
+
+    fmt = "printf('%.2f', round_even({c}, 2))"
+
+    def line(label: str) -> str:
+        return (
+            f"{label} || ': ' || {fmt.format(c='prevalence')} || '% (95% CI: ' || {fmt.format(c='ci_low')}"
+            f" || '-' || {fmt.format(c='ci_high')} || '%)'"
+        )
+
+    era = DR.SURVEY_PREVALENCE_BY_ERA_SQL
+    sex = DR.SURVEY_PREVALENCE_BY_SEX_SQL
+    race = DR.SURVEY_PREVALENCE_BY_RACE_SQL
+    return f"""
+SELECT 'era' AS report, era, CAST(NULL AS VARCHAR) AS subgroup, {line('era_label')} AS line,
+  format('{{:,}}', n) AS n_text FROM ({era}) t1
+UNION ALL
+SELECT 'sex', era, sex, {line("era_label || ' ' || sex")}, format('{{:,}}', n) FROM ({sex}) t2
+UNION ALL
+SELECT 'race', era, race_ethnicity, {line("era_label || ' ' || race_ethnicity")}, format('{{:,}}', n) FROM ({race}) t3"""
+
+
+FORMAT_REPORT_ROWS_SQL = _format_report_rows_sql()
