@@ -39,9 +39,10 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, full, scratch, cutoff):
     assert rows(table.persons()) == want
 
 
-def test_release_impact_lists_changed_persons(spark, full):
-    d, _ = full
-    cutoff = "2015-01-01 00:00:00"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("cutoff", ["2015-01-01 00:00:00", "2009-06-01 00:00:00"])
+def test_release_impact_lists_changed_persons(spark, data_root, folder, cutoff):
+    d = os.path.join(data_root, folder)
     demo = spark.read.parquet(os.path.join(d, "demo_records.parquet"))
     exam = spark.read.parquet(os.path.join(d, "exam_values.parquet"))
     old_demo, _ = INC.split_by_release(demo, cutoff)

@@ -125,3 +125,36 @@ def test_convert_legacy_cuts_every_field(spark, small_dir):
         for name, start, length in fields:
             assert got[(line_no, name)] == _field(text, start, start + length - 1)
     assert len(got) == n * len(fields)
+
+
+def test_field_profile_matches_plain_python(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    fields = [("SEQN", 1, 5), ("DMPPIR", 36, 6), ("WTPFEX6", 61, 9), ("HAD1", 1561, 1), ("HFNOTE", 1580, 24)]
+    lines = spark.read.parquet(os.path.join(d, "legacy_lines.parquet"))
+    got = {r["name"]: r for r in L.legacy_field_profile(lines, fields).collect()}
+    pdf = _read_lines(d)
+    decimal = re.compile(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
+    for name, start, length in fields:
+        n_lines = n_cut = n_blank = n_numeric = 0
+        nums, distinct = [], set()
+        for rec in pdf.record:
+            text = bytes(rec).decode("latin-1")
+            if text.strip(" \r") == "":
+                continue
+            n_lines += 1
+            body = text[:-1] if text.endswith("\r") else text
+            v = _field(text, start, start + length - 1)
+            if len(body) < start:
+                n_cut += 1
+            elif v is None:
+                n_blank += 1
+            if v is not None:
+                distinct.add(v)
+                if decimal.match(v):
+                    n_numeric += 1
+                    nums.append(float(v))
+        r = got[name]
+        assert (r["n_lines"], r["n_cut"], r["n_blank"], r["n_numeric"], r["n_distinct"]) == (
+            n_lines, n_cut, n_blank, n_numeric, len(distinct)), name
+        assert r["min_value"] == (min(nums) if nums else None)
+        assert r["max_value"] == (max(nums) if nums else None)
