@@ -111,6 +111,41 @@ def survey_age_standardized_by_era(spark: SparkSession, data_dir: str, report_di
     return out
 
 
+def survey_age_standardized_by_sex_from(k: DataFrame) -> DataFrame:
+    """Age-standardized design-based prevalence per era and sex (each cell its own design, n > 50)."""
+    cells = study.listed_eras(k).filter(F.col("RIAGENDR").isin(*presets.SEX_LABELS.keys()))
+    kb = study.with_bands(cells, "RIDAGEYR", open_top=True)
+    est = survey_means(study.full_design(kb), "chd_composite", design_by=["era", "RIAGENDR"], by=["age_band"],
+                       drop_null_groups=False)
+    per_cell = Window.partitionBy("era", "RIAGENDR")
+    est = est.withColumn("cell_n", F.sum("n").over(per_cell)).filter(
+        (F.col("cell_n") > presets.MIN_SEX_CELL_ROWS) & F.col("age_band").isNotNull()
+    )
+    s = standard_weight("age_band")
+    est = est.withColumn("std_weight", s / F.sum(s).over(per_cell))
+    agg = est.groupBy("era", "RIAGENDR").agg(
+        F.first("cell_n").cast("bigint").alias("n"),
+        F.sum(F.col("std_weight") * F.col("mean")).alias("_p"),
+        F.sqrt(F.sum(F.col("std_weight") * F.col("std_weight") * F.col("se") * F.col("se"))).alias("_se"),
+    )
+    prev, se = F.col("_p") * 100, F.col("_se") * 100
+    return agg.select(
+        "era",
+        era_label("era").alias("era_label"),
+        lookup("RIAGENDR", presets.SEX_LABELS).alias("sex"),
+        "n",
+        prev.alias("prevalence_age_std"),
+        se.alias("se"),
+        (prev - presets.Z95_SIMPLE * se).alias("ci_low"),
+        (prev + presets.Z95_SIMPLE * se).alias("ci_high"),
+    )
+
+
+def survey_age_standardized_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directly age-standardized prevalence per era and sex, so that sex differences are not age-mix effects."""
+    return survey_age_standardized_by_sex_from(cohort_k(spark, data_dir))
+
+
 def survey_prevalence_by_sex_from(k: DataFrame) -> DataFrame:
     cells = study.listed_eras(k).filter(F.col("RIAGENDR").isin(*presets.SEX_LABELS.keys()))
     est = survey_means(study.full_design(cells), "chd_composite", design_by=["era", "RIAGENDR"])
@@ -459,3 +494,28 @@ rows AS (
 ) + "\n)," + study.design_se_sql("rows", "y", "w", [], ["era", "factor"]) + """
 SELECT era, factor, n, CASE WHEN n > 0 THEN 100 * mean END AS prevalence,
   CASE WHEN n > 0 THEN 100 * se END AS se FROM est"""
+
+SURVEY_AGE_STANDARDIZED_BY_SEX_SQL = _K + f""",
+rows AS (
+  SELECT era, RIAGENDR, {study.age_band_sql('RIDAGEYR', open_top=True)} AS age_band, SDMVSTRA AS h, SDMVPSU AS j,
+    WTMEC2YR AS w, chd_composite AS y
+  FROM k WHERE era IN ({study.LISTED_ERAS_SQL}) AND RIAGENDR IN (1, 2)
+),
+cell_n AS (SELECT era, RIAGENDR, count(*) AS cell_n FROM rows GROUP BY ALL),""" + study.design_se_sql(
+    "rows", "y", "w", ["era", "RIAGENDR"], ["age_band"]
+) + f""",
+bands AS (
+  SELECT e.*, c.cell_n,
+    {study.std_weight_sql('e.age_band')}
+      / sum({study.std_weight_sql('e.age_band')}) OVER (PARTITION BY e.era, e.RIAGENDR) AS std_weight
+  FROM est e JOIN cell_n c ON e.era = c.era AND e.RIAGENDR = c.RIAGENDR
+  WHERE e.age_band IS NOT NULL AND c.cell_n > {presets.MIN_SEX_CELL_ROWS}
+),
+agg AS (
+  SELECT era, RIAGENDR, CAST(max(cell_n) AS BIGINT) AS n, sum(std_weight * mean) AS p,
+    sqrt(sum(std_weight * std_weight * se * se)) AS s
+  FROM bands GROUP BY era, RIAGENDR
+)
+SELECT era, {_ERA_LABEL} AS era_label, {_SEX} AS sex, n, 100 * p AS prevalence_age_std, 100 * s AS se,
+  100 * p - 1.96 * 100 * s AS ci_low, 100 * p + 1.96 * 100 * s AS ci_high
+FROM agg"""

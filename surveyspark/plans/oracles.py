@@ -71,6 +71,7 @@ def oracle_queries() -> dict[str, str]:
         "discover_component_files": C.DISCOVER_COMPONENT_FILES_SQL,
         "pending_files": C.PENDING_FILES_SQL,
         "format_report_rows": RUN.FORMAT_REPORT_ROWS_SQL,
+        "survey_age_standardized_by_sex": DR.SURVEY_AGE_STANDARDIZED_BY_SEX_SQL,
         "merge_new_releases": HZ.HARMONIZE_CONTINUOUS_SQL,
         "resume_harmonization": HZ.HARMONIZE_CONTINUOUS_SQL,
         "stream_fetch_status": C.ACCEPT_FETCHES_SQL,
