@@ -31,6 +31,9 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Small files are split by row group across all cores instead of being
+        # packed two or three to a task; large files split as usual.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
