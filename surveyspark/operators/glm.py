@@ -73,59 +73,63 @@ def _linear(beta: np.ndarray, xs: list[Column]) -> Column:
     return eta
 
 
-def _moment_schema(k: int) -> str:
-    cols = [f"g{j} double" for j in range(k)]
-    cols += [f"a{i}_{j} double" for i in range(k) for j in range(i, k)]
-    return ", ".join(cols + ["dev double"])
+def _moment_names(m: int, k: int) -> list[str]:
+    return ([f"m{m}_g{j}" for j in range(k)] + [f"m{m}_a{i}_{j}" for i in range(k) for j in range(i, k)]
+            + [f"m{m}_dev"])
 
 
-def _newton_moments(moments: DataFrame, beta: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Score, information matrix and deviance at beta, summed over the pattern table.
+def _newton_moments(moments: DataFrame, models: list[tuple[list[int], np.ndarray]]
+                    ) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Score, information matrix and deviance at each model's beta, summed over the pattern table.
 
-    Each partition computes its partial sums with NumPy (the coefficients
-    travel with the function, so no code is generated per step); Spark adds
-    the partials, and only k + k(k+1)/2 + 1 numbers reach the driver.
+    `models` lists, per model, the positions of its covariates among the
+    `x1..xp` columns and its current coefficients. All models are stepped in
+    one pass: each partition computes its partial sums with NumPy (the
+    coefficients travel with the function, so no code is generated per step);
+    Spark adds the partials, and only k + k(k+1)/2 + 1 numbers per model reach
+    the driver.
     """
-    b = np.asarray(beta, dtype=float).copy()
+    specs = [(list(cols), np.asarray(beta, dtype=float).copy()) for cols, beta in models]
+    names = [n for m, (cols, _) in enumerate(specs) for n in _moment_names(m, len(cols) + 1)]
 
     def partial_sums(batches):
-        acc = np.zeros(k + k * (k + 1) // 2 + 1)
+        acc = [np.zeros(len(_moment_names(0, len(cols) + 1))) for cols, _ in specs]
         seen = False
         for pdf in batches:
             if pdf.empty:
                 continue
             seen = True
-            n = len(pdf)
-            X = np.ones((n, k))
-            for j in range(1, k):
-                X[:, j] = pdf[f"x{j}"].to_numpy(dtype=float)
             sw = pdf["_sw"].to_numpy(dtype=float)
             swy = pdf["_swy"].to_numpy(dtype=float)
-            eta = X @ b
-            mu = 1.0 / (1.0 + np.exp(-eta))
-            resid = swy - sw * mu
-            wt = sw * mu * (1.0 - mu)
-            g = X.T @ resid
-            A = (X * wt[:, None]).T @ X
-            with np.errstate(divide="ignore", invalid="ignore"):
-                ll = np.where(swy > 0, swy * np.log(mu), 0.0) + np.where(sw - swy > 0, (sw - swy) * np.log1p(-mu), 0.0)
-            upper = A[np.triu_indices(k)]
-            acc += np.concatenate([g, upper, [-2.0 * ll.sum()]])
+            for m, (cols, b) in enumerate(specs):
+                k = len(cols) + 1
+                X = np.ones((len(pdf), k))
+                for j, c in enumerate(cols, start=1):
+                    X[:, j] = pdf[f"x{c}"].to_numpy(dtype=float)
+                mu = 1.0 / (1.0 + np.exp(-(X @ b)))
+                g = X.T @ (swy - sw * mu)
+                A = (X * (sw * mu * (1.0 - mu))[:, None]).T @ X
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    ll = (np.where(swy > 0, swy * np.log(mu), 0.0)
+                          + np.where(sw - swy > 0, (sw - swy) * np.log1p(-mu), 0.0))
+                acc[m] += np.concatenate([g, A[np.triu_indices(k)], [-2.0 * ll.sum()]])
         if seen:
             import pandas as pd
 
-            names = [f"g{j}" for j in range(k)] + [f"a{i}_{j}" for i in range(k) for j in range(i, k)] + ["dev"]
-            yield pd.DataFrame([acc], columns=names)
+            yield pd.DataFrame([np.concatenate(acc)], columns=names)
 
-    schema = _moment_schema(k)
-    names = [c.split()[0] for c in schema.split(", ")]
+    schema = ", ".join(f"{n} double" for n in names)
     r = moments.mapInPandas(partial_sums, schema).agg(*[F.sum(c).alias(c) for c in names]).collect()[0]
-    g = np.array([r[f"g{j}"] for j in range(k)], dtype=float)
-    A = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            A[i, j] = A[j, i] = r[f"a{i}_{j}"]
-    return g, A, float(r["dev"])
+    out = []
+    for m, (cols, _) in enumerate(specs):
+        k = len(cols) + 1
+        g = np.array([r[f"m{m}_g{j}"] for j in range(k)], dtype=float)
+        A = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                A[i, j] = A[j, i] = r[f"m{m}_a{i}_{j}"]
+        out.append((g, A, float(r[f"m{m}_dev"])))
+    return out
 
 
 def reduce_to_patterns(design: SurveyDesign, y: str, covariates: list[str]) -> DataFrame:
@@ -171,68 +175,99 @@ def fit_patterns(
     tol: float = 1e-8,
 ) -> LogitFit:
     """Newton-Raphson fit and sandwich covariance from a reduced pattern table."""
-    k = len(covariates) + 1
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in covariates]
-    sw, swy = F.col("_sw"), F.col("_swy")
-    beta = np.zeros(k)
-    dev_prev = None
-    converged = False
-    it = 0
-    A = None
-    moments = patterns.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(covariates, start=1)], "_sw", "_swy")
+    return fit_pattern_models(patterns, st, ps, {"model": covariates}, max_iter, tol)["model"]
+
+
+def fit_pattern_models(
+    patterns: DataFrame,
+    st: str,
+    ps: str,
+    models: dict[str, list[str]],
+    max_iter: int = 25,
+    tol: float = 1e-8,
+) -> dict[str, LogitFit]:
+    """Fit several models over one pattern table, stepping all unfinished models in one pass.
+
+    Each model's covariates must be columns of the pattern table. Every
+    Newton iteration is one Spark job for all models still iterating, and the
+    sandwich covariances of all models come from one aggregation.
+    """
+    names = list(models)
+    covars = list(dict.fromkeys(c for cs in models.values() for c in cs))
+    pos = {c: i for i, c in enumerate(covars, start=1)}
+    cols = {n: [pos[c] for c in models[n]] for n in names}
+    beta = {n: np.zeros(len(models[n]) + 1) for n in names}
+    info: dict[str, np.ndarray] = {}
+    dev_prev: dict[str, float | None] = {n: None for n in names}
+    iterations = {n: 0 for n in names}
+    active = list(names)
+    moments = patterns.select(*[F.col(c).cast("double").alias(f"x{pos[c]}") for c in covars], "_sw", "_swy")
     for it in range(1, max_iter + 2):
-        g, A, dev = _newton_moments(moments, beta, k)
-        if dev_prev is not None and abs(dev - dev_prev) / (abs(dev) + 0.1) < tol:
-            converged = True
-            break
-        if it > max_iter:
+        if not active:
             break
-        try:
-            step = np.linalg.solve(A, g)
-        except np.linalg.LinAlgError as e:
-            raise ConvergenceError("singular information matrix") from e
-        beta = beta + step
-        dev_prev = dev
-    if not converged:
-        raise ConvergenceError(f"logistic fit did not converge in {max_iter} iterations")
-
-    # Scores per PSU, then centred cross products per stratum.
-    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta, xs)))
-    resid = swy - sw * mu
-    psu_scores = patterns.groupBy(st, ps).agg(*[F.sum(resid * xs[j]).alias(f"u{j}") for j in range(k)])
+        results = _newton_moments(moments, [(cols[n], beta[n]) for n in active])
+        still = []
+        for n, (g, A, dev) in zip(active, results):
+            iterations[n] = it
+            info[n] = A
+            if dev_prev[n] is not None and abs(dev - dev_prev[n]) / (abs(dev) + 0.1) < tol:
+                continue
+            if it > max_iter:
+                raise ConvergenceError(f"logistic fit did not converge in {max_iter} iterations")
+            try:
+                step = np.linalg.solve(A, g)
+            except np.linalg.LinAlgError as e:
+                raise ConvergenceError("singular information matrix") from e
+            beta[n] = beta[n] + step
+            dev_prev[n] = dev
+            still.append(n)
+        active = still
+
+    # Scores per PSU, then centred cross products per stratum, for every model at once.
+    sw, swy = F.col("_sw"), F.col("_swy")
+    scores = []
+    for m, n in enumerate(names):
+        xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in models[n]]
+        resid = swy - sw * (F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta[n], xs))))
+        scores += [F.sum(resid * xs[j]).alias(f"m{m}_u{j}") for j in range(len(xs))]
+    psu_scores = patterns.groupBy(st, ps).agg(*scores)
+    ks = {n: len(models[n]) + 1 for n in names}
+    pairs = [(m, i, j) for m, n in enumerate(names) for i in range(ks[n]) for j in range(i, ks[n])]
     strata = psu_scores.groupBy(st).agg(
         F.count(F.lit(1)).alias("_nh"),
-        *[F.sum(f"u{j}").alias(f"s{j}") for j in range(k)],
-        *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")).alias(f"ss{i}_{j}") for i in range(k) for j in range(i, k)],
+        *[F.sum(f"m{m}_u{j}").alias(f"m{m}_s{j}") for m, n in enumerate(names) for j in range(ks[n])],
+        *[F.sum(F.col(f"m{m}_u{i}") * F.col(f"m{m}_u{j}")).alias(f"m{m}_ss{i}_{j}") for m, i, j in pairs],
     )
     nh = F.col("_nh")
     b_aggs = [
         F.sum(
             F.when(
                 nh > 1,
-                nh / (nh - 1) * (F.col(f"ss{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / nh),
+                nh / (nh - 1) * (F.col(f"m{m}_ss{i}_{j}") - F.col(f"m{m}_s{i}") * F.col(f"m{m}_s{j}") / nh),
             ).otherwise(F.lit(0.0))
-        ).alias(f"b{i}_{j}")
-        for i in range(k)
-        for j in range(i, k)
+        ).alias(f"m{m}_b{i}_{j}")
+        for m, i, j in pairs
     ]
     rb = strata.agg(*b_aggs, F.sum("_nh").alias("n_psu"), F.count(F.lit(1)).alias("n_strata")).collect()[0]
-    B = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            B[i, j] = B[j, i] = rb[f"b{i}_{j}"] or 0.0
-    Ainv = np.linalg.inv(A)
-    cov = Ainv @ B @ Ainv
     n_psu, n_strata = int(rb["n_psu"]), int(rb["n_strata"])
-    return LogitFit(
-        terms=[INTERCEPT] + list(covariates),
-        coef=beta,
-        cov=cov,
-        df=n_psu - n_strata + 1 - k,
-        iterations=it,
-        n_psu=n_psu,
-        n_strata=n_strata,
-    )
+    fits = {}
+    for m, n in enumerate(names):
+        k = ks[n]
+        B = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                B[i, j] = B[j, i] = rb[f"m{m}_b{i}_{j}"] or 0.0
+        Ainv = np.linalg.inv(info[n])
+        fits[n] = LogitFit(
+            terms=[INTERCEPT] + list(models[n]),
+            coef=beta[n],
+            cov=Ainv @ B @ Ainv,
+            df=n_psu - n_strata + 1 - k,
+            iterations=iterations[n],
+            n_psu=n_psu,
+            n_strata=n_strata,
+        )
+    return fits
 
 
 def fit_table(spark, fit: LogitFit, term_names: dict[str, str] | None = None) -> DataFrame:

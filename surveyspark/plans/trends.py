@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
-from surveyspark.operators.glm import INTERCEPT, LogitFit, fit_patterns, reduce_to_patterns
+from surveyspark.operators.glm import INTERCEPT, LogitFit, fit_pattern_models, reduce_to_patterns
 from surveyspark.operators.harmonize import pooled_weight_column
 from surveyspark.operators.survey import SurveyDesign
 from surveyspark.plans import study
@@ -35,10 +35,9 @@ def fit_trend_models(frame: DataFrame) -> dict[str, LogitFit]:
     patterns = reduce_to_patterns(SurveyDesign(frame, "stratum", "psu", "w"), "y", ["era_num", *BAND_COLUMNS])
     try:
         bands = _present_bands(patterns)
-        return {
-            "Unadjusted": fit_patterns(patterns, "stratum", "psu", ["era_num"]),
-            "Age-adjusted": fit_patterns(patterns, "stratum", "psu", ["era_num", *bands]),
-        }
+        return fit_pattern_models(
+            patterns, "stratum", "psu", {"Unadjusted": ["era_num"], "Age-adjusted": ["era_num", *bands]}
+        )
     finally:
         patterns.unpersist()
 

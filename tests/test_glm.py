@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from surveyspark.functions.special import regularized_beta, student_t_two_sided_p
-from surveyspark.operators.glm import survey_logit
+from surveyspark.operators.glm import fit_pattern_models, fit_patterns, reduce_to_patterns, survey_logit
 from surveyspark.operators.survey import SurveyDesign, survey_means
 from tests.test_survey_estimator import ROWS, SCHEMA
 
@@ -58,3 +58,19 @@ def test_intercept_only_model_matches_design_mean(spark):
     mean = survey_means(d, "y").collect()[0]
     assert p == pytest.approx(mean["mean"])
     assert math.sqrt(fit.cov[0, 0]) * p * (1 - p) == pytest.approx(mean["se"], rel=1e-6)
+
+
+def test_models_fitted_together_equal_models_fitted_alone(spark):
+    """Stepping several models in one pass changes nothing about any one of them."""
+    rows = [r[:6] + (r[6], float(i % 3)) for i, r in enumerate(ROWS)]
+    d = SurveyDesign(spark.createDataFrame(rows, SCHEMA + ", z double"), "stratum", "psu", "w")
+    patterns = reduce_to_patterns(d, "y", ["x", "z"])
+    models = {"x only": ["x"], "both": ["x", "z"], "none": []}
+    together = fit_pattern_models(patterns, "stratum", "psu", models)
+    for name, covariates in models.items():
+        alone = fit_patterns(patterns, "stratum", "psu", covariates)
+        assert together[name].terms == alone.terms
+        assert together[name].iterations == alone.iterations
+        assert together[name].df == alone.df
+        np.testing.assert_allclose(together[name].coef, alone.coef, rtol=1e-12, atol=1e-12)
+        np.testing.assert_allclose(together[name].cov, alone.cov, rtol=1e-10, atol=1e-14)
