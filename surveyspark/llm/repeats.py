@@ -92,13 +92,13 @@ def repeated_runs(texts: DataFrame, windows: Windows) -> tuple[DataFrame, np.nda
                 continue
             doc, at, least, loops = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(least)
-            doc, at, least, loops = doc[order], at[order], least[order], loops[order]
-            first = np.ones(len(least), bool)
-            first[1:] = least[1:] != least[:-1]
-            n = np.full(len(least), 2)
-            n[first] = np.add.reduceat(1 + loops, np.flatnonzero(first)) if len(least) else 0
-            own = mix(least ^ mix(doc.astype(np.uint64) * np.uint64(0x9E3779B1) + at.astype(np.uint64)))
-            route = np.where(first, least, own)
+            new = np.ones(len(least), bool)
+            new[1:] = least[order][1:] != least[order][:-1]
+            first, n = order[new], np.full(len(least), 2)
+            n[first] = np.add.reduceat(1 + loops[order], np.flatnonzero(new)) if len(least) else 0
+            # Rows stay in the order of the documents, which compresses best.
+            route = mix(least ^ mix(doc.astype(np.uint64) * np.uint64(0x9E3779B1) + at.astype(np.uint64)))
+            route[first] = least[first]
             yield pa.RecordBatch.from_pydict({"route": _signed(route), "n": n.astype(np.int32), "doc_id": doc.astype(np.int64), "at": at.astype(np.int32)})
 
     runs = texts.mapInArrow(run, "route long, n int, doc_id long, at int")
