@@ -124,17 +124,14 @@ def accept_fetches(log: DataFrame, min_bytes: int = presets.MIN_PAYLOAD_BYTES) -
     )
 
 
-def build_manifest(spark, cycle_suffixes: dict[str, str] = presets.CYCLE_FILE_SUFFIXES,
-                   components: Sequence[str] = presets.NEEDED_FILES) -> DataFrame:
-    """Files a run needs: one per (cycle, component), named component + cycle suffix + .XPT."""
-    cycles = spark.createDataFrame(list(cycle_suffixes.items()), "cycle string, suffix string")
-    comps = F.array(*[F.lit(c) for c in components])
-    m = cycles.select("cycle", "suffix", F.explode(comps).alias("component"))
-    fn = F.concat(F.col("component"), F.col("suffix"), F.lit(".XPT"))
-    return m.select(
-        "cycle", "component", fn.alias("file_name"),
-        F.concat(F.lit(presets.RAW_ROOT + "/"), F.col("cycle"), F.lit("/"), fn).alias("path"),
-    )
+def build_manifest(urls: DataFrame) -> DataFrame:
+    """The file expected for each cycle and component, named by its address and not by a rule.
+
+    Early laboratory files have names of their own, and components may share a file.
+    """
+    fn = link_filename(F.col("url"))
+    path = F.concat(F.lit(presets.RAW_ROOT + "/"), F.col("cycle"), F.lit("/"), fn)
+    return urls.select("cycle", "component", fn.alias("file_name"), path.alias("path"), "url")
 
 
 def pending_files(manifest: DataFrame, held: DataFrame, min_bytes: int = presets.MIN_PAYLOAD_BYTES) -> DataFrame:
@@ -282,22 +279,15 @@ SELECT cycle, component, path, length FROM ranked r
 WHERE rn = 1 AND EXISTS (SELECT 1 FROM ranked x WHERE x.cycle = r.cycle AND x.component = 'DEMO')"""
 
 
-def pending_files_sql(cycle_suffixes: dict[str, str] = presets.CYCLE_FILE_SUFFIXES,
-                      components=presets.NEEDED_FILES, min_bytes: int = presets.MIN_PAYLOAD_BYTES) -> str:
-    values = ", ".join(f"({_sql_text(c)}, {_sql_text(sfx)})" for c, sfx in cycle_suffixes.items())
-    comps = ", ".join(_sql_text(c) for c in components)
-    return f"""
-WITH cyc(cycle, suffix) AS (VALUES {values}),
-m AS (
-  SELECT cycle, component, component || suffix || '.XPT' AS file_name,
-    'data/raw/' || cycle || '/' || component || suffix || '.XPT' AS path
-  FROM cyc, (SELECT unnest([{comps}]) AS component) c
-),
+BUILD_MANIFEST_SQL = """
+SELECT cycle, component, upper(regexp_extract(url, '([^/]*)$', 1)) AS file_name,
+  'data/raw/' || cycle || '/' || upper(regexp_extract(url, '([^/]*)$', 1)) AS path, url
+FROM file_urls"""
+
+PENDING_FILES_SQL = f"""
+WITH m AS ({BUILD_MANIFEST_SQL}),
 h AS (SELECT path, max(length) AS length FROM held_files GROUP BY path)
 SELECT m.cycle, m.component, m.file_name, m.path,
   CASE WHEN h.length IS NULL THEN 'missing' ELSE 'stub' END AS reason
 FROM m LEFT JOIN h ON m.path = h.path
-WHERE h.length IS NULL OR h.length <= {min_bytes}"""
-
-
-PENDING_FILES_SQL = pending_files_sql()
+WHERE h.length IS NULL OR h.length <= {presets.MIN_PAYLOAD_BYTES}"""

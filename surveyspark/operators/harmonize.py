@@ -15,6 +15,7 @@ row per person and the join onto demographics then share one partitioning on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,23 +111,28 @@ def exam_weight(df_cols_prefix: str = "") -> Column:
     return F.coalesce(*[F.col(df_cols_prefix + c) for c in presets.EXAM_WEIGHT_COLUMNS])
 
 
-def canonical_components() -> dict[str, Column]:
-    """Canonical component columns from the wide source variables (first present wins)."""
+def canonical_components(components: Sequence[str] | None = None) -> dict[str, Column]:
+    """Canonical component columns from the wide source variables (first present wins).
+
+    With `components`, all other columns are NULL.
+    """
     return {
-        name: F.coalesce(*[F.col(s) for s in sources]) if len(sources) > 1 else F.col(sources[0])
+        name: F.coalesce(*[F.col(s) for s in sources]) if components is None or name in components else F.lit(None).cast("double")
         for name, sources in presets.COMPONENT_CROSSWALK.items()
     }
 
 
-def merged_persons(demo: DataFrame, exam: DataFrame) -> DataFrame:
+def merged_persons(demo: DataFrame, exam: DataFrame, components: Sequence[str] | None = None) -> DataFrame:
     """Latest demographics left-joined to latest component values, with canonical names.
 
     Persons found only in the component values are left out. Columns: cycle,
     SEQN, age, sex, race_eth, pir, weight_exam, strata, psu (doubles as stored)
-    and the canonical component columns.
+    and the canonical component columns. `components` names those that the
+    caller needs: only their source variables are read, the rest is NULL.
     """
     d = latest_demographics(demo)
-    v = latest_values_wide(exam)
+    wanted = presets.COMPONENT_CROSSWALK if components is None else {c: presets.COMPONENT_CROSSWALK[c] for c in components}
+    v = latest_values_wide(exam, list(dict.fromkeys(chain.from_iterable(wanted.values()))))
     joined = d.join(v, PERSON_KEY, "left")
     demo_cols = {name: F.col(src) for name, src in presets.DEMO_CROSSWALK.items()}
     return joined.select(
@@ -139,7 +145,7 @@ def merged_persons(demo: DataFrame, exam: DataFrame) -> DataFrame:
         exam_weight().alias("weight_exam"),
         demo_cols["strata"].alias("strata"),
         demo_cols["psu"].alias("psu"),
-        *[c.alias(n) for n, c in canonical_components().items()],
+        *[c.alias(n) for n, c in canonical_components(components).items()],
     )
 
 
@@ -156,9 +162,12 @@ HARMONIZED_COLUMNS = [
 ]
 
 
-def harmonized_persons(demo: DataFrame, exam: DataFrame) -> DataFrame:
-    """The merged person table plus era and the derived clinical columns (all columns kept)."""
-    merged = merged_persons(demo, exam)
+def harmonized_persons(demo: DataFrame, exam: DataFrame, components: Sequence[str] | None = None) -> DataFrame:
+    """The merged person table plus era and the derived clinical columns (all columns kept).
+
+    Clinical columns are right only where `components` has all they are derived from.
+    """
+    merged = merged_persons(demo, exam, components)
     derived = clinical.clinical_columns()
     return merged.select(
         *MERGED_COLUMNS,

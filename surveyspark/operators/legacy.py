@@ -9,6 +9,7 @@ from surveyspark import presets
 from surveyspark.functions import clinical
 from surveyspark.functions.columns import lookup
 from surveyspark.sources.fixed_width import (
+    DECIMAL_PATTERN,
     as_bigint,
     as_double,
     as_int,
@@ -109,27 +110,24 @@ def convert_legacy(lines: DataFrame, fields: list[tuple[str, int, int]]) -> Data
     return text.select("line_no", F.inline(cells))
 
 
-# A decimal number as text: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-
-
 def _line_text(record: str = "record"):
     """Latin-1 text of a record with one trailing carriage return removed."""
-    return F.regexp_replace(latin1_text(record), "\r$", "")
+    return F.regexp_replace(latin1_text(record), r"\r\z", "")
 
 
 def validate_legacy_lines(lines: DataFrame) -> DataFrame:
     """Each line with its length and the first failing reason: empty, no_id, short, repeat."""
     text = _line_text()
     seqn = F.trim(F.substring(F.col("_text"), 1, 5))
-    first_copy = Window.partitionBy("record").orderBy("line_no")
-    checked = lines.select("line_no", "record", text.alias("_text")).withColumn("_copy", F.row_number().over(first_copy))
+    # Equal records are reduced to their first line before a shuffle, so no task gets all copies of one.
+    first = lines.groupBy("record").agg(F.min("line_no").alias("line_no")).select("line_no", F.lit(True).alias("_first"))
+    checked = lines.select("line_no", text.alias("_text")).join(first, "line_no", "left")
     length = F.char_length("_text")
     reason = (
         F.when(F.trim(F.col("_text")) == "", F.lit("empty"))
         .when(seqn.try_cast("bigint").isNull(), F.lit("no_id"))
         .when(length < presets.LEGACY_MIN_WEIGHT_END, F.lit("short"))
-        .when(F.col("_copy") > 1, F.lit("repeat"))
+        .when(F.col("_first").isNull(), F.lit("repeat"))
         .otherwise(F.lit(None).cast("string"))
     )
     return checked.select("line_no", length.cast("int").alias("length"), reason.isNull().alias("ok"), reason.alias("reason"))

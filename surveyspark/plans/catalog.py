@@ -37,8 +37,12 @@ def accept_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.accept_fetches(tables.fetch_log(spark, data_dir))
 
 
+def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.build_manifest(tables.file_urls(spark, data_dir))
+
+
 def pending_files(spark: SparkSession, data_dir: str, min_bytes: int = presets.MIN_PAYLOAD_BYTES) -> DataFrame:
-    return C.pending_files(C.build_manifest(spark), tables.held_files(spark, data_dir), min_bytes)
+    return C.pending_files(build_manifest(spark, data_dir), tables.held_files(spark, data_dir), min_bytes)
 
 
 def discover_component_files(spark: SparkSession, data_dir: str) -> DataFrame:

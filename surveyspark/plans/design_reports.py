@@ -209,7 +209,9 @@ def survey_prevalence_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_prevalence_from(k: DataFrame, weight: str = "WTMEC2YR") -> DataFrame:
     est = survey_means(study.full_design(k, weight), "chd_composite")
-    return _percent(est, [])
+    # A global aggregate gives its one row for an empty cohort too.
+    one = est.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"), F.max("mean").alias("mean"), F.max("se").alias("se"))
+    return _percent(one, [])
 
 
 def overall_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from surveyspark.plans import study
 from surveyspark.sources import tables
 from surveyspark.sources.layouts import extract_layouts as extract_layout_table
 from surveyspark.sources.layouts import layout_of
+from surveyspark.sources.xpt import decode_component_files
 from surveyspark.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ def merge_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pool_cycle_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.pool_cycle_weights(study.harmonized(spark, data_dir))
+    return H.pool_cycle_weights(study.harmonized(spark, data_dir, study.OUTCOME))
 
 
 def harmonize_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,11 @@ def run_build_full_period(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return written
 
 
+def decode_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component rows of all fetched transport files, straight from their bytes."""
+    return decode_component_files(tables.transport_files(spark, data_dir))
+
+
 def extract_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field names, start positions and lengths of every layout program."""
     return extract_layout_table(tables.layout_programs(spark, data_dir))

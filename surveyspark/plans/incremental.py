@@ -141,7 +141,7 @@ def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff
     """Build the person table from releases up to the cutoff, then merge every later release.
 
     When the stored table already covers the cutoff the initial build is
-    skipped; merging the later batch again leaves the table unchanged.
+    skipped, and so is the merge when it covers the latest release.
     """
     demo = tables.demo_records(spark, data_dir)
     exam = tables.exam_values(spark, data_dir)
@@ -153,7 +153,9 @@ def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff
     latest = exam.agg(F.max("released_at")).collect()[0][0]
     latest_demo = demo.agg(F.max("released_at")).collect()[0][0]
     reached = max(t for t in (latest, latest_demo) if t is not None) if (latest or latest_demo) else None
-    table.merge(new_demo, new_exam, reached.strftime("%Y-%m-%d %H:%M:%S.%f") if reached else cutoff)
+    upto = reached.strftime("%Y-%m-%d %H:%M:%S.%f") if reached else cutoff
+    if table.cutoff() != upto:
+        table.merge(new_demo, new_exam, upto)
     return table.persons()
 
 

@@ -1,8 +1,9 @@
 """Jobs that write outputs, as functions of (spark, data_dir).
 
-Each run writes into a fresh folder under the session's shared checkpoint
-root (`spark.checkpoint.dir`) and returns the table it wrote, so the result
-is computed once and survives the loss of executors.
+Each job writes under the session's shared checkpoint root
+(`spark.checkpoint.dir`) and returns the table it wrote, so the result is
+computed once and survives the loss of executors. Jobs that resume, merge or
+stream keep one lasting folder per data folder; the others take a fresh one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from surveyspark.plans import quality as QU
 from surveyspark.plans import reports as RP
 from surveyspark.plans import run as RUN
 from surveyspark.plans import trends as TR
-from surveyspark.session import work_folder
+from surveyspark.session import lasting_folder, work_folder
 from surveyspark.sources import tables
 from surveyspark.streaming import jobs as ST
 
@@ -83,11 +84,11 @@ def trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return INC.merge_new_releases_job(spark, data_dir, work_folder(spark, "person_table"))
+    return INC.merge_new_releases_job(spark, data_dir, lasting_folder(spark, "person_table", data_dir))
 
 
 def resume_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return INC.resume_harmonization_job(spark, data_dir, work_folder(spark, "resume_harmonization"))
+    return INC.resume_harmonization_job(spark, data_dir, lasting_folder(spark, "resume_harmonization", data_dir))
 
 
 def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,20 +96,20 @@ def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.stream_latest_values(spark, ST.table_stream(spark, data_dir, "exam_values"), work_folder(spark, "stream_latest_values"))
+    return ST.stream_latest_values(spark, ST.table_stream(spark, data_dir, "exam_values"), lasting_folder(spark, "stream_latest_values", data_dir))
 
 
 def stream_variable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.stream_variable_counts(spark, ST.table_stream(spark, data_dir, "exam_values"), work_folder(spark, "stream_variable_counts"))
+    return ST.stream_variable_counts(spark, ST.table_stream(spark, data_dir, "exam_values"), lasting_folder(spark, "stream_variable_counts", data_dir))
 
 
 def stream_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.stream_fetch_status(spark, ST.table_stream(spark, data_dir, "fetch_log"), work_folder(spark, "stream_fetch_status"))
+    return ST.stream_fetch_status(spark, ST.table_stream(spark, data_dir, "fetch_log"), lasting_folder(spark, "stream_fetch_status", data_dir))
 
 
 def stream_latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.stream_latest_demographics(
-        spark, ST.table_stream(spark, data_dir, "demo_records"), work_folder(spark, "stream_latest_demographics")
+        spark, ST.table_stream(spark, data_dir, "demo_records"), lasting_folder(spark, "stream_latest_demographics", data_dir)
     )
 
 
@@ -117,5 +118,5 @@ def stream_quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         ST.table_stream(spark, data_dir, "exam_values"),
         tables.demo_records(spark, data_dir),
-        work_folder(spark, "stream_quarantine_orphans"),
+        lasting_folder(spark, "stream_quarantine_orphans", data_dir),
     )

@@ -69,6 +69,7 @@ def oracle_queries() -> dict[str, str]:
         "plan_downloads": C.PLAN_DOWNLOADS_SQL,
         "reconcile_catalog": C.RECONCILE_CATALOG_SQL,
         "discover_component_files": C.DISCOVER_COMPONENT_FILES_SQL,
+        "build_manifest": C.BUILD_MANIFEST_SQL,
         "pending_files": C.PENDING_FILES_SQL,
         "format_report_rows": RUN.FORMAT_REPORT_ROWS_SQL,
         "survey_age_standardized_by_sex": DR.SURVEY_AGE_STANDARDIZED_BY_SEX_SQL,

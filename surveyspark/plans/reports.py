@@ -14,7 +14,7 @@ from surveyspark.sources.sinks import write_report_csv
 
 
 def _cohort_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_bands_from(study.harmonized(spark, data_dir))
+    return cohort_bands_from(study.harmonized(spark, data_dir, study.OUTCOME))
 
 
 def cohort_bands_from(harm: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def risk_factors_by_era_from(cohort: DataFrame) -> DataFrame:
 
 
 def _subgroup_report(spark: SparkSession, data_dir: str, code_col: str, labels: dict) -> DataFrame:
-    return subgroup_report_from(study.continuous_cohort(study.harmonized(spark, data_dir)), code_col, labels)
+    return subgroup_report_from(study.continuous_cohort(study.harmonized(spark, data_dir, study.OUTCOME)), code_col, labels)
 
 
 def subgroup_report_from(cohort: DataFrame, code_col: str, labels: dict) -> DataFrame:
@@ -131,7 +131,7 @@ def prevalence_by_race(spark: SparkSession, data_dir: str, report_dir: str | Non
 
 def smoking_status_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted distribution of current, former and never smoking per era among adults."""
-    harm = study.harmonized(spark, data_dir)
+    harm = study.harmonized(spark, data_dir, study.SMOKING)
     d = harm.filter(C.is_true(F.col("age") >= 20) & C.is_true(F.col("weight_exam") > 0) & F.col("smoking_status").isNotNull())
     cells = d.groupBy("era", "smoking_status").agg(F.count(F.lit(1)).alias("n"), F.sum("weight_exam").alias("sw"))
     return cells.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ from surveyspark.operators.survey import SurveyDesign
 from surveyspark.sources import tables
 
 
-def continuous_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All merged and derived columns per person of the continuous cycles."""
-    return H.harmonized_persons(tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir))
+# Components behind the heart-disease outcome and behind smoking status.
+OUTCOME = ("chd", "angina", "mi")
+SMOKING = ("smoke_100", "smoke_now")
+
+
+def continuous_persons(spark: SparkSession, data_dir: str, components: Sequence[str] | None = None) -> DataFrame:
+    """Merged and derived columns per person of the continuous cycles.
+
+    A report names the components it needs, so that only their variables are read.
+    """
+    return H.harmonized_persons(tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir), components)
 
 
-def harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonized(spark: SparkSession, data_dir: str, components: Sequence[str] | None = None) -> DataFrame:
     """The person-level table of the continuous cycles."""
-    return H.to_harmonized(continuous_persons(spark, data_dir))
+    return H.to_harmonized(continuous_persons(spark, data_dir, components))
 
 
 def legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +45,7 @@ def full_period_from(legacy_df: DataFrame, persons: DataFrame) -> DataFrame:
 
 def full_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven-column table of the legacy wave and all continuous cycles."""
-    return full_period_from(legacy(spark, data_dir), continuous_persons(spark, data_dir))
+    return full_period_from(legacy(spark, data_dir), continuous_persons(spark, data_dir, OUTCOME))
 
 
 def full_cohort(full: DataFrame) -> DataFrame:

@@ -179,16 +179,3 @@ NEEDED_FILES = [
 DEFAULT_HOST = "https://files.example-survey.org"
 MIN_PAYLOAD_BYTES = 50_000
 RAW_ROOT = "data/raw"
-
-# File suffix per continuous cycle, used to name manifest files.
-CYCLE_FILE_SUFFIXES = {
-    "1999-2000": "",
-    "2001-2002": "_B",
-    "2003-2004": "_C",
-    "2005-2006": "_D",
-    "2007-2008": "_E",
-    "2009-2010": "_F",
-    "2011-2012": "_G",
-    "2013-2014": "_H",
-    "2015-2016": "_I",
-}

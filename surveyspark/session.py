@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,6 +73,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/surveyspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of one job over one data folder, the same in every run and session.
+
+    Jobs that resume, merge or stream find their earlier state in it.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(named or checkpoint_root(spark)).rstrip('/')}/surveyspark/{name}-{key}"
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python file APIs can use a local path."""
     if path.startswith("file://"):

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from surveyspark.functions.columns import col_of
 
 BLANKS = " \r"
+# A decimal number as text: optional sign, digits with an optional fraction.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def latin1_text(record: str | Column) -> Column:
@@ -46,9 +48,8 @@ def cut_ranges(text: str | Column, fields: Mapping[str, tuple[int, int]]) -> dic
 
 
 def as_double(c: str | Column) -> Column:
-    """Numeric text to double; anything that is not a number gives NULL."""
-    d = col_of(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Decimal text to double; anything else gives NULL, also `5D` or `0x1p3`, which a plain cast accepts."""
+    return F.when(col_of(c).rlike(DECIMAL_PATTERN), col_of(c).try_cast("double"))
 
 
 def as_int(c: str | Column) -> Column:

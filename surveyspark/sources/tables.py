@@ -56,3 +56,13 @@ def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing of the files held locally, with sizes."""
     return read_table(spark, data_dir, "held_files")
+
+
+def file_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address of the file that holds each component of each cycle."""
+    return read_table(spark, data_dir, "file_urls")
+
+
+def transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched SAS transport files as raw bytes, one row per file."""
+    return read_table(spark, data_dir, "transport_files")

@@ -168,55 +168,25 @@ def decode_keyed_members(path: str, content: bytes, key: str = "SEQN") -> Iterat
         yield out[["path", "SEQN", "variable", "value", "text"]]
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of a path, as file sources report it (scheme included)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toString())
-
-
-def read_held_components(spark: SparkSession, held: DataFrame, root: str, key: str = "SEQN") -> DataFrame:
-    """Decode the transport files a file listing names into component rows.
-
-    `held` lists files by `path` relative to `root` (as in `.../<cycle>/<FILE>.XPT`).
-    A held path may be a single file or a folder of `part-NNNNN.xpt` files
-    written in parallel. Files under `root` that the listing does not name are
-    not read.
-
-    Only paths travel to the driver: the listing is matched against the files
-    present (both are file metadata, one row per file, as Spark's own file
-    index keeps), and the file bytes are read and decoded inside tasks, one
-    file at a time. Output: cycle, file_name (as listed), path (the held
-    path), SEQN, variable, value (NULL when missing) and text (for character
-    variables).
+def decode_component_files(files: DataFrame, key: str = "SEQN") -> DataFrame:
+    """Decode a table of fetched transport files into component rows.
+
+    `files` has file_id, cycle, file_name and content (the bytes). Error pages and
+    other contents that are no transport file give no rows; a file that breaks
+    off gives its whole observations. Output: file_id, cycle, file_name, SEQN,
+    variable, value (NULL when missing) and text (for character variables).
     """
-    prefix = qualified_path(spark, root).rstrip("/") + "/"
-    present = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        .select("path")
-        .withColumn("held_path", F.regexp_replace(F.substring("path", len(prefix) + 1, 1 << 20), r"/part-[0-9]+\.xpt$", ""))
-    )
-    wanted = present.join(held.select(F.col("path").alias("held_path")).distinct(), "held_path", "left_semi")
-    paths = sorted(r.path for r in wanted.select("path").collect())
-    if not paths:
-        return spark.createDataFrame([], "cycle string, file_name string, " + COMPONENT_SCHEMA)
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                yield from decode_keyed_members(path, bytes(content), key)
-
-    decoded = files.mapInPandas(decode, COMPONENT_SCHEMA)
-    held_path = F.regexp_replace(F.substring("path", len(prefix) + 1, 1 << 20), r"/part-[0-9]+\.xpt$", "")
-    parts = F.split(held_path, "/")
-    return decoded.select(
-        F.element_at(parts, -2).alias("cycle"),
-        F.element_at(parts, -1).alias("file_name"),
-        held_path.alias("path"),
-        "SEQN",
-        "variable",
-        F.when(~F.isnan("value"), F.col("value")).alias("value"),
-        "text",
-    )
+            for file_id, cycle, name, content in zip(pdf["file_id"], pdf["cycle"], pdf["file_name"], pdf["content"]):
+                try:
+                    for rows in decode_keyed_members(name, bytes(content), key):
+                        yield rows.drop(columns="path").assign(file_id=file_id, cycle=cycle, file_name=name)
+                except (XptFormatError, ValueError):
+                    continue
+
+    schema = "file_id bigint, cycle string, file_name string, SEQN bigint, variable string, value double, text string"
+    order = [part.split()[0] for part in schema.split(", ")]
+    rows = files.select("file_id", "cycle", "file_name", "content").mapInPandas(lambda batches: (b[order] for b in decode(batches)), schema)
+    return rows.withColumn("value", F.when(~F.isnan("value"), F.col("value")))

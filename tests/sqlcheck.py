@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "demo_records", "exam_values", "legacy_lines", "layout_programs", "listing_pages", "fetch_log", "held_files",
+    "demo_records", "exam_values", "legacy_lines", "layout_programs", "listing_pages", "fetch_log", "held_files", "file_urls",
 ]
 
 

@@ -110,3 +110,17 @@ def test_pending_and_reconcile(spark):
     )
     rec = {r["filename"]: r["status"] for r in C.reconcile_catalog(listed, held).collect()}
     assert rec == {"DEMO.XPT": "ok", "MCQ.XPT": "stub", "BMX.XPT": "missing", "ZZZ.XPT": "unlisted"}
+
+
+def test_manifest_takes_file_names_from_addresses(spark):
+    urls = spark.createDataFrame(
+        [("1999-2000", "GHB", "https://x/1999/lab10.xpt"), ("1999-2000", "HDL", "https://x/LAB13.XPT"), ("2021-2023", "GHB", "https://x/GHB_L.xpt"),
+         ("1999-2000", "TCHOL", "https://x/LAB13.XPT"), ("2017-2020", "DEMO", "P_DEMO.XPT")],
+        "cycle string, component string, url string",
+    )
+    held = spark.createDataFrame([("data/raw/1999-2000/LAB10.XPT", 60000), ("data/raw/1999-2000/LAB13.XPT", 10)], "path string, length bigint")
+    pending = {(r["component"], r["path"], r["reason"]) for r in C.pending_files(C.build_manifest(urls), held).collect()}
+    assert pending == {
+        ("HDL", "data/raw/1999-2000/LAB13.XPT", "stub"), ("TCHOL", "data/raw/1999-2000/LAB13.XPT", "stub"),
+        ("GHB", "data/raw/2021-2023/GHB_L.XPT", "missing"), ("DEMO", "data/raw/2017-2020/P_DEMO.XPT", "missing"),
+    }

@@ -8,7 +8,7 @@ import struct
 import numpy as np
 import pytest
 
-from surveyspark.sources.xpt import XptFormatError, ibm_to_double, read_held_components, read_xpt
+from surveyspark.sources.xpt import XptFormatError, decode_component_files, ibm_to_double, read_xpt
 
 
 def double_to_ibm(x: float) -> bytes:
@@ -117,30 +117,22 @@ def test_corrupt_file_fails_unless_skipped(spark, scratch):
     assert issubclass(XptFormatError, ValueError)
 
 
-def test_read_held_components_attaches_ids_and_skips_unlisted_files(spark, scratch):
-    # Made-up files for the test: one held file, one held folder of parts, one file nobody listed.
+def test_component_files_attach_ids_and_skip_error_pages(spark, scratch):
+    # Made-up files for the test: a whole one, one that breaks off in its second observation, an error page.
     cols = [("SEQN", True, 8), ("BMXWT", True, 8), ("BMXHT", True, 8)]
-    os.makedirs(os.path.join(scratch, "raw", "2001-2002", "BMX_B.XPT"))
-    os.makedirs(os.path.join(scratch, "raw", "1999-2000"))
-    write_xpt(os.path.join(scratch, "raw", "1999-2000", "BMX.XPT"), "BMX", cols,
-              [[1.0, 70.5, 170.0], [2.0, ".", 0.0]])
-    write_xpt(os.path.join(scratch, "raw", "2001-2002", "BMX_B.XPT", "part-00000.xpt"), "BMX_B", cols,
-              [[10.0, 81.25, 180.5]])
-    write_xpt(os.path.join(scratch, "raw", "2001-2002", "BMX_B.XPT", "part-00001.xpt"), "BMX_B", cols,
-              [[11.0, 60.0, "A"]])
-    write_xpt(os.path.join(scratch, "raw", "2001-2002", "OTHER.XPT"), "OTHER", cols, [[99.0, 1.0, 1.0]])
-    held = spark.createDataFrame([("raw/1999-2000/BMX.XPT",), ("raw/2001-2002/BMX_B.XPT",)], "path string")
-    got = sorted(
-        (r["cycle"], r["file_name"], r["path"], r["SEQN"], r["variable"], r["value"])
-        for r in read_held_components(spark, held, scratch).collect()
-    )
+    path = os.path.join(scratch, "bmx.xpt")
+    write_xpt(path, "BMX", cols, [[1.0, 70.5, 170.0], [2.0, ".", 0.0]])
+    with open(path, "rb") as f:
+        whole = f.read()
+    start = whole.index(b"OBS     HEADER RECORD") - 20 + 80
+    rows = [(1, "c1", "BMX.XPT", whole), (2, "c2", "BMX_B.XPT", whole[: start + 24 + 10]), (3, "c2", "MCQ_B.XPT", b"<html>Not found</html>")]
+    files = spark.createDataFrame(rows, "file_id bigint, cycle string, file_name string, content binary")
+    got = sorted((r["file_id"], r["cycle"], r["SEQN"], r["variable"], r["value"]) for r in decode_component_files(files).collect())
     assert got == [
-        ("1999-2000", "BMX.XPT", "raw/1999-2000/BMX.XPT", 1, "BMXHT", 170.0),
-        ("1999-2000", "BMX.XPT", "raw/1999-2000/BMX.XPT", 1, "BMXWT", 70.5),
-        ("1999-2000", "BMX.XPT", "raw/1999-2000/BMX.XPT", 2, "BMXHT", 0.0),
-        ("1999-2000", "BMX.XPT", "raw/1999-2000/BMX.XPT", 2, "BMXWT", None),
-        ("2001-2002", "BMX_B.XPT", "raw/2001-2002/BMX_B.XPT", 10, "BMXHT", 180.5),
-        ("2001-2002", "BMX_B.XPT", "raw/2001-2002/BMX_B.XPT", 10, "BMXWT", 81.25),
-        ("2001-2002", "BMX_B.XPT", "raw/2001-2002/BMX_B.XPT", 11, "BMXHT", None),
-        ("2001-2002", "BMX_B.XPT", "raw/2001-2002/BMX_B.XPT", 11, "BMXWT", 60.0),
+        (1, "c1", 1, "BMXHT", 170.0),
+        (1, "c1", 1, "BMXWT", 70.5),
+        (1, "c1", 2, "BMXHT", 0.0),
+        (1, "c1", 2, "BMXWT", None),
+        (2, "c2", 1, "BMXHT", 170.0),
+        (2, "c2", 1, "BMXWT", 70.5),
     ]
