@@ -6,10 +6,13 @@ operations over pages, listings and fetch logs that were already fetched.
 
 from __future__ import annotations
 
+import html
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from surveyspark import presets
 
@@ -18,21 +21,19 @@ COMMENT_PATTERN = r"(?s)<!--.*?-->"
 SCRIPT_PATTERN = r"(?is)<script\b[^>]*>.*?</script\s*>"
 # An anchor start tag with an href attribute in double or single quotes (names in any case).
 ANCHOR_HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+ENTITY_PATTERN = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 HELD_PATH_PATTERN = r"^data/raw/([^/]+)/([^/]+)$"
 
 
-def decode_entities(c: Column) -> Column:
-    """Decode the HTML character entities found in attribute values (&amp; last)."""
-    out = c
-    for ent, ch in [("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"),
-                    ("&lt;", "<"), ("&gt;", ">"), ("&#47;", "/"), ("&#x2F;", "/"), ("&amp;", "&")]:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+@F.pandas_udf(StringType())
+def decode_entities(values: pd.Series) -> pd.Series:
+    """Decode the named and numbered HTML character entities in attribute values, each once."""
+    return values.str.replace(ENTITY_PATTERN, lambda m: html.unescape(m[0]), regex=True)
 
 
-def extract_links(pages: DataFrame, keys: Sequence[str] = ("cycle", "page_order"), html: str = "html") -> DataFrame:
+def extract_links(pages: DataFrame, keys: Sequence[str] = ("cycle", "page_order"), column: str = "html") -> DataFrame:
     """One row per anchor with an href, numbered from 1 in document order per page row."""
-    body = F.regexp_replace(F.regexp_replace(F.col(html), COMMENT_PATTERN, ""), SCRIPT_PATTERN, "")
+    body = F.regexp_replace(F.regexp_replace(F.col(column), COMMENT_PATTERN, ""), SCRIPT_PATTERN, "")
     pat = F.lit(ANCHOR_HREF_PATTERN)
     pairs = F.arrays_zip(
         F.regexp_extract_all(body, pat, 1).alias("dq"),

@@ -17,10 +17,6 @@ def cohort_condition(age: str, outcome: str, weight: str) -> Column:
     return is_true(F.col(age) >= ADULT_AGE) & F.col(outcome).isNotNull() & is_true(F.col(weight) > 0)
 
 
-def analytic_cohort(df: DataFrame, age: str, outcome: str, weight: str) -> DataFrame:
-    return df.filter(cohort_condition(age, outcome, weight))
-
-
 ATTRITION_STEPS = ["all", "age", "outcome", "weight"]
 
 

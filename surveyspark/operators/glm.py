@@ -268,13 +268,3 @@ def fit_pattern_models(
             n_strata=n_strata,
         )
     return fits
-
-
-def fit_table(spark, fit: LogitFit, term_names: dict[str, str] | None = None) -> DataFrame:
-    """Coefficient table of a fit as a DataFrame (k rows)."""
-    names = term_names or {}
-    rows = [{**r, "term": names.get(r["term"], r["term"])} for r in fit.table()]
-    schema = "term string, estimate double, std_error double, t_value double, p_value double"
-    return spark.createDataFrame(
-        [(r["term"], r["estimate"], r["std_error"], r["t_value"], r["p_value"]) for r in rows], schema
-    )

@@ -17,7 +17,6 @@ from surveyspark.sources.fixed_width import (
     cut_ranges,
     latin1_text,
     scan_fixed_width_lines,
-    trim_blanks,
 )
 
 FULL_PERIOD_COLUMNS = [

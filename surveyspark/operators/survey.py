@@ -47,10 +47,6 @@ class SurveyDesign:
                 raise ValueError(f"design column {c} is missing")
         return self
 
-    def psu_counts(self, design_by: Sequence[str] = ()) -> DataFrame:
-        """n_h per stratum (and per design_by group)."""
-        return self.data.groupBy(*design_by, self.strata).agg(F.count_distinct(self.psu).alias("n_h"))
-
 
 def survey_means(
     design: SurveyDesign,

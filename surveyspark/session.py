@@ -122,16 +122,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under a folder (empty when absent)."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-
-
 def materialize(df):
     """Compute a DataFrame once and cut its lineage for several consumers.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark import presets
 from surveyspark.functions.columns import clean_name, nan_to_null
 from surveyspark.operators.catalog import payload_accepted
+from surveyspark.session import path_exists
 from surveyspark.sources.tables import table_path
 
 BATCH = "batch_id"
@@ -209,10 +210,9 @@ def stream_quarantine_orphans(spark: SparkSession, source: DataFrame, demo: Data
     parts = []
     for name in ("clean", "quarantine"):
         path = f"{root}/{name}"
-        try:
-            parts.append(spark.read.schema(schema).parquet(path).select(*EXAM_OUT, "orphan"))
-        except Exception:
-            parts.append(spark.createDataFrame([], schema))
+        # Only a stream without a single batch leaves no folder; a failed read is an error.
+        found = path_exists(spark, path)
+        parts.append(spark.read.schema(schema).parquet(path).select(*EXAM_OUT, "orphan") if found else spark.createDataFrame([], schema))
     return parts[0].unionByName(parts[1])
 
 

@@ -124,3 +124,9 @@ def test_manifest_takes_file_names_from_addresses(spark):
         ("HDL", "data/raw/1999-2000/LAB13.XPT", "stub"), ("TCHOL", "data/raw/1999-2000/LAB13.XPT", "stub"),
         ("GHB", "data/raw/2021-2023/GHB_L.XPT", "missing"), ("DEMO", "data/raw/2017-2020/P_DEMO.XPT", "missing"),
     }
+
+
+def test_all_entities_of_links_are_decoded_once(spark):
+    page = """<a href="/a&#38;b&#x2f;c&eacute;.xpt?x=1&copy=2">1</a> <a href='&amp;#38;'>2</a>"""
+    pages = spark.createDataFrame([("c", 1, page)], "cycle string, page_order int, html string")
+    assert [r["href"] for r in C.extract_links(pages).orderBy("pos").collect()] == ["/a&b/cé.xpt?x=1&copy=2", "&#38;"]
