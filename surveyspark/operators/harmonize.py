@@ -111,6 +111,15 @@ def exam_weight(df_cols_prefix: str = "") -> Column:
     return F.coalesce(*[F.col(df_cols_prefix + c) for c in presets.EXAM_WEIGHT_COLUMNS])
 
 
+def canonical_demographics() -> list[Column]:
+    """Canonical demographics columns, design columns and covariates of a latest demographics row."""
+    return [
+        *[F.col(source).alias(name) for name, source in presets.DEMO_CROSSWALK.items()],
+        exam_weight().alias("weight_exam"),
+        *[F.coalesce(*sources).alias(name) for name, sources in presets.COVARIATE_CROSSWALK.items()],
+    ]
+
+
 def canonical_components(components: Sequence[str] | None = None) -> dict[str, Column]:
     """Canonical component columns from the wide source variables (first present wins).
 
@@ -126,25 +135,16 @@ def merged_persons(demo: DataFrame, exam: DataFrame, components: Sequence[str] |
     """Latest demographics left-joined to latest component values, with canonical names.
 
     Persons found only in the component values are left out. Columns: cycle,
-    SEQN, age, sex, race_eth, pir, weight_exam, strata, psu (doubles as stored)
-    and the canonical component columns. `components` names those that the
+    SEQN, age, sex, race_eth, pir, weight_exam, strata, psu (doubles as stored),
+    the canonical component columns and the covariates. `components` names those that the
     caller needs: only their source variables are read, the rest is NULL.
     """
     d = latest_demographics(demo)
     wanted = presets.COMPONENT_CROSSWALK if components is None else {c: presets.COMPONENT_CROSSWALK[c] for c in components}
     v = latest_values_wide(exam, list(dict.fromkeys(chain.from_iterable(wanted.values()))))
-    joined = d.join(v, PERSON_KEY, "left")
-    demo_cols = {name: F.col(src) for name, src in presets.DEMO_CROSSWALK.items()}
-    return joined.select(
-        "cycle",
-        "SEQN",
-        demo_cols["age"].alias("age"),
-        demo_cols["sex"].alias("sex"),
-        demo_cols["race_eth"].alias("race_eth"),
-        demo_cols["pir"].alias("pir"),
-        exam_weight().alias("weight_exam"),
-        demo_cols["strata"].alias("strata"),
-        demo_cols["psu"].alias("psu"),
+    return d.join(v, PERSON_KEY, "left").select(
+        *PERSON_KEY,
+        *canonical_demographics(),
         *[c.alias(n) for n, c in canonical_components(components).items()],
     )
 
@@ -171,6 +171,7 @@ def harmonized_persons(demo: DataFrame, exam: DataFrame, components: Sequence[st
     derived = clinical.clinical_columns()
     return merged.select(
         *MERGED_COLUMNS,
+        *presets.COVARIATE_CROSSWALK,
         era_of_cycle("cycle").alias("era"),
         *[c.alias(n) for n, c in derived.items()],
     )

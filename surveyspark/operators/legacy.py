@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,11 @@ FULL_PERIOD_COLUMNS = [
 ]
 
 
-def harmonize_legacy(lines: DataFrame) -> DataFrame:
-    """Cut the adult file by fixed positions and map it to continuous names, codes and outcome.
+def legacy_persons(lines: DataFrame) -> DataFrame:
+    """Cut the adult file by fixed positions and map it to continuous names and codes.
 
-    Per SEQN the record with the smallest line number counts.
+    Per SEQN the record with the smallest line number counts. Besides the full-period columns
+    there are the single heart questions (chd, angina, mi), school_years and smoking_status.
     """
     text = scan_fixed_width_lines(lines, keep=["line_no"])
     f = cut_ranges(F.col("text"), presets.LEGACY_FIELDS)
@@ -45,6 +48,9 @@ def harmonize_legacy(lines: DataFrame) -> DataFrame:
         as_int(f["HAD1"]).alias("HAD1"),
         as_int(f["HAD2"]).alias("HAD2"),
         as_int(f["HAD3"]).alias("HAD3"),
+        as_int(f["HFA8R"]).alias("school_years"),
+        as_int(f["HAR1"]).alias("HAR1"),
+        as_int(f["HAR3"]).alias("HAR3"),
     ).filter(F.col("SEQN").isNotNull())
     first = cut.withColumn("_rn", F.row_number().over(Window.partitionBy("SEQN").orderBy("line_no"))).filter("_rn = 1")
     return first.select(
@@ -59,11 +65,24 @@ def harmonize_legacy(lines: DataFrame) -> DataFrame:
         clinical.composite_outcome("HAD1", "HAD2", "HAD3").alias("chd_composite"),
         F.lit(presets.LEGACY_ERA).alias("era"),
         F.lit(presets.LEGACY_CYCLE).alias("cycle"),
+        F.col("HAD1").alias("chd"),
+        F.col("HAD2").alias("angina"),
+        F.col("HAD3").alias("mi"),
+        "school_years",
+        F.when(F.col("HAR1") == 2, 3.0)
+        .when((F.col("HAR1") == 1) & (F.col("HAR3") == 1), 1.0)
+        .when((F.col("HAR1") == 1) & (F.col("HAR3") == 2), 2.0)
+        .alias("smoking_status"),
     )
 
 
-def continuous_full_period(persons: DataFrame) -> DataFrame:
-    """Continuous persons (from harmonized_persons) in the eleven full-period columns."""
+def harmonize_legacy(lines: DataFrame) -> DataFrame:
+    """The legacy wave in the full-period columns, one row per SEQN."""
+    return legacy_persons(lines).select(*FULL_PERIOD_COLUMNS)
+
+
+def continuous_full_period(persons: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Continuous persons (from harmonized_persons) in the eleven full-period columns, and more if named."""
     return persons.select(
         F.col("SEQN").cast("bigint").alias("SEQN"),
         F.col("age").alias("RIDAGEYR"),
@@ -76,6 +95,7 @@ def continuous_full_period(persons: DataFrame) -> DataFrame:
         "chd_composite",
         "era",
         "cycle",
+        *more,
     )
 
 

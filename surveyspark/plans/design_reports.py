@@ -52,18 +52,36 @@ def survey_prevalence_by_era(spark: SparkSession, data_dir: str, report_dir: str
     return out
 
 
-def _era_band_estimates(k: DataFrame) -> DataFrame:
-    """Per listed era with more than 100 rows: each band a domain of the era's own design."""
-    kb = study.with_bands(study.listed_eras(k), "RIDAGEYR", open_top=True)
-    est = survey_means(study.full_design(kb), "chd_composite", design_by=["era"], by=["age_band"],
-                       drop_null_groups=False)
-    per_era = Window.partitionBy("era")
-    # Every cohort row is an adult with a known outcome and weight, so band counts add up to the era.
-    est = est.withColumn("era_n", F.sum("n").over(per_era)).filter(
-        (F.col("era_n") > presets.MIN_STANDARDIZED_ERA_ROWS) & F.col("age_band").isNotNull()
-    )
+def band_estimates(cells: DataFrame, keys: list[str], least: int, y: str = "chd_composite") -> DataFrame:
+    """Weighted mean of `y` per cell and age band, for cells with more than `least` rows.
+
+    Each cell (a combination of `keys`) is a design of its own, and its bands are domains in it. Rows are
+    adults with known `y` and weight, so the counts of the bands add up to cell_n. std_weight is the
+    band's standard weight, rescaled over the bands of the cell.
+    """
+    banded = study.with_bands(cells, "RIDAGEYR", open_top=True)
+    est = survey_means(study.full_design(banded), y, design_by=keys, by=["age_band"], drop_null_groups=False)
+    cell = Window.partitionBy(*keys)
+    est = est.withColumn("cell_n", F.sum("n").over(cell)).filter((F.col("cell_n") > least) & F.col("age_band").isNotNull())
     s = standard_weight("age_band")
-    return est.withColumn("std_weight", s / F.sum(s).over(per_era))
+    return est.withColumn("std_weight", s / F.sum(s).over(cell))
+
+
+def standardized(bands: DataFrame, keys: list[str]) -> DataFrame:
+    """Directly age-standardized percentages per cell, from `band_estimates`."""
+    s, se = F.col("std_weight"), F.col("se")
+    agg = bands.groupBy(*keys).agg(
+        F.first("cell_n").cast("bigint").alias("n"),
+        F.sum("n_cases").cast("bigint").alias("n_cases"),
+        (F.sum(s * F.col("mean")) * 100).alias("prevalence_age_std"),
+        (F.sqrt(F.sum(s * s * se * se)) * 100).alias("se"),
+    )
+    half = presets.Z95_SIMPLE * F.col("se")
+    return agg.withColumns({"ci_low": F.col("prevalence_age_std") - half, "ci_high": F.col("prevalence_age_std") + half})
+
+
+def _era_band_estimates(k: DataFrame) -> DataFrame:
+    return band_estimates(study.listed_eras(k), ["era"], presets.MIN_STANDARDIZED_ERA_ROWS)
 
 
 def survey_age_specific_prevalence_from(k: DataFrame) -> DataFrame:
@@ -84,23 +102,8 @@ def survey_age_specific_prevalence(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def survey_age_standardized_by_era_from(k: DataFrame) -> DataFrame:
-    est = _era_band_estimates(k)
-    agg = est.groupBy("era").agg(
-        F.first("era_n").cast("bigint").alias("n"),
-        F.sum(F.col("std_weight") * F.col("mean")).alias("_p"),
-        F.sqrt(F.sum(F.col("std_weight") * F.col("std_weight") * F.col("se") * F.col("se"))).alias("_se"),
-    )
-    prev = F.col("_p") * 100
-    se = F.col("_se") * 100
-    return agg.select(
-        "era",
-        era_label("era").alias("era_label"),
-        "n",
-        prev.alias("prevalence_age_std"),
-        se.alias("se"),
-        (prev - presets.Z95_SIMPLE * se).alias("ci_low"),
-        (prev + presets.Z95_SIMPLE * se).alias("ci_high"),
-    )
+    out = standardized(_era_band_estimates(k), ["era"])
+    return out.select("era", era_label("era").alias("era_label"), "n", "prevalence_age_std", "se", "ci_low", "ci_high")
 
 
 def survey_age_standardized_by_era(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -114,30 +117,11 @@ def survey_age_standardized_by_era(spark: SparkSession, data_dir: str, report_di
 def survey_age_standardized_by_sex_from(k: DataFrame) -> DataFrame:
     """Age-standardized design-based prevalence per era and sex (each cell its own design, n > 50)."""
     cells = study.listed_eras(k).filter(F.col("RIAGENDR").isin(*presets.SEX_LABELS.keys()))
-    kb = study.with_bands(cells, "RIDAGEYR", open_top=True)
-    est = survey_means(study.full_design(kb), "chd_composite", design_by=["era", "RIAGENDR"], by=["age_band"],
-                       drop_null_groups=False)
-    per_cell = Window.partitionBy("era", "RIAGENDR")
-    est = est.withColumn("cell_n", F.sum("n").over(per_cell)).filter(
-        (F.col("cell_n") > presets.MIN_SEX_CELL_ROWS) & F.col("age_band").isNotNull()
-    )
-    s = standard_weight("age_band")
-    est = est.withColumn("std_weight", s / F.sum(s).over(per_cell))
-    agg = est.groupBy("era", "RIAGENDR").agg(
-        F.first("cell_n").cast("bigint").alias("n"),
-        F.sum(F.col("std_weight") * F.col("mean")).alias("_p"),
-        F.sqrt(F.sum(F.col("std_weight") * F.col("std_weight") * F.col("se") * F.col("se"))).alias("_se"),
-    )
-    prev, se = F.col("_p") * 100, F.col("_se") * 100
-    return agg.select(
-        "era",
-        era_label("era").alias("era_label"),
-        lookup("RIAGENDR", presets.SEX_LABELS).alias("sex"),
-        "n",
-        prev.alias("prevalence_age_std"),
-        se.alias("se"),
-        (prev - presets.Z95_SIMPLE * se).alias("ci_low"),
-        (prev + presets.Z95_SIMPLE * se).alias("ci_high"),
+    keys = ["era", "RIAGENDR"]
+    out = standardized(band_estimates(cells, keys, presets.MIN_SEX_CELL_ROWS), keys)
+    return out.select(
+        "era", era_label("era").alias("era_label"), lookup("RIAGENDR", presets.SEX_LABELS).alias("sex"),
+        "n", "prevalence_age_std", "se", "ci_low", "ci_high",
     )
 
 
@@ -293,7 +277,7 @@ def survey_means_of_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     Measures are stacked into (measure, value) so one aggregation serves all
     five; each (era, measure) is a domain of the pooled adult design.
     """
-    persons = study.continuous_persons(spark, data_dir)
+    persons = study.continuous_persons(spark, data_dir, study.MEASURED)
     d = persons.filter((F.col("age") >= 20) & (F.col("weight_exam") > 0))
     stacked = d.select(
         "era",

@@ -76,7 +76,7 @@ def build_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_full_period(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Stack the two harmonized tables once both exist; write the full-period table."""
     legacy_df = run_harmonize_legacy(spark, data_dir, out_dir)
-    persons = study.continuous_persons(spark, data_dir)
+    persons = study.continuous_persons(spark, data_dir, study.OUTCOME)
     write_parquet(persons, f"{out_dir}/continuous_persons", partition_by=["cycle"])
     persons = spark.read.parquet(f"{out_dir}/continuous_persons")
     full = study.full_period_from(legacy_df, persons)

@@ -11,6 +11,8 @@ def oracle_queries() -> dict[str, str]:
     from surveyspark.operators import catalog as C
     from surveyspark.operators import legacy as L
     from surveyspark.operators import quality as Q
+    from surveyspark.plans import activity as AC
+    from surveyspark.plans import covariates as CO
     from surveyspark.plans import design_reports as DR
     from surveyspark.plans import harmonization as HZ
     from surveyspark.plans import quality as QU
@@ -73,6 +75,12 @@ def oracle_queries() -> dict[str, str]:
         "pending_files": C.PENDING_FILES_SQL,
         "format_report_rows": RUN.FORMAT_REPORT_ROWS_SQL,
         "survey_age_standardized_by_sex": DR.SURVEY_AGE_STANDARDIZED_BY_SEX_SQL,
+        "harmonize_activity": AC.HARMONIZE_ACTIVITY_SQL,
+        "survey_activity_by_era": AC.SURVEY_ACTIVITY_BY_ERA_SQL,
+        "build_covariates": CO.BUILD_COVARIATES_SQL,
+        "survey_smoking_full_period": CO.SURVEY_SMOKING_FULL_PERIOD_SQL,
+        "survey_prevalence_by_social_group": CO.SURVEY_PREVALENCE_BY_SOCIAL_GROUP_SQL,
+        "outcome_sensitivity": CO.OUTCOME_SENSITIVITY_SQL,
         "merge_new_releases": HZ.HARMONIZE_CONTINUOUS_SQL,
         "resume_harmonization": HZ.HARMONIZE_CONTINUOUS_SQL,
         "stream_fetch_status": C.ACCEPT_FETCHES_SQL,

@@ -19,6 +19,7 @@ from surveyspark.sources import tables
 # Components behind the heart-disease outcome and behind smoking status.
 OUTCOME = ("chd", "angina", "mi")
 SMOKING = ("smoke_100", "smoke_now")
+MEASURED = ("sbp1", "sbp2", "sbp3", "dbp1", "dbp2", "dbp3", "bmi", "tchol", "hba1c")
 
 
 def continuous_persons(spark: SparkSession, data_dir: str, components: Sequence[str] | None = None) -> DataFrame:
@@ -48,6 +49,14 @@ def full_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_period_from(legacy(spark, data_dir), continuous_persons(spark, data_dir, OUTCOME))
 
 
+def full_period_with(spark: SparkSession, data_dir: str, components: Sequence[str], more: Sequence[str]) -> DataFrame:
+    """The full-period table with more person columns; a wave that lacks one has NULL in it."""
+    old = L.legacy_persons(tables.legacy_lines(spark, data_dir))
+    new = continuous_persons(spark, data_dir, components)
+    old = old.select(*L.FULL_PERIOD_COLUMNS, *[c for c in more if c in old.columns])
+    return old.unionByName(L.continuous_full_period(new, [c for c in more if c in new.columns]), allowMissingColumns=True)
+
+
 def full_cohort(full: DataFrame) -> DataFrame:
     """Cohort K of the full period: adults, known outcome, positive exam weight."""
     return full.filter(cohort_condition("RIDAGEYR", "chd_composite", "WTMEC2YR"))
@@ -126,7 +135,9 @@ def _era_case(c: str) -> str:
     return f"CASE {c} {whens} ELSE '{presets.UNKNOWN_ERA}' END"
 
 
-_DEMO_VALUES = ["RIDAGEYR", "RIAGENDR", "RIDRETH1", "INDFMPIR", "WTMEC2YR", "WTMECPRP", "SDMVPSU", "SDMVSTRA"]
+_DEMO_VALUES = [
+    "RIDAGEYR", "RIAGENDR", "RIDRETH1", "RIDRETH3", "DMDEDUC2", "INDFMPIR", "WTINT2YR", "WTINTPRP", "WTMEC2YR", "WTMECPRP", "SDMVPSU", "SDMVSTRA",
+]
 
 # CTEs ending in `persons`: the merged and derived person table of the continuous cycles.
 HARMONIZED_PERSONS_SQL = f"""
@@ -161,6 +172,7 @@ demo_latest AS (
 merged AS (
   SELECT d.cycle, d.SEQN, d.RIDAGEYR AS age, d.RIAGENDR AS sex, d.RIDRETH1 AS race_eth, d.INDFMPIR AS pir,
     coalesce(d.WTMEC2YR, d.WTMECPRP) AS weight_exam, d.SDMVSTRA AS strata, d.SDMVPSU AS psu,
+    d.DMDEDUC2 AS education, d.RIDRETH3 AS race_detailed, coalesce(d.WTINT2YR, d.WTINTPRP) AS weight_interview,
     {_canonical_columns()}
   FROM demo_latest d LEFT JOIN wide w ON d.cycle = w.cycle AND d.SEQN = w.SEQN
 ),
@@ -222,7 +234,10 @@ legacy_cut AS (
     TRY_CAST({_LF['WTPFEX6']} AS DOUBLE) AS WTMEC2YR,
     CAST(TRY_CAST({_LF['HAD1']} AS DOUBLE) AS INTEGER) AS HAD1,
     CAST(TRY_CAST({_LF['HAD2']} AS DOUBLE) AS INTEGER) AS HAD2,
-    CAST(TRY_CAST({_LF['HAD3']} AS DOUBLE) AS INTEGER) AS HAD3
+    CAST(TRY_CAST({_LF['HAD3']} AS DOUBLE) AS INTEGER) AS HAD3,
+    CAST(TRY_CAST({_LF['HFA8R']} AS DOUBLE) AS INTEGER) AS HFA8R,
+    CAST(TRY_CAST({_LF['HAR1']} AS DOUBLE) AS INTEGER) AS HAR1,
+    CAST(TRY_CAST({_LF['HAR3']} AS DOUBLE) AS INTEGER) AS HAR3
   FROM legacy_lines
   WHERE trim(replace(CAST(record AS VARCHAR), '\\x0D', '')) <> ''
 ),

@@ -124,6 +124,35 @@ DEMO_CROSSWALK = {
     "strata": "SDMVSTRA",
     "psu": "SDMVPSU",
 }
+# Demographics that the full-period table leaves out: canonical name -> source columns, first present wins.
+COVARIATE_CROSSWALK = {
+    "education": ["DMDEDUC2"],
+    "race_detailed": ["RIDRETH3"],
+    "weight_interview": ["WTINT2YR", "WTINTPRP"],
+}
+EDUCATION_CODES = [1, 2, 3, 4, 5]
+RACE_DETAILED_CODES = [1, 2, 3, 4, 6, 7]
+# Legacy code of an unknown income ratio.
+LEGACY_UNKNOWN_PIR = 888888.0
+
+# Physical activity: canonical name -> (variable, valid codes).
+ACTIVITY_ANSWERS = {
+    "vigorous_work": ("PAQ605", [1, 2]),
+    "moderate_work": ("PAQ620", [1, 2]),
+    "vigorous_rec": ("PAQ650", [1, 2]),
+    "moderate_rec": ("PAQ665", [1, 2]),
+    "vigorous_activity": ("PAQ100", [1, 2]),
+    "moderate_activity": ("PAQ180", [1, 2, 3, 4]),
+}
+# Activities with minutes: canonical name -> (days a week, minutes a day).
+ACTIVITY_TIMES = {
+    "vigorous_work": ("PAQ610", "PAD615"),
+    "moderate_work": ("PAQ625", "PAD630"),
+    "vigorous_rec": ("PAQ655", "PAD660"),
+    "moderate_rec": ("PAQ670", "PAD675"),
+}
+DAYS_A_WEEK = 7
+MINUTES_A_DAY = 1440
 # Exam weight columns in order of preference (the 2017-2020 file names it differently).
 EXAM_WEIGHT_COLUMNS = ["WTMEC2YR", "WTMECPRP"]
 
@@ -160,6 +189,9 @@ LEGACY_FIELDS = {
     "HAD1": (1561, 1561),
     "HAD2": (1562, 1562),
     "HAD3": (1563, 1563),
+    "HFA8R": (1200, 1201),
+    "HAR1": (1707, 1707),
+    "HAR3": (1712, 1712),
 }
 # Legacy race code -> continuous race code; other codes become missing.
 LEGACY_RACE_RECODE = {1: 3, 2: 4, 3: 1, 4: 5}
