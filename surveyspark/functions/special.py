@@ -45,6 +45,13 @@ def regularized_beta(x: float, a: float, b: float) -> float:
     return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
 
 
+def f_upper_p(f: float, df1: float, df2: float) -> float | None:
+    """Upper tail of an F statistic; None when a number of degrees of freedom is not positive."""
+    if df1 <= 0 or df2 <= 0:
+        return None
+    return regularized_beta(df2 / (df2 + df1 * f), df2 / 2.0, df1 / 2.0)
+
+
 def student_t_two_sided_p(t: float, df: float) -> float | None:
     """Two-sided p-value of a t statistic; None when df <= 0 or t is undefined."""
     if df is None or df <= 0 or t is None or math.isnan(t):

@@ -11,7 +11,8 @@ errors that account for strata and clusters:
 with S1_h and S2_h the sum and the sum of squares of z_hj over the PSUs of
 stratum h. A PSU of the design without rows of the group has z = 0 and enters
 only through n_h, the PSU count of its stratum. A stratum with one PSU adds no
-variance (the "certainty" rule for lonely PSUs).
+variance (the "certainty" rule for lonely PSUs). Rows with a blank stratum or PSU
+code form a stratum or PSU of their own.
 
 The reports differ only in where n_h is counted: `design_by` names the
 columns whose values each form a design of their own (PSUs counted within
@@ -84,7 +85,7 @@ def survey_means(
     by_stratum = Window.partitionBy(*nh_keys, st)
     by_group = Window.partitionBy(*keys)
     chained = (
-        psu_tot.withColumn("_nh", F.size(F.collect_set(ps).over(by_stratum)))
+        psu_tot.withColumn("_nh", F.size(F.collect_set(F.struct(ps)).over(by_stratum)))
         .withColumn("_W", F.sum("_sw").over(by_group))
         .withColumn("_WY", F.sum("_swy").over(by_group))
         .withColumn("_p", F.try_divide(F.col("_WY"), F.col("_W")))

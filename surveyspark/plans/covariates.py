@@ -52,7 +52,8 @@ def income_group(ratio: str) -> Column:
     return F.when(F.col(ratio) < 1, "below_poverty").when((F.col(ratio) >= 1) & (F.col(ratio) != presets.LEGACY_UNKNOWN_PIR), "above_poverty")
 
 
-def _code(name: str, codes: list[int]) -> Column:
+def level_of(name: str, codes: list[int]) -> Column:
+    """A valid code in digits, else NULL."""
     return F.when(F.col(name).isin(codes), F.col(name).cast("int").cast("string"))
 
 
@@ -64,8 +65,8 @@ def in_groups(cohort: DataFrame, groups: dict[str, Column]) -> DataFrame:
 
 def social_groups() -> dict[str, Column]:
     return {
-        "education": _code("education", presets.EDUCATION_CODES),
-        "race_detailed": _code("race_detailed", presets.RACE_DETAILED_CODES),
+        "education": level_of("education", presets.EDUCATION_CODES),
+        "race_detailed": level_of("race_detailed", presets.RACE_DETAILED_CODES),
         "income": income_group("INDFMPIR"),
     }
 

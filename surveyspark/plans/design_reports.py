@@ -7,7 +7,7 @@ estimated inside that design (`by`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark import presets
@@ -293,18 +293,16 @@ def survey_means_of_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 RISK_FACTORS = ["hypertension", "diabetes", "hyperlipidemia", "obesity", "current_smoker"]
 
 
+def risk_factor_columns() -> dict[str, Column]:
+    """Each risk factor as 1, 0 or NULL, from the harmonized columns."""
+    current = F.when(F.col("smoking_status") == 1, F.lit(1.0)).when(F.col("smoking_status").isin(2, 3), F.lit(0.0))
+    return {name: current if name == "current_smoker" else F.col(name) for name in RISK_FACTORS}
+
+
 def survey_risk_factor_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design-based prevalence of risk factors among adult cases per era (domains of the adult design)."""
     harm = study.harmonized(spark, data_dir)
     d = harm.filter(cohort_condition("age", "chd_composite", "weight_exam"))
-    current = F.when(F.col("smoking_status") == 1, F.lit(1.0)).when(F.col("smoking_status").isin(2, 3), F.lit(0.0))
-    factors = {
-        "hypertension": F.col("hypertension"),
-        "diabetes": F.col("diabetes"),
-        "hyperlipidemia": F.col("hyperlipidemia"),
-        "obesity": F.col("obesity"),
-        "current_smoker": current,
-    }
     case = F.col("chd_composite") == 1
     stacked = d.select(
         "era",
@@ -312,7 +310,7 @@ def survey_risk_factor_prevalence(spark: SparkSession, data_dir: str) -> DataFra
         "psu",
         "weight_exam",
         F.inline(
-            F.array(*[F.struct(F.lit(n).alias("factor"), F.when(case, c).alias("value")) for n, c in factors.items()])
+            F.array(*[F.struct(F.lit(n).alias("factor"), F.when(case, c).alias("value")) for n, c in risk_factor_columns().items()])
         ),
     )
     est = survey_means(SurveyDesign(stacked, "strata", "psu", "weight_exam"), "value", by=["era", "factor"])

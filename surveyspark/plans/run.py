@@ -95,7 +95,7 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         "survey_age_standardized_by_era": DR.survey_age_standardized_by_era_from(k),
         "survey_prevalence_by_sex": DR.survey_prevalence_by_sex_from(k),
         "survey_prevalence_by_race": DR.survey_prevalence_by_race_from(k),
-        "trend_tests": TR.trend_tests_from(spark, study.model_frame(k)),
+        "trend_tests": TR.trend_tests_from(k),
         "overall_prevalence": DR.overall_prevalence_from(k),
     }
     counts = {

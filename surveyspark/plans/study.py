@@ -290,7 +290,7 @@ psu_tot AS (
     count(CASE WHEN {y} IS NOT NULL AND {w} IS NOT NULL THEN 1 END) AS n
   FROM r0 GROUP BY {g}, h, j
 ),
-nh AS (SELECT {dks}, h, count(DISTINCT j) AS nh FROM psu_tot GROUP BY {dks}, h),
+nh AS (SELECT {dks}, h, count(DISTINCT coalesce(j, -1)) AS nh FROM psu_tot GROUP BY {dks}, h),
 grp AS (SELECT {g}, sum(sw) AS W, sum(swy) / sum(sw) AS p, sum(n) AS n FROM psu_tot GROUP BY {g}),
 z AS (
   SELECT {sel_g}, a.h, (a.swy - b.p * a.sw) / b.W AS z
