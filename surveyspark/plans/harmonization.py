@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark import presets
+from surveyspark.functions.columns import clean_name
 from surveyspark.operators import harmonize as H
 from surveyspark.operators import legacy as L
 from surveyspark.plans import study
+from surveyspark.session import work_folder
 from surveyspark.sources import tables
 from surveyspark.sources.layouts import extract_layouts as extract_layout_table
 from surveyspark.sources.layouts import layout_of
-from surveyspark.sources.xpt import decode_component_files
+from surveyspark.sources.xpt import COMPONENT_FILE_SCHEMA, decode_component_files
 from surveyspark.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -92,6 +94,39 @@ def decode_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_component_files(tables.transport_files(spark, data_dir))
 
 
+def persons_from_components(rows: DataFrame) -> DataFrame:
+    """Harmonized persons from decoded component rows of demographics and other files.
+
+    Files named DEMO or P_DEMO hold demographics, in any case. There are no releases: the largest known
+    value of a person and variable counts.
+    """
+    is_demo = F.upper("file_name").rlike("^(P_)?DEMO")
+    undated = F.timestamp_seconds(F.lit(0)).alias("released_at")
+    known = rows.where(F.col("SEQN").isNotNull())
+    name = clean_name("variable")
+    demo = known.where(is_demo).groupBy(*H.PERSON_KEY).agg(*[F.max(F.when(name == c, F.col("value"))).alias(c) for c in H.DEMO_VALUE_COLUMNS])
+    exam = known.where(~is_demo).select("SEQN", "cycle", "file_name", "variable", "value", undated)
+    return H.harmonize_continuous(demo.select("*", F.lit(None).cast("string").alias("file_name"), undated), exam)
+
+
+def harmonize_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the harmonized person table of the fetched transport files, and the list of those that can't be decoded.
+
+    Files are decoded once, into a table that the later steps read. Logs row counts per era and in total.
+    """
+    files, out_dir = tables.transport_files(spark, data_dir), work_folder(spark, "transport")
+    write_parquet(decode_component_files(files), f"{out_dir}/components", ["cycle"])
+    rows = spark.read.schema(COMPONENT_FILE_SCHEMA).parquet(f"{out_dir}/components")
+    failed = files.select("file_id", "cycle", "file_name").join(rows.select("file_id").distinct(), "file_id", "left_anti")
+    write_parquet(failed, f"{out_dir}/undecodable_files")
+    write_parquet(persons_from_components(rows), f"{out_dir}/harmonized", ["cycle"])
+    written = spark.read.parquet(f"{out_dir}/harmonized").select(*H.HARMONIZED_COLUMNS)
+    counts = {r["era"]: r["count"] for r in written.groupBy("era").count().collect()}
+    log.info("rows per era from transport files: %s; total %d", counts, sum(counts.values()))
+    log.info("%d transport files can't be decoded, see %s", spark.read.parquet(f"{out_dir}/undecodable_files").count(), f"{out_dir}/undecodable_files")
+    return written
+
+
 def extract_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field names, start positions and lengths of every layout program."""
     return extract_layout_table(tables.layout_programs(spark, data_dir))

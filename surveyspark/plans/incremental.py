@@ -13,7 +13,7 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.functions.clinical import clinical_columns
@@ -162,10 +162,9 @@ def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff
 def release_impact_from(demo: DataFrame, exam: DataFrame, cutoff: str | datetime) -> DataFrame:
     """Persons whose harmonized values differ with and without the releases after the cutoff.
 
-    Both versions come from one pass: per-release values are reduced once,
-    and one aggregation per person takes the latest value over all releases
-    and over releases up to the cutoff; the demographics windows share one
-    partitioning. No second harmonization and no join of two person tables.
+    Both versions come from one pass: per-release values are reduced once to the
+    latest value over all releases (b) and over releases up to the cutoff (a), and
+    so are demographics rows. No second harmonization and no join of two person tables.
     """
     from surveyspark import presets
 
@@ -173,23 +172,14 @@ def release_impact_from(demo: DataFrame, exam: DataFrame, cutoff: str | datetime
     old = F.col("released_at") <= t
     ev = H.clean_values(exam).filter(F.col("variable").isin(H.SOURCE_VARIABLES))
     per_release = ev.groupBy(*KEY, "variable", "released_at").agg(F.max("value").alias("value"))
-    wide = per_release.groupBy(*KEY).agg(
-        *[F.max_by("value", F.when(F.col("variable") == v, F.col("released_at"))).alias(f"b_{v}") for v in H.SOURCE_VARIABLES],
-        *[F.max_by("value", F.when((F.col("variable") == v) & old, F.col("released_at"))).alias(f"a_{v}") for v in H.SOURCE_VARIABLES],
-    )
-    demo_cols = ["WTMEC2YR", "WTMECPRP"]
-    cleaned = demo.select(*KEY, "released_at", *[nan_to_null(c).alias(c) for c in demo_cols + ["INDFMPIR"]])
-    tie = [F.col("WTMEC2YR").desc_nulls_last(), F.col("INDFMPIR").desc_nulls_last()]
-    w_all = Window.partitionBy(*KEY).orderBy(F.col("released_at").desc(), *tie)
-    w_old = Window.partitionBy(*KEY).orderBy(old.desc(), F.col("released_at").desc(), *tie)
-    ranked = cleaned.withColumn("_rb", F.row_number().over(w_all)).withColumn("_ra", F.row_number().over(w_old))
-    first_b = F.col("_rb") == 1
-    first_a = (F.col("_ra") == 1) & old
-    d = ranked.groupBy(*KEY).agg(
-        F.bool_or(old).alias("_in_a"),
-        *[F.max(F.when(first_b, F.col(c))).alias(f"b_{c}") for c in demo_cols],
-        *[F.max(F.when(first_a, F.col(c))).alias(f"a_{c}") for c in demo_cols],
+    latest = per_release.groupBy(*KEY, "variable").agg(
+        F.max_by("value", F.when(old, F.col("released_at"))).alias("a"), F.max_by("value", "released_at").alias("b")
     )
+    wide = latest.groupBy(*KEY).agg(*[F.max(F.when(F.col("variable") == v, F.col(p))).alias(f"{p}_{v}") for p in "ab" for v in H.SOURCE_VARIABLES])
+    # Structs compare field by field with NULL lowest, so the largest one is the row that counts.
+    row = F.struct("released_at", *[nan_to_null(c).alias(c) for c in ("WTMEC2YR", "INDFMPIR", "WTMECPRP")])
+    newest = demo.groupBy(*KEY).agg(F.max(F.when(old, row)).alias("a"), F.max(row).alias("b"))
+    d = newest.select(*KEY, F.col("a").isNotNull().alias("_in_a"), *[F.col(f"{p}.{c}").alias(f"{p}_{c}") for p in "ab" for c in presets.EXAM_WEIGHT_COLUMNS])
     j = d.join(wide, KEY, "left")
     canon = []
     for p in ("a_", "b_"):

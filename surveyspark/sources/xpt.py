@@ -168,6 +168,9 @@ def decode_keyed_members(path: str, content: bytes, key: str = "SEQN") -> Iterat
         yield out[["path", "SEQN", "variable", "value", "text"]]
 
 
+COMPONENT_FILE_SCHEMA = "file_id bigint, cycle string, file_name string, SEQN bigint, variable string, value double, text string"
+
+
 def decode_component_files(files: DataFrame, key: str = "SEQN") -> DataFrame:
     """Decode a table of fetched transport files into component rows.
 
@@ -186,7 +189,6 @@ def decode_component_files(files: DataFrame, key: str = "SEQN") -> DataFrame:
                 except (XptFormatError, ValueError):
                     continue
 
-    schema = "file_id bigint, cycle string, file_name string, SEQN bigint, variable string, value double, text string"
-    order = [part.split()[0] for part in schema.split(", ")]
-    rows = files.select("file_id", "cycle", "file_name", "content").mapInPandas(lambda batches: (b[order] for b in decode(batches)), schema)
+    order = [part.split()[0] for part in COMPONENT_FILE_SCHEMA.split(", ")]
+    rows = files.select("file_id", "cycle", "file_name", "content").mapInPandas(lambda batches: (b[order] for b in decode(batches)), COMPONENT_FILE_SCHEMA)
     return rows.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
