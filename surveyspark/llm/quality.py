@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.sizing import small
 from surveyspark.llm.texts import blocks, span_hashes, utf8, word_bounds
 from surveyspark.session import materialize
 
@@ -97,11 +98,11 @@ def tree_rules(node, path: Rule = ()) -> Iterator[Rule]:
 
 def learn_rules(sample: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     """Intercept and weighted rules from a small table of statistics and labels (0 or 1)."""
-    counts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    data = materialize(sample.select("label", *STATISTICS, array_to_vector(F.array(*STATISTICS)).alias("features")).repartition(4))
+    counts = {row["label"]: row["count"] for row in data.groupBy("label").count().collect()}
     if len(counts) < 2:
         share = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)
         return float(np.log(share / (1 - share))), []
-    data = materialize(sample.select("label", *STATISTICS, array_to_vector(F.array(*STATISTICS)).alias("features")).repartition(4))
     forest = RandomForestClassifier(numTrees=20, maxDepth=3, seed=11, featureSubsetStrategy="0.5").fit(data)
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree._java_obj.rootNode())})
     matched = data.select("label", array_to_vector(F.array(*[holds(rule).cast("double") for rule in rules])).alias("features"))
@@ -125,9 +126,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
     share = min(1.0, SAMPLE_DOCS / max(1, known.count()))
     drawn = known.where(F.xxhash64(F.lit(5), "doc_id") / F.lit(2.0**64) + 0.5 <= share)
-    measured = text_statistics(texts)
-    intercept, rules = learn_rules(measured.where(~F.col("held_out")).join(drawn, "doc_id"))
+    # Only the drawn texts are measured for learning, and once.
+    intercept, rules = learn_rules(text_statistics(texts.where(~F.col("held_out")).join(small(drawn), "doc_id")))
     logit = reduce(Column.__add__, [F.when(holds(rule), weight).otherwise(0.0) for rule, weight in rules], F.lit(intercept))
-    return measured.select("doc_id", "held_out", (1 / (1 + F.exp(-logit))).alias("score")).withColumn(
+    return text_statistics(texts).select("doc_id", "held_out", (1 / (1 + F.exp(-logit))).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )
