@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.decontamination import benchmark_overlap
+from surveyspark.llm.identity import one_per_id
 from surveyspark.llm.mixing import curriculum_mix
 from surveyspark.llm.quality import score_quality
 from surveyspark.llm.queries import fold, table
@@ -30,7 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies, and one row of each doc_id."""
+    docs = one_per_id(docs)
     return only(docs, near_duplicates(docs, shingle=3, most=2).where("doc_id = component_id"))
 
 
@@ -73,7 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder; rows without a doc_id can't be followed and are left out."""
     docs, folder = table(spark, data_dir, "documents"), work_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")

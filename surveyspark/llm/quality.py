@@ -100,11 +100,14 @@ def learn_rules(sample: DataFrame) -> tuple[float, list[tuple[Rule, float]]]:
     """Intercept and weighted rules from a small table of statistics and labels (0 or 1)."""
     data = materialize(sample.select("label", *STATISTICS, array_to_vector(F.array(*STATISTICS)).alias("features")).repartition(4))
     counts = {row["label"]: row["count"] for row in data.groupBy("label").count().collect()}
+    share = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)
+    alike = float(np.log(share / (1 - share))), []
     if len(counts) < 2:
-        share = (counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2)
-        return float(np.log(share / (1 - share))), []
+        return alike
     forest = RandomForestClassifier(numTrees=20, maxDepth=3, seed=11, featureSubsetStrategy="0.5").fit(data)
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree._java_obj.rootNode())})
+    if not rules:  # no statistic tells the labels apart
+        return alike
     matched = data.select("label", array_to_vector(F.array(*[holds(rule).cast("double") for rule in rules])).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=0.001, standardization=False, maxIter=100).fit(matched)
     weights = lasso.coefficients.toArray()
@@ -120,7 +123,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
 
     Returns doc_id, held_out, score and predicted (1 from `threshold` on). Null and empty texts have all
     statistics 0 and are scored like any other. Labels that are null are left out; without labels of
-    both kinds all documents get the share of good ones as their score.
+    both kinds, or if no statistic tells them apart, all documents get the share of good ones as their score.
+    Rows without a doc_id are scored but not learned from.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("double").alias("label"))
     texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")

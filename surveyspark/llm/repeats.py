@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyspark.llm.identity import one_per_id
 from surveyspark.llm.texts import blocks, mix, span_hashes, utf8, word_bounds
 from surveyspark.session import materialize
 
@@ -236,7 +237,7 @@ def without_repeats(docs: DataFrame, windows: Windows, compare: Compare) -> Data
     Returns doc_id, kept (bytes: the kept bytes, or the kept words joined by one blank), n_tokens, n_removed
     and n_spans, the number of stretches removed.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     marks, frequent = repeated_runs(texts, windows)
     # Left joins leave the side of the texts alike, so that it is shuffled once for both.
     marked = texts.join(marks, "doc_id", "left").select("doc_id", F.when(F.col("at").isNotNull(), F.col("text")).alias("text"), "at")

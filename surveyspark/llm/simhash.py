@@ -169,10 +169,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFra
     any other.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of the group. Each
-    input row gives one row; an empty table gives none.
+    input row gives one row; an empty table gives none. A row without a doc_id takes the group of an equal
+    fingerprint, and null if there is none.
     """
     prints = materialize(fingerprints(docs, shingle))
     heads = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")))
-    roots = component_roots(near_links(heads, most))
+    roots = component_roots(near_links(heads.where("doc_id is not null"), most))
     groups = heads.join(roots, heads["doc_id"] == roots["node"], "left").select("fp", F.coalesce("root", "doc_id").alias("component_id"))
     return prints.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

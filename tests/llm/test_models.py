@@ -56,6 +56,12 @@ def test_quality_of_odd_texts(spark, docs, no_docs):
     assert score_quality(no_docs, labels, F.lit(False)).count() == 0
 
 
+def test_quality_when_no_statistic_tells_labels_apart(spark):
+    docs = spark.createDataFrame([(i, "the same words") for i in range(9)] + [(None, "others")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(None, 1)], "doc_id long, quality int")
+    assert {r["score"] for r in score_quality(docs, labels, F.lit(False)).collect()} == {0.5}
+
+
 def test_statistics(spark):
     docs = spark.createDataFrame([(1, "Ab ab ab\n| 12 x$"), (2, None), (3, " ")], "doc_id long, text string")
     rows = {r["doc_id"]: r for r in text_statistics(docs).collect()}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from surveyspark.llm import repeats
+from surveyspark.llm.identity import one_per_id
 from surveyspark.llm.substring_dedup import dedupe_substrings
 from surveyspark.llm.suffix_dedup import dedupe_suffixes
 
@@ -67,3 +68,22 @@ def test_given_documents(spark, data_root):
 
 def test_no_documents(no_docs):
     assert dedupe_substrings(no_docs).count() == dedupe_suffixes(no_docs).count() == 0
+
+
+def test_repeated_and_missing_ids(spark, texts):
+    rows = [(i % 90, text) for i, text in enumerate(texts)] + [(7, texts[7]), (None, texts[2]), (None, None)]
+    least = {}
+    for doc, text in rows:
+        if doc is not None:
+            least[doc] = min(least.get(doc, text or ""), text or "")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(dedupe_substrings(docs)) == plain(least.items(), 20, words=True)
+    assert found(dedupe_suffixes(docs)) == plain(least.items(), 100, words=False)
+
+
+def test_one_row_of_each_id_keeps_its_own_columns(spark):
+    rows = [(1, "b", "x"), (1, "a", "y"), (2, None, "z"), (2, None, "z"), (3, "c", None), (None, "d", "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    chosen = one_per_id(docs)
+    assert chosen.columns == docs.columns
+    assert sorted(map(tuple, chosen.collect())) == [(1, "a", "y"), (2, None, "z"), (3, "c", None)]

@@ -73,3 +73,10 @@ def test_components_of_a_long_chain(spark):
 
 def test_no_documents(no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_rows_without_id(spark):
+    rows = [(4, "one two three"), (9, "one two three"), (None, "One two three"), (None, "nothing else has these words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = [(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(groups, key=str) == [(4, 4), (9, 4), (None, 4), (None, None)]
