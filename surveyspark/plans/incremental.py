@@ -12,8 +12,9 @@ from __future__ import annotations
 import json
 import logging
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.functions.clinical import clinical_columns
@@ -57,40 +58,53 @@ def demo_state(demo: DataFrame) -> DataFrame:
 class PersonTable:
     """A stored harmonized person table with the state that later releases merge into.
 
-    Layout under `root`: one folder per committed version holding `values`,
-    `demo` and `persons`, and a `CURRENT` file naming the committed version
-    and the release cutoff it covers. A version is committed only after all
-    three tables are written, so a stopped merge leaves the previous version
-    in force.
+    Under `root` lie the tables `values`, `demo` and `persons`, each with a
+    folder per version and cycle, and a `CURRENT` file. That file names the
+    release cutoff covered and, for every table, the version in force of each
+    cycle. A merge writes only the cycles its batch touches, and `CURRENT`
+    changes after all three tables are written, so a stopped merge leaves the
+    earlier versions in force.
     """
 
+    PARTS = ("values", "demo", "persons")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self) -> dict | None:
+    def _current(self) -> dict:
         text = read_text_file(self.spark, f"{self.root}/CURRENT")
-        return json.loads(text) if text else None
+        found = json.loads(text) if text else {}
+        return found if "cycles" in found else {"version": 0, "cutoff": None, "cycles": {part: {} for part in self.PARTS}}
 
     def version(self) -> int:
-        cur = self._current()
-        return cur["version"] if cur else 0
+        return self._current()["version"]
 
     def cutoff(self) -> str | None:
-        cur = self._current()
-        return cur["cutoff"] if cur else None
+        return self._current()["cutoff"]
 
-    def _dir(self, v: int) -> str:
-        return f"{self.root}/v{v}"
+    def _write(self, df: DataFrame, part: str, version: int) -> DataFrame:
+        path = f"{self.root}/{part}/version={version}"
+        write_parquet(df, path, ["cycle"])
+        return self.spark.read.parquet(path).withColumn("cycle", F.col("cycle").cast("string"))
 
-    def _commit(self, v: int, cutoff: str) -> None:
-        write_text_file(self.spark, f"{self.root}/CURRENT", json.dumps({"version": v, "cutoff": cutoff}))
+    def _commit(self, version: int, cutoff: str, written: dict[str, DataFrame]) -> None:
+        cycles = self._current()["cycles"]
+        for part, df in written.items():
+            cycles[part] |= {r["cycle"]: version for r in df.select("cycle").distinct().collect()}
+        write_text_file(self.spark, f"{self.root}/CURRENT", json.dumps({"version": version, "cutoff": cutoff, "cycles": cycles}))
 
     def read(self, part: str = "persons") -> DataFrame:
-        v = self.version()
-        if v == 0:
+        """One of the tables, from the version in force of each cycle."""
+        by_version: dict[int, list[str]] = {}
+        for cycle, version in self._current()["cycles"][part].items():
+            by_version.setdefault(version, []).append(cycle)
+        if not by_version:
             raise FileNotFoundError(f"no committed person table under {self.root}")
-        return self.spark.read.parquet(f"{self._dir(v)}/{part}")
+        base = f"{self.root}/{part}"
+        rows = self.spark.read.option("basePath", base).parquet(*[f"{base}/version={v}" for v in by_version])
+        in_force = [(F.col("version") == v) & F.col("cycle").isin(cycles) for v, cycles in by_version.items()]
+        return rows.withColumn("cycle", F.col("cycle").cast("string")).where(reduce(Column.__or__, in_force)).drop("version")
 
     def persons(self) -> DataFrame:
         return self.read("persons").select(*H.HARMONIZED_COLUMNS)
@@ -98,43 +112,36 @@ class PersonTable:
     def initialize(self, demo: DataFrame, exam: DataFrame, cutoff: str) -> None:
         """Build the state and the person table from the releases up to the cutoff."""
         v = self.version() + 1
-        d = self._dir(v)
-        write_parquet(value_state(exam), f"{d}/values", ["cycle"])
-        write_parquet(demo_state(demo), f"{d}/demo", ["cycle"])
-        vals = self.spark.read.parquet(f"{d}/values")
-        dem = self.spark.read.parquet(f"{d}/demo")
-        write_parquet(H.harmonize_continuous(dem, vals), f"{d}/persons", ["cycle"])
-        self._commit(v, cutoff)
+        vals = self._write(value_state(exam), "values", v)
+        dem = self._write(demo_state(demo), "demo", v)
+        persons = self._write(H.harmonize_continuous(dem, vals), "persons", v)
+        self._commit(v, cutoff, {"values": vals, "demo": dem, "persons": persons})
 
     def merge(self, demo_batch: DataFrame, exam_batch: DataFrame, cutoff: str) -> None:
-        """Merge a batch of later releases; only persons the batch touches are recomputed."""
-        cur = self.version()
-        old_vals, old_demo, old_persons = self.read("values"), self.read("demo"), self.read("persons")
-        touched = exam_batch.select(*KEY).unionByName(demo_batch.select(*KEY)).distinct()
-        batch_vals = H.clean_values(exam_batch).select(*STATE_VALUE_COLUMNS)
-        t_vals = old_vals.select(*STATE_VALUE_COLUMNS).join(touched, KEY, "left_semi").unionByName(batch_vals)
+        """Merge a batch of later releases; only its cycles are written and only its persons recomputed."""
         from surveyspark import presets
 
-        t_demo = old_demo.select(*presets.DEMO_COLUMNS).join(touched, KEY, "left_semi").unionByName(
-            demo_batch.select(*presets.DEMO_COLUMNS)
-        )
-        new_vals = value_state(t_vals)
-        new_demo = demo_state(t_demo)
-        v = cur + 1
-        d = self._dir(v)
-        keep_vals = old_vals.select(*STATE_VALUE_COLUMNS).join(touched, KEY, "left_anti")
-        keep_demo = old_demo.select(*presets.DEMO_COLUMNS).join(touched, KEY, "left_anti")
-        write_parquet(keep_vals.unionByName(new_vals), f"{d}/values", ["cycle"])
-        write_parquet(keep_demo.unionByName(new_demo), f"{d}/demo", ["cycle"])
-        vals = self.spark.read.parquet(f"{d}/values")
-        dem = self.spark.read.parquet(f"{d}/demo")
-        recomputed = H.harmonize_continuous(
-            dem.join(touched, KEY, "left_semi"), vals.join(touched, KEY, "left_semi")
+        touched = exam_batch.select(*KEY).unionByName(demo_batch.select(*KEY)).distinct()
+        cycles = [r["cycle"] for r in touched.select("cycle").distinct().collect()]
+        v = self.version() + 1
+        if not cycles:
+            self._commit(v, cutoff, {})
+            return
+        old_vals, old_demo, old_persons = (
+            self.read(part).where(F.col("cycle").isin(cycles)).select(*columns)
+            for part, columns in zip(self.PARTS, (STATE_VALUE_COLUMNS, presets.DEMO_COLUMNS, H.HARMONIZED_COLUMNS), strict=True)
         )
-        kept = old_persons.select(*H.HARMONIZED_COLUMNS).join(touched, KEY, "left_anti")
-        write_parquet(kept.unionByName(recomputed.select(*H.HARMONIZED_COLUMNS)), f"{d}/persons", ["cycle"])
-        self._commit(v, cutoff)
-        log.info("merged releases up to %s into version %d", cutoff, v)
+        # The latest-release rule is idempotent, so the stored state and the batch go through it together.
+        batch_vals = H.clean_values(exam_batch).select(*STATE_VALUE_COLUMNS)
+        new_vals = value_state(old_vals.join(touched, KEY, "left_semi").unionByName(batch_vals))
+        new_demo = demo_state(old_demo.join(touched, KEY, "left_semi").unionByName(demo_batch.select(*presets.DEMO_COLUMNS)))
+        vals = self._write(old_vals.join(touched, KEY, "left_anti").unionByName(new_vals), "values", v)
+        dem = self._write(old_demo.join(touched, KEY, "left_anti").unionByName(new_demo), "demo", v)
+        recomputed = H.harmonize_continuous(dem.join(touched, KEY, "left_semi"), vals.join(touched, KEY, "left_semi"))
+        kept = old_persons.join(touched, KEY, "left_anti")
+        persons = self._write(kept.unionByName(recomputed.select(*H.HARMONIZED_COLUMNS)), "persons", v)
+        self._commit(v, cutoff, {"values": vals, "demo": dem, "persons": persons})
+        log.info("merged releases up to %s into %d cycles as version %d", cutoff, len(cycles), v)
 
 
 def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -39,6 +39,22 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, full, scratch, cutoff):
     assert rows(table.persons()) == want
 
 
+def test_merge_writes_only_the_cycles_of_its_batch(spark, full, scratch):
+    d, want = full
+    INC.merge_new_releases_job(spark, d, scratch)
+    table = INC.PersonTable(spark, scratch)
+    before = set(table.persons().inputFiles())
+    demo = spark.read.parquet(os.path.join(d, "demo_records.parquet")).where("cycle = '2009-2010'")
+    exam = spark.read.parquet(os.path.join(d, "exam_values.parquet")).where("cycle = '2009-2010'")
+    table.merge(demo, exam, table.cutoff())
+    assert rows(table.persons()) == want
+    written = os.listdir(f"{scratch}/persons/version={table.version()}")
+    assert [name for name in written if name.startswith("cycle=")] == ["cycle=2009-2010"]
+    assert before & set(table.persons().inputFiles())
+    table.merge(demo.limit(0), exam.limit(0), table.cutoff())
+    assert rows(table.persons()) == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("cutoff", ["2015-01-01 00:00:00", "2009-06-01 00:00:00"])
 def test_release_impact_lists_changed_persons(spark, data_root, folder, cutoff):
