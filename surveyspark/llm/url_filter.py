@@ -18,7 +18,8 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LEVELS = ("suffix", "domain", "host")
+#: Domains and suffixes have owners of their own: what others do counts for them like two pages at most, too few to block.
+MOST_STRENGTH = {"suffix": 2.0, "domain": 2.0, "host": 1e4}
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -38,46 +39,54 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_reputation(hosts: DataFrame, sure: float = 1.645) -> DataFrame:
-    """Lower bound of the share of bad pages for every host.
+    """Share of bad pages of every host, and the lower end of the interval it lies in.
 
     `hosts` has host, good and bad (counts of labelled pages, 0 where there are none). The share of a
-    suffix is drawn towards the share of all pages, that of a registered domain (the last two labels)
-    towards its suffix, and that of a host towards its domain. Each level has a beta prior around its
-    parent, as strong as the spread of the level's shares calls for. The bound lies `sure` standard
-    deviations below the posterior mean.
+    host is drawn towards that of its registered domain (the last two labels), a domain's towards its
+    suffix, and a suffix's towards all suffixes. Above the hosts, every labelled member counts once,
+    however many pages it has. A prior is as strong as the spread of its level calls for, but never
+    surer than the parent's share itself is. The bound is Wilson's, `sure` standard deviations wide.
     """
     labels = F.split("host", r"\.")
-    named = hosts.select(
-        "host",
-        F.element_at(labels, -1).alias("suffix"),
-        F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".").alias("domain"),
-        "good",
-        "bad",
-    )
-    overall = named.agg(F.sum("good"), F.sum("bad")).first()
-    good, bad = (x or 0 for x in overall)
-    known = named.withColumn("mean", F.lit((bad + 1.0) / (good + bad + 2.0)))
-    for level in LEVELS:
-        counted = materialize(known.groupBy(level).agg(F.sum("good").alias("g"), F.sum("bad").alias("b"), F.first("mean").alias("prior")))
-        n = F.col("g") + F.col("b")
-        gap = F.col("b") - n * F.col("prior")
-        chance = n * F.col("prior") * (1 - F.col("prior"))
-        # Var(b) = n p (1 - p) (1 + (n - 1) / (strength + 1)), summed over the level and solved for strength.
-        seen = counted.agg(F.sum(gap * gap), F.sum(chance), F.sum(chance * (n - 1))).first()
-        spread, expected, more = (x or 0.0 for x in seen)
-        strength = min(1e4, max(0.5, more / (spread - expected) - 1)) if spread > expected and more > 0 else 1e4 if more > 0 else 2.0
-        a, b = F.col("prior") * strength + F.col("b"), (1 - F.col("prior")) * strength + F.col("g")
-        posterior = counted.select(level, (a / (a + b)).alias("mean"), (a + b).alias("weight"))
-        known = known.drop("mean", "weight").join(posterior, level)
-    error = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    return known.select("host", "mean", (F.col("mean") - sure * error).alias("bound"))
+    n = F.col("b") + F.col("g")
+    members = [F.coalesce(F.sum(F.when(n > 0, F.col(kind) / n)), F.lit(0.0)).alias(kind) for kind in "bg"]
+    counted = {
+        "host": hosts.select(
+            "host",
+            F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".").alias("domain"),
+            F.element_at(labels, -1).alias("suffix"),
+            F.col("good").cast("double").alias("g"),
+            F.col("bad").cast("double").alias("b"),
+        )
+    }
+    counted["domain"] = materialize(counted["host"].groupBy("domain", "suffix").agg(*members))
+    counted["suffix"] = materialize(counted["domain"].groupBy("suffix").agg(*members))
+    bad, good = counted["suffix"].agg(*members).first()
+    known = counted["suffix"].withColumns({"mean": F.lit((bad + 1) / (bad + good + 2)), "weight": F.lit(bad + good + 2)})
+    mean, weight = F.col("mean"), F.col("weight")
+    for level, below in (("suffix", "domain"), ("domain", "host"), ("host", None)):
+        known = materialize(known)
+        gap = F.col("b") - n * mean
+        chance = n * mean * (1 - mean)
+        more = F.when(n > 1, chance * (n - 1)).otherwise(0.0)
+        # Var(b) = chance + more * (1 + weight / (strength + 1)) / (weight + 1), summed over the level and solved for strength.
+        spread, expected, free = (x or 0.0 for x in known.agg(F.sum(gap * gap), F.sum(chance + more / (weight + 1)), F.sum(more * weight / (weight + 1))).first())
+        strength = min(MOST_STRENGTH[level], max(0.5, free / (spread - expected) - 1) if spread > expected else 1e4)
+        prior = weight * strength / (weight + strength + 1)
+        known = known.select(*known.drop("b", "g", "mean", "weight").columns, ((mean * prior + F.col("b")) / (prior + n)).alias("mean"), (prior + n).alias("weight"))
+        if below:
+            known = counted[below].join(known.select(level, "mean", "weight"), level)
+    z = F.lit(sure * sure) / weight
+    bound = (mean + z / 2 - F.sqrt(z * mean * (1 - mean) + z * z / 4)) / (1 + z)
+    return known.select("host", "mean", bound.alias("bound"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = 0.5) -> DataFrame:
     """Allow or block every page by the longest rule that fits, else by its host's reputation.
 
-    Pages that a rule judges are the labelled ones. A host without a fitting rule for a page is blocked
-    only if the lower bound of its share of bad pages is above `most_bad`.
+    A page is labelled by the rule that fits it. One that no rule fits, though a block rule names its
+    host, counts as good for the other pages of the host. A page without a fitting rule is blocked only
+    if the lower bound of its host's share of bad pages is above `most_bad`.
 
     Returns page_id, host, path, rule, verdict and the host's share of bad pages. An address that is
     null or has no `://` has an empty host and path and is judged by the reputation of the empty host.
@@ -87,8 +96,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = materialize(parts.withColumns({"rule": name, "ruled": verdict}))
+    named = F.lit(False)
+    for at in sorted({at for kind, at, _ in rules if kind == "block"}):
+        named |= (F.col("host") == at) | F.col("host").endswith("." + at)
+    spared = F.greatest(F.count_if(F.col("ruled").isNull() & named) - 1, F.lit(0))
     hosts = materialize(
-        judged.groupBy("host").agg(F.count_if(F.col("ruled") == "allow").alias("good"), F.count_if(F.col("ruled") == "block").alias("bad"))
+        judged.groupBy("host").agg((F.count_if(F.col("ruled") == "allow") + spared).alias("good"), F.count_if(F.col("ruled") == "block").alias("bad"))
     )
     judged = judged.join(host_reputation(hosts), "host", "left")
     guess = F.when(F.col("bound") > most_bad, "block").otherwise("allow")

@@ -134,3 +134,18 @@ def test_hosts_share_the_name_of_their_domain(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     rows = {r["page_id"]: r["verdict"] for r in judge_urls(pages).collect()}
     assert rows[300] == "block" and rows[601] == "allow"
+
+
+def test_clean_pages_that_no_rule_fits_stay_allowed(spark):
+    """Bad pages elsewhere, under the same suffix too, do not condemn hosts without labels or pages that block rules spare."""
+    urls = [f"http://{'abcdef'[i % 6]}.example.net/{('es', 'fr', 'en', 'de', 'en')[i % 5]}/{i}" for i in range(300)]
+    urls += [f"http://{'abcdef'[i % 6]}.example.com/en/{i}" for i in range(300)]
+    urls += [f"http://{'abcdef'[i % 6]}.example.org/en/{i}" for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = [r for r in judge_urls(pages).collect() if r["rule"] is None]
+    assert len(rows) == 240 and {r["verdict"] for r in rows} == {"allow"}
+    urls = [f"http://bad{i % 9}.org/{i}" for i in range(900)] + [f"http://one.shared.org/{i}" for i in range(900)]
+    urls += ["http://clean.org/", "http://other.shared.org/", "http://clean.info/"]
+    rules = [("block", f"bad{i}.org", "/") for i in range(9)] + [("block", "one.shared.org", "/")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null").collect()
+    assert [r["verdict"] for r in rows] == ["allow"] * 3
