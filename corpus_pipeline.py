@@ -56,13 +56,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents that the mix takes in training order.
+    """Put the documents that the mix takes in the order in which training first reads them.
 
-    Adds taken, the words to read of a document (more than its size if it is read again), and position,
-    from 0 to 1; columns of these names are replaced.
+    Adds taken, the words to read of a document (more than its size if it is read again), position, from
+    0 to 1, and passes, the position and words of each reading; columns of these names are replaced.
+    `training_order` of the result has a row for each reading.
     """
-    mix = curriculum_mix(docs).where("taken > 0").select("doc_id", "taken", "position")
-    return docs.drop("taken", "position").join(mix, "doc_id").orderBy("position", "doc_id")
+    mix = curriculum_mix(docs).where("taken > 0").select("doc_id", "taken", "position", "passes")
+    return docs.drop("taken", "position", "passes").join(mix, "doc_id").orderBy("position", "doc_id")
 
 
 STAGES = [

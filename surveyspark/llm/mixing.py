@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.llm.sizing import small
@@ -57,15 +57,17 @@ def curriculum_mix(
     repeats: float = 2.0,
     seed: int = 7,
 ) -> DataFrame:
-    """Give every document its place in training and the number of its words that the mix takes.
+    """Give every document its places in training and the number of its words that the mix takes.
 
     The weight of a source runs in a straight line from the start to the end of training. Its documents
     stand in an order drawn from their ids; the words before a document are the demand that must be met
     before its turn comes, and inverting the integral of the weight gives the time from 0 to 1 at which
-    that happens. A source that gives more than its size starts again from its first document.
+    that happens. A source that gives more than its size starts again from its first document, so that
+    a document has a place for each pass that reads it.
 
-    Returns doc_id, size, source_size, target, taken and position (null if nothing is taken), sorted
-    by position. Null and empty texts have size 0 and give nothing; an empty table gives no rows; the
+    Returns doc_id, size, source_size, target, taken (in all passes), position (of the first pass) and
+    passes (position and taken of each; both columns are null if nothing is taken), sorted by position.
+    `training_order` gives a row for each pass. Null and empty texts have size 0 and give nothing; an empty table gives no rows; the
     result depends on ids and texts only, so reruns agree. Columns of `docs` besides doc_id, text and source
     are not read. Rows that repeat a doc_id are documents of their own.
     """
@@ -95,14 +97,31 @@ def curriculum_mix(
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     part = F.round(F.col("target") - F.col("rounds") * F.col("source_size")).cast("long")
     taken = F.col("rounds") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), F.col("part") - F.col("offset")))
-    met = F.least(F.lit(1.0), F.col("offset") / F.col("target"))
     begin, end = F.col("begin"), F.col("end")
-    time = F.when(begin == end, met).otherwise((F.sqrt(begin * begin + (end - begin) * (end + begin) * met) - begin) / (end - begin))
+
+    def time(done: Column) -> Column:
+        """When a pass reaches the document, after so many whole passes."""
+        met = F.least(F.lit(1.0), (done * F.col("source_size") + F.col("offset")) / F.col("target"))
+        return F.abs(F.when(begin == end, met).otherwise((F.sqrt(begin * begin + (end - begin) * (end + begin) * met) - begin) / (end - begin)))
+
+    def one_pass(done: Column) -> Column:
+        return F.struct(time(done).alias("position"), F.least(F.col("size"), F.col("taken") - done * F.col("size")).alias("taken"))
+
+    passes = F.transform(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1), one_pass)
     return (
         placed.withColumns({"offset": offset, "rounds": rounds})
         .withColumn("part", part)
         .withColumn("taken", taken.cast("long"))
-        .withColumn("position", F.when(F.col("taken") > 0, F.abs(time)))
-        .select("doc_id", "size", "source_size", "target", "taken", "position")
+        .withColumn("passes", F.when(F.col("taken") > 0, passes))
+        .select("doc_id", "size", "source_size", "target", "taken", F.col("passes")[0]["position"].alias("position"), "passes")
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
     )
+
+
+def training_order(mix: DataFrame) -> DataFrame:
+    """The documents of a mix as training reads them: a row for each of their passes, sorted by position.
+
+    Taken and position become those of the pass; other columns stay.
+    """
+    others = [name for name in mix.columns if name not in ("taken", "position", "passes")]
+    return mix.select(*others, F.inline("passes")).orderBy("position", "doc_id")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.llm import mixing, vector_search
-from surveyspark.llm.mixing import curriculum_mix
+from surveyspark.llm.mixing import curriculum_mix, training_order
 from surveyspark.llm.token_counts import PieceCounter, read_pieces, token_counts
 from surveyspark.llm.url_filter import judge_urls
 from surveyspark.llm.vector_search import top_k
@@ -88,6 +88,18 @@ def test_a_source_gives_more_while_its_weight_is_high(spark):
     assert early / 4000 == pytest.approx(0.625, abs=0.01)
 
 
+def test_a_source_that_starts_again_keeps_to_its_weight(spark):
+    """Every pass has places of its own, so that a repeated source lasts to the end of training."""
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
+    mix = curriculum_mix(docs, schedule=((3.0, 1.0),), share=1.75)
+    read = training_order(mix).collect()
+    assert sum(r["taken"] for r in read) == mix.agg(F.sum("taken")).first()[0] == 21000
+    assert [r["position"] for r in read] == sorted(r["position"] for r in read) and read[-1]["position"] > 0.99
+    for time in (0.25, 0.5, 0.75):
+        words = sum(r["taken"] for r in read if r["position"] < time)
+        assert words / 21000 == pytest.approx((3 * time - time * time) / 2, abs=0.01)
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ROWS", 60)
     monkeypatch.setattr(vector_search, "QUERIES", 7)
