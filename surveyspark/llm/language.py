@@ -26,10 +26,11 @@ def _letters() -> np.ndarray:
     return np.fromiter((min(c, 0xFFFF) if chr(c).isalpha() else EDGE for c in range(sys.maxunicode + 1)), np.uint64, sys.maxunicode + 1)
 
 
-def frequent_groups(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def frequent_groups(texts: list[str], most: int | None = RANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, rank from 0, group and count of the most frequent groups of one to three letters of each text.
 
-    Groups lie within words or include one edge of a word. Equal counts rank by the group's code.
+    Groups lie within words or include one edge of a word. Equal counts rank by the group's code. Each text
+    gives `most` groups at most, or all it has if that is None.
     """
     lower = [" " + (text or "").lower() for text in texts]
     codes = _letters()[np.frombuffer(("".join(lower) + "  ").encode("utf-32-le", "surrogatepass"), np.uint32)]
@@ -45,7 +46,7 @@ def frequent_groups(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     order = np.sort(of << np.uint64(48) | rare << np.uint64(28) | np.arange(len(keys), dtype=np.uint64)) & np.uint64(0xFFFFFFF)
     order = order.astype(np.int64)
     rank = np.arange(len(order)) - np.searchsorted(of, of)
-    kept = rank < RANKS
+    kept = rank < (len(order) if most is None else most)
     order = order[kept]
     return of[order].astype(np.int64), rank[kept], (keys[order] & np.uint64(0xFFFFFFFFFFFF)).astype(np.int64), counts[order]
 
@@ -73,7 +74,7 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for first, _, texts in _parts(batch["text"]):
-                row, _, group, counts = frequent_groups(texts)
+                row, _, group, counts = frequent_groups(texts, most=None)
                 yield pa.RecordBatch.from_pydict({"lang": pa.array(langs[first + row], pa.string()), "gram": group, "n": counts.astype(np.int64)})
 
     best = Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from surveyspark.llm.language import identify_language
+from surveyspark.llm.language import identify_language, learn_profiles
 from surveyspark.llm.quality import STATISTICS, score_quality, text_statistics
 from surveyspark.llm.queries import fold
 
@@ -69,3 +69,10 @@ def test_statistics(spark):
     assert (first["distinct_words"], first["repeated_words"], first["bare_symbols"], first["marked_words"]) == pytest.approx((5 / 6, 1 / 6, 1 / 6, 1 / 6))
     assert first["capitals"] == pytest.approx(1 / 16) and first["digits"] == pytest.approx(2 / 16)
     assert all(rows[k][name] == 0 for k in (2, 3) for name in STATISTICS)
+
+
+def test_profiles_count_all_groups_of_a_text(spark):
+    """A letter that is rare in every text, but in all of them, is the most frequent of the language."""
+    texts = [" ".join(chr(0x4E00 + 100 * i + k) for k in range(100) for _ in range(2)) + " q" for i in range(10)]
+    profile = learn_profiles(spark.createDataFrame([(text, "made up") for text in texts], "text string, lang string"))["made up"]
+    assert profile[0] == ord("q")
