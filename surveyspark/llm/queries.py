@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.decontamination import benchmark_overlap
+from surveyspark.llm.graph_search import build_index, search_index
 from surveyspark.llm.language import identify_language
 from surveyspark.llm.mixing import curriculum_mix
 from surveyspark.llm.quality import score_quality
@@ -15,6 +16,7 @@ from surveyspark.llm.suffix_dedup import dedupe_suffixes
 from surveyspark.llm.token_counts import token_counts
 from surveyspark.llm.url_filter import judge_urls
 from surveyspark.llm.vector_search import top_k
+from surveyspark.session import materialize
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,6 +65,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def likely_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty near neighbours of every twentieth vector, found in a graph over all vectors."""
+    vectors = table(spark, data_dir, "embeddings")
+    return search_index(materialize(build_index(vectors)), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for the address of every crawled page."""
     return judge_urls(table(spark, data_dir, "pages"))
