@@ -10,9 +10,9 @@ from surveyspark.functions.columns import era_of_cycle
 from surveyspark.operators.activity import ACTIVITY_COLUMNS, activity_persons
 from surveyspark.operators.survey import SurveyDesign, survey_means
 from surveyspark.plans import study
-from surveyspark.session import work_folder
+from surveyspark.session import lasting_folder
 from surveyspark.sources import tables
-from surveyspark.sources.sinks import write_parquet, write_report_csv
+from surveyspark.sources.sinks import replace_table, write_report_csv
 
 
 def activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +22,7 @@ def activity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the activity answers and weekly minutes of every person; returns the written table."""
-    path = f"{work_folder(spark, 'activity')}/activity"
-    write_parquet(activity_table(spark, data_dir), path, ["cycle"])
-    return spark.read.parquet(path).select("cycle", "SEQN", *ACTIVITY_COLUMNS)
+    return replace_table(activity_table(spark, data_dir), f"{lasting_folder(spark, 'activity', data_dir)}/activity", ["cycle"])
 
 
 def _measures() -> dict[str, Column]:
@@ -47,7 +45,7 @@ def activity_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_activity_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design-based shares of active adults and mean weekly minutes per era, written as a report."""
-    return write_report_csv(activity_by_era(spark, data_dir), f"{work_folder(spark, 'reports')}/survey_activity_by_era", ["era", "measure"])
+    return write_report_csv(activity_by_era(spark, data_dir), f"{lasting_folder(spark, 'reports', data_dir)}/survey_activity_by_era", ["era", "measure"])
 
 
 # ---- Reference SQL (DuckDB) ---------------------------------------------------------

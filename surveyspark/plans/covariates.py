@@ -10,8 +10,8 @@ from surveyspark.functions.columns import era_label, int_code, lookup
 from surveyspark.operators.survey import survey_means
 from surveyspark.plans import study
 from surveyspark.plans.design_reports import band_estimates, standardized
-from surveyspark.session import work_folder
-from surveyspark.sources.sinks import write_parquet, write_report_csv
+from surveyspark.session import lasting_folder
+from surveyspark.sources.sinks import replace_table, write_report_csv
 
 COVARIATE_COLUMNS = ["cycle", "SEQN", "era", "education", "school_years", "race_detailed", "weight_interview", "smoking_status"]
 
@@ -23,9 +23,7 @@ def covariate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write education, detailed race, interview weight and smoking of every person; returns the written table."""
-    path = f"{work_folder(spark, 'covariates')}/covariates"
-    write_parquet(covariate_table(spark, data_dir), path, ["cycle"])
-    return spark.read.parquet(path).select(*COVARIATE_COLUMNS)
+    return replace_table(covariate_table(spark, data_dir), f"{lasting_folder(spark, 'covariates', data_dir)}/covariates", ["cycle"])
 
 
 def smoking_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +41,7 @@ def smoking_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_smoking_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design-based shares of current, former and never smokers in every era, written as a report."""
-    path = f"{work_folder(spark, 'reports')}/survey_smoking_full_period"
+    path = f"{lasting_folder(spark, 'reports', data_dir)}/survey_smoking_full_period"
     return write_report_csv(smoking_full_period(spark, data_dir), path, ["era", "smoking_status"])
 
 
@@ -86,7 +84,7 @@ def prevalence_by_social_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_prevalence_by_social_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crude and age-standardized prevalence per era by education, detailed race and income, written as a report."""
-    path = f"{work_folder(spark, 'reports')}/survey_prevalence_by_social_group"
+    path = f"{lasting_folder(spark, 'reports', data_dir)}/survey_prevalence_by_social_group"
     return write_report_csv(prevalence_by_social_group(spark, data_dir), path, ["era", "dimension", "level"])
 
 
@@ -102,7 +100,7 @@ def prevalence_by_definition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age-standardized table for each single outcome beside the composite one, written as a report."""
-    path = f"{work_folder(spark, 'reports')}/outcome_sensitivity"
+    path = f"{lasting_folder(spark, 'reports', data_dir)}/outcome_sensitivity"
     return write_report_csv(prevalence_by_definition(spark, data_dir), path, ["definition", "era"])
 
 

@@ -16,12 +16,12 @@ from surveyspark.functions.columns import clean_name
 from surveyspark.operators import harmonize as H
 from surveyspark.operators import legacy as L
 from surveyspark.plans import study
-from surveyspark.session import work_folder
+from surveyspark.session import lasting_folder
 from surveyspark.sources import tables
 from surveyspark.sources.layouts import extract_layouts as extract_layout_table
 from surveyspark.sources.layouts import layout_of
-from surveyspark.sources.xpt import COMPONENT_FILE_SCHEMA, decode_component_files
-from surveyspark.sources.sinks import write_parquet
+from surveyspark.sources.xpt import decode_component_files
+from surveyspark.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,8 @@ def run_harmonize_continuous(spark: SparkSession, data_dir: str, out_dir: str) -
     """
     demo = tables.demo_records(spark, data_dir)
     exam = tables.exam_values(spark, data_dir)
-    write_parquet(H.harmonize_continuous(demo, exam), f"{out_dir}/harmonized", partition_by=["cycle"])
-    write_parquet(H.orphan_component_rows(exam, demo), f"{out_dir}/orphan_components", partition_by=["cycle"])
-    written = spark.read.parquet(f"{out_dir}/harmonized").select(*H.HARMONIZED_COLUMNS)
+    written = replace_table(H.harmonize_continuous(demo, exam), f"{out_dir}/harmonized", ["cycle"])
+    replace_table(H.orphan_component_rows(exam, demo), f"{out_dir}/orphan_components", ["cycle"])
     counts = written.groupBy("era").count().orderBy("era").collect()
     log.info("harmonized rows per era: %s; total %d", {r["era"]: r["count"] for r in counts}, sum(r["count"] for r in counts))
     return written
@@ -64,8 +63,7 @@ def harmonize_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_harmonize_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the harmonized legacy table; logs its row and case counts."""
-    write_parquet(study.legacy(spark, data_dir), f"{out_dir}/legacy_harmonized")
-    written = spark.read.parquet(f"{out_dir}/legacy_harmonized").select(*L.FULL_PERIOD_COLUMNS)
+    written = replace_table(study.legacy(spark, data_dir), f"{out_dir}/legacy_harmonized")
     r = written.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("chd_composite") == 1).alias("cases")).collect()[0]
     log.info("legacy rows %d, cases %d", r["n"], r["cases"])
     return written
@@ -78,12 +76,8 @@ def build_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_full_period(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Stack the two harmonized tables once both exist; write the full-period table."""
     legacy_df = run_harmonize_legacy(spark, data_dir, out_dir)
-    persons = study.continuous_persons(spark, data_dir, study.OUTCOME)
-    write_parquet(persons, f"{out_dir}/continuous_persons", partition_by=["cycle"])
-    persons = spark.read.parquet(f"{out_dir}/continuous_persons")
-    full = study.full_period_from(legacy_df, persons)
-    write_parquet(full, f"{out_dir}/full_period", partition_by=["cycle"])
-    written = spark.read.parquet(f"{out_dir}/full_period").select(*L.FULL_PERIOD_COLUMNS)
+    persons = replace_table(study.continuous_persons(spark, data_dir, study.OUTCOME), f"{out_dir}/continuous_persons", ["cycle"])
+    written = replace_table(study.full_period_from(legacy_df, persons), f"{out_dir}/full_period", ["cycle"])
     counts = written.groupBy("era").count().orderBy("era").collect()
     log.info("full-period rows per era: %s", {r["era"]: r["count"] for r in counts})
     return written
@@ -114,16 +108,14 @@ def harmonize_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files are decoded once, into a table that the later steps read. Logs row counts per era and in total.
     """
-    files, out_dir = tables.transport_files(spark, data_dir), work_folder(spark, "transport")
-    write_parquet(decode_component_files(files), f"{out_dir}/components", ["cycle"])
-    rows = spark.read.schema(COMPONENT_FILE_SCHEMA).parquet(f"{out_dir}/components")
+    files, out_dir = tables.transport_files(spark, data_dir), lasting_folder(spark, "transport", data_dir)
+    rows = replace_table(decode_component_files(files), f"{out_dir}/components", ["cycle"])
     failed = files.select("file_id", "cycle", "file_name").join(rows.select("file_id").distinct(), "file_id", "left_anti")
-    write_parquet(failed, f"{out_dir}/undecodable_files")
-    write_parquet(persons_from_components(rows), f"{out_dir}/harmonized", ["cycle"])
-    written = spark.read.parquet(f"{out_dir}/harmonized").select(*H.HARMONIZED_COLUMNS)
+    failed = replace_table(failed, f"{out_dir}/undecodable_files")
+    written = replace_table(persons_from_components(rows), f"{out_dir}/harmonized", ["cycle"])
     counts = {r["era"]: r["count"] for r in written.groupBy("era").count().collect()}
     log.info("rows per era from transport files: %s; total %d", counts, sum(counts.values()))
-    log.info("%d transport files can't be decoded, see %s", spark.read.parquet(f"{out_dir}/undecodable_files").count(), f"{out_dir}/undecodable_files")
+    log.info("%d transport files can't be decoded, see %s", failed.count(), f"{out_dir}/undecodable_files")
     return written
 
 
@@ -144,8 +136,7 @@ def convert_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_convert_legacy(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the raw legacy table (one row per line and field), replacing earlier output."""
-    write_parquet(convert_legacy(spark, data_dir), f"{out_dir}/legacy_raw")
-    return spark.read.parquet(f"{out_dir}/legacy_raw")
+    return replace_table(convert_legacy(spark, data_dir), f"{out_dir}/legacy_raw")
 
 
 # ---- Reference SQL (DuckDB) ---------------------------------------------------------

@@ -9,20 +9,22 @@ merging the same batch twice changes nothing.
 
 from __future__ import annotations
 
-import json
 import logging
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from surveyspark import presets
 from surveyspark.functions.clinical import clinical_columns
-from surveyspark.functions.columns import nan_to_null
+from surveyspark.functions.columns import clean_name, nan_to_null
 from surveyspark.operators import harmonize as H
-from surveyspark.session import path_exists, read_text_file, write_text_file
 from surveyspark.sources import tables
-from surveyspark.sources.sinks import write_parquet
+from surveyspark.sources.sinks import change_state, current_state, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -50,20 +52,34 @@ def value_state(exam: DataFrame) -> DataFrame:
 
 def demo_state(demo: DataFrame) -> DataFrame:
     """Latest demographics row per person, in the shape of demographics rows."""
-    from surveyspark import presets
-
     return H.latest_demographics(demo).select(*presets.DEMO_COLUMNS)
 
 
+def cycle_prints(df: DataFrame, upto: str | datetime | None = None) -> dict[str, str]:
+    """Number of rows of each cycle with a sum of their checksums, which doesn't depend on their order.
+
+    Only rows released up to the given time count, if there is one.
+    """
+    values = [name for name in df.columns if name != "cycle"]
+    checksum = F.xxhash64(*values, *[F.col(name).isNull() for name in values]).cast("decimal(20,0)")
+    counted = split_by_release(df, upto)[0] if upto else df
+    found = counted.groupBy("cycle").agg(F.count("*").alias("n"), F.sum(checksum).alias("total")).collect()
+    return {r["cycle"]: f"{r['n']} rows, {r['total']}" for r in found}
+
+
+def input_prints(demo: DataFrame, exam: DataFrame, upto: str | datetime | None = None) -> dict[str, list[str | None]]:
+    """What tells the demographics and component values of each cycle from any others."""
+    parts = [cycle_prints(df, upto) for df in (demo, exam)]
+    return {cycle: [part.get(cycle) for part in parts] for cycle in sorted(parts[0].keys() | parts[1].keys())}
+
+
 class PersonTable:
     """A stored harmonized person table with the state that later releases merge into.
 
-    Under `root` lie the tables `values`, `demo` and `persons`, each with a
-    folder per version and cycle, and a `CURRENT` file. That file names the
-    release cutoff covered and, for every table, the version in force of each
-    cycle. A merge writes only the cycles its batch touches, and `CURRENT`
-    changes after all three tables are written, so a stopped merge leaves the
-    earlier versions in force.
+    Under `root` lie the tables `values`, `demo` and `persons`, each with a folder per version and cycle. The
+    table's log names the release time covered, the input behind each cycle and, for every table, the version in
+    force of each cycle. A merge writes only the cycles its batch touches, and the log changes after all three
+    tables are written, so a stopped merge leaves the earlier versions in force.
     """
 
     PARTS = ("values", "demo", "persons")
@@ -72,60 +88,72 @@ class PersonTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self) -> dict:
-        text = read_text_file(self.spark, f"{self.root}/CURRENT")
-        found = json.loads(text) if text else {}
-        return found if "cycles" in found else {"version": 0, "cutoff": None, "cycles": {part: {} for part in self.PARTS}}
+    def _current(self) -> tuple[int, dict]:
+        number, state = current_state(self.spark, self.root)
+        return number, state or {"cutoff": None, "inputs": {}, "schemas": {}, "cycles": {part: {} for part in self.PARTS}}
 
     def version(self) -> int:
-        return self._current()["version"]
+        return self._current()[0]
 
     def cutoff(self) -> str | None:
-        return self._current()["cutoff"]
-
-    def _write(self, df: DataFrame, part: str, version: int) -> DataFrame:
-        path = f"{self.root}/{part}/version={version}"
-        write_parquet(df, path, ["cycle"])
-        return self.spark.read.parquet(path).withColumn("cycle", F.col("cycle").cast("string"))
-
-    def _commit(self, version: int, cutoff: str, written: dict[str, DataFrame]) -> None:
-        cycles = self._current()["cycles"]
-        for part, df in written.items():
-            cycles[part] |= {r["cycle"]: version for r in df.select("cycle").distinct().collect()}
-        write_text_file(self.spark, f"{self.root}/CURRENT", json.dumps({"version": version, "cutoff": cutoff, "cycles": cycles}))
+        """The release time up to which all rows have been merged."""
+        return self._current()[1]["cutoff"]
+
+    def inputs(self) -> dict[str, list[str | None]]:
+        """What the rows behind each cycle were, as `input_prints` tells them."""
+        return self._current()[1]["inputs"]
+
+    def _write(self, cutoff: str, inputs: dict, replaced: list[str], tables: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> None:
+        """Write the tables one after the other, each from those before, and put them in force together."""
+        number, state = self._current()
+        version = f"{number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        written: dict[str, DataFrame] = {}
+        for part, build in tables.items():
+            df = build(written)
+            path = f"{self.root}/{part}/version={version}"
+            df.write.partitionBy("cycle").parquet(path)
+            written[part] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            state["schemas"][part] = df.schema.jsonValue()
+            in_force = {cycle: v for cycle, v in state["cycles"][part].items() if cycle not in replaced}
+            state["cycles"][part] = in_force | {r["cycle"]: version for r in written[part].select("cycle").distinct().collect()}
+        change_state(self.spark, self.root, number, state | {"cutoff": cutoff, "inputs": inputs})
 
     def read(self, part: str = "persons") -> DataFrame:
         """One of the tables, from the version in force of each cycle."""
-        by_version: dict[int, list[str]] = {}
-        for cycle, version in self._current()["cycles"][part].items():
+        _, state = self._current()
+        if part not in state["schemas"]:
+            raise FileNotFoundError(f"no committed person table under {self.root}")
+        schema = StructType.fromJson(state["schemas"][part])
+        by_version: dict[str, list[str]] = {}
+        for cycle, version in state["cycles"][part].items():
             by_version.setdefault(version, []).append(cycle)
         if not by_version:
-            raise FileNotFoundError(f"no committed person table under {self.root}")
+            return self.spark.createDataFrame([], schema)
         base = f"{self.root}/{part}"
-        rows = self.spark.read.option("basePath", base).parquet(*[f"{base}/version={v}" for v in by_version])
+        reader = self.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).option("basePath", base)
+        rows = reader.parquet(*[f"{base}/version={v}" for v in by_version])
         in_force = [(F.col("version") == v) & F.col("cycle").isin(cycles) for v, cycles in by_version.items()]
-        return rows.withColumn("cycle", F.col("cycle").cast("string")).where(reduce(Column.__or__, in_force)).drop("version")
+        return rows.where(reduce(Column.__or__, in_force)).select(*schema.names)
 
     def persons(self) -> DataFrame:
         return self.read("persons").select(*H.HARMONIZED_COLUMNS)
 
-    def initialize(self, demo: DataFrame, exam: DataFrame, cutoff: str) -> None:
-        """Build the state and the person table from the releases up to the cutoff."""
-        v = self.version() + 1
-        vals = self._write(value_state(exam), "values", v)
-        dem = self._write(demo_state(demo), "demo", v)
-        persons = self._write(H.harmonize_continuous(dem, vals), "persons", v)
-        self._commit(v, cutoff, {"values": vals, "demo": dem, "persons": persons})
+    def rebuild(self, demo: DataFrame, exam: DataFrame, cutoff: str, inputs: dict, cycles: list[str]) -> None:
+        """Build the given cycles anew from their rows released up to the cutoff; the others stay."""
+        demo, exam = (df.where(F.col("cycle").isin(cycles)) for df in (demo, exam))
+        self._write(cutoff, inputs, cycles, {
+            "values": lambda _: value_state(exam), "demo": lambda _: demo_state(demo),
+            "persons": lambda done: H.harmonize_continuous(done["demo"], done["values"]),
+        })
+        log.info("built %d cycles from releases up to %s", len(cycles), cutoff)
 
-    def merge(self, demo_batch: DataFrame, exam_batch: DataFrame, cutoff: str) -> None:
+    def merge(self, demo_batch: DataFrame, exam_batch: DataFrame, cutoff: str, inputs: dict | None = None) -> None:
         """Merge a batch of later releases; only its cycles are written and only its persons recomputed."""
-        from surveyspark import presets
-
         touched = exam_batch.select(*KEY).unionByName(demo_batch.select(*KEY)).distinct()
         cycles = [r["cycle"] for r in touched.select("cycle").distinct().collect()]
-        v = self.version() + 1
+        inputs = self.inputs() if inputs is None else inputs
         if not cycles:
-            self._commit(v, cutoff, {})
+            self._write(cutoff, inputs, [], {})
             return
         old_vals, old_demo, old_persons = (
             self.read(part).where(F.col("cycle").isin(cycles)).select(*columns)
@@ -135,34 +163,37 @@ class PersonTable:
         batch_vals = H.clean_values(exam_batch).select(*STATE_VALUE_COLUMNS)
         new_vals = value_state(old_vals.join(touched, KEY, "left_semi").unionByName(batch_vals))
         new_demo = demo_state(old_demo.join(touched, KEY, "left_semi").unionByName(demo_batch.select(*presets.DEMO_COLUMNS)))
-        vals = self._write(old_vals.join(touched, KEY, "left_anti").unionByName(new_vals), "values", v)
-        dem = self._write(old_demo.join(touched, KEY, "left_anti").unionByName(new_demo), "demo", v)
-        recomputed = H.harmonize_continuous(dem.join(touched, KEY, "left_semi"), vals.join(touched, KEY, "left_semi"))
-        kept = old_persons.join(touched, KEY, "left_anti")
-        persons = self._write(kept.unionByName(recomputed.select(*H.HARMONIZED_COLUMNS)), "persons", v)
-        self._commit(v, cutoff, {"values": vals, "demo": dem, "persons": persons})
-        log.info("merged releases up to %s into %d cycles as version %d", cutoff, len(cycles), v)
+
+        def persons(done: dict[str, DataFrame]) -> DataFrame:
+            recomputed = H.harmonize_continuous(*[done[part].join(touched, KEY, "left_semi") for part in ("demo", "values")])
+            return old_persons.join(touched, KEY, "left_anti").unionByName(recomputed.select(*H.HARMONIZED_COLUMNS))
+
+        self._write(cutoff, inputs, cycles, {
+            "values": lambda _: old_vals.join(touched, KEY, "left_anti").unionByName(new_vals),
+            "demo": lambda _: old_demo.join(touched, KEY, "left_anti").unionByName(new_demo),
+            "persons": persons,
+        })
+        log.info("merged releases up to %s into %d cycles", cutoff, len(cycles))
 
 
 def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the person table from releases up to the cutoff, then merge every later release.
+    """Bring the person table up to date with all releases.
 
-    When the stored table already covers the cutoff the initial build is
-    skipped, and so is the merge when it covers the latest release.
+    The first run builds the table from the releases up to the cutoff and merges the later ones. Each run records
+    the release time it reached, and the next one merges only later releases. Where rows up to that time have come,
+    gone or changed since, their cycles are built anew first.
     """
-    demo = tables.demo_records(spark, data_dir)
-    exam = tables.exam_values(spark, data_dir)
+    demo, exam = tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir)
     table = PersonTable(spark, root)
-    old_demo, new_demo = split_by_release(demo, cutoff)
-    old_exam, new_exam = split_by_release(exam, cutoff)
-    if table.version() == 0:
-        table.initialize(old_demo, old_exam, cutoff)
-    latest = exam.agg(F.max("released_at")).collect()[0][0]
-    latest_demo = demo.agg(F.max("released_at")).collect()[0][0]
-    reached = max(t for t in (latest, latest_demo) if t is not None) if (latest or latest_demo) else None
-    upto = reached.strftime("%Y-%m-%d %H:%M:%S.%f") if reached else cutoff
-    if table.cutoff() != upto:
-        table.merge(new_demo, new_exam, upto)
+    since = table.cutoff() or cutoff
+    old = input_prints(demo, exam, since)
+    changed = sorted(cycle for cycle in old.keys() | table.inputs().keys() if old.get(cycle) != table.inputs().get(cycle))
+    if changed or table.cutoff() is None:
+        table.rebuild(*[split_by_release(df, since)[0] for df in (demo, exam)], since, old, changed)
+    reached = demo.select("released_at").union(exam.select("released_at")).agg(F.date_format(F.max("released_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    batch = [split_by_release(df, since)[1] for df in (demo, exam)]
+    if not all(df.isEmpty() for df in batch):
+        table.merge(*batch, reached, input_prints(demo, exam))
     return table.persons()
 
 
@@ -173,8 +204,6 @@ def release_impact_from(demo: DataFrame, exam: DataFrame, cutoff: str | datetime
     latest value over all releases (b) and over releases up to the cutoff (a), and
     so are demographics rows. No second harmonization and no join of two person tables.
     """
-    from surveyspark import presets
-
     t = _ts(cutoff)
     old = F.col("released_at") <= t
     ev = H.clean_values(exam).filter(F.col("variable").isin(H.SOURCE_VARIABLES))
@@ -227,30 +256,33 @@ def resume_harmonization_job(
 ) -> DataFrame:
     """Harmonize one cycle at a time; finished cycles are recorded and skipped on restart.
 
-    Each cycle is written whole into its own partition folder and only then
-    marked done, so an unfinished cycle is rewritten whole on the next run
-    and no (cycle, SEQN) appears twice.
+    Each cycle is written whole into a folder of its own and only then recorded, together with what tells its
+    input from any other. So an unfinished cycle is rewritten whole on the next run, and so is one whose rows have
+    changed since. The raw tables are read once to compare the inputs, and once more to lay the rows of all
+    cycles that are due into partitions, which the cycles are then harmonized from.
     """
     root = root.rstrip("/")
-    demo = tables.demo_records(spark, data_dir)
-    exam = tables.exam_values(spark, data_dir)
-    cycles = sorted(r["cycle"] for r in demo.select("cycle").distinct().collect())
-    done_now = 0
-    for cycle in cycles:
-        marker = f"{root}/_done/{cycle}"
-        if path_exists(spark, marker):
-            continue
-        if stop_after is not None and done_now >= stop_after:
+    demo, exam = tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir)
+    inputs = {cycle: prints for cycle, prints in input_prints(demo, exam).items() if prints[0]}
+    number, state = current_state(spark, root)
+    done = {cycle: entry for cycle, entry in state.items() if cycle in inputs}
+    due = [cycle for cycle in inputs if done.get(cycle, {}).get("input") != inputs[cycle]]
+    schema = H.harmonize_continuous(demo, exam).drop("cycle").schema
+    if due:
+        chosen = clean_name("variable").isin(H.SOURCE_VARIABLES)
+        demo = replace_table(demo.where(F.col("cycle").isin(due)), f"{root}/due_demo", ["cycle"])
+        exam = replace_table(exam.where(F.col("cycle").isin(due) & chosen), f"{root}/due_values", ["cycle"])
+    for finished, cycle in enumerate(due):
+        if stop_after is not None and finished >= stop_after:
             raise StopRequested(f"stopped before cycle {cycle}")
-        d = demo.filter(F.col("cycle") == cycle)
-        e = exam.filter(F.col("cycle") == cycle)
-        out = H.harmonize_continuous(d, e).drop("cycle")
-        write_parquet(out, f"{root}/harmonized/cycle={cycle}")
-        write_text_file(spark, marker, cycle)
-        done_now += 1
-    if not cycles:
+        folder = f"harmonized/run={uuid.uuid4().hex[:8]}/cycle={cycle}"
+        out = H.harmonize_continuous(*[df.where(F.col("cycle") == cycle) for df in (demo, exam)])
+        out.drop("cycle").write.parquet(f"{root}/{folder}")
+        done[cycle] = {"folder": folder, "input": inputs[cycle]}
+        change_state(spark, root, number, done)
+        number += 1
+    if not done:
         return H.harmonize_continuous(demo, exam)
-    return spark.read.option("basePath", f"{root}/harmonized").parquet(
-        *[f"{root}/harmonized/cycle={c}" for c in cycles]
-    ).withColumn("cycle", F.col("cycle").cast("string")).select(*H.HARMONIZED_COLUMNS)
-
+    schema = StructType([*schema.fields, StructField("cycle", StringType())])
+    rows = spark.read.schema(schema).option("basePath", f"{root}/harmonized").parquet(*[f"{root}/{entry['folder']}" for entry in done.values()])
+    return rows.select(*H.HARMONIZED_COLUMNS)

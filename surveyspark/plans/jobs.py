@@ -2,8 +2,8 @@
 
 Each job writes under the session's shared checkpoint root
 (`spark.checkpoint.dir`) and returns the table it wrote, so the result is
-computed once and survives the loss of executors. Jobs that resume, merge or
-stream keep one lasting folder per data folder; the others take a fresh one.
+computed once and survives the loss of executors. Every job keeps one lasting
+folder per data folder, where each run replaces the tables of the one before.
 """
 
 from __future__ import annotations
@@ -17,70 +17,70 @@ from surveyspark.plans import quality as QU
 from surveyspark.plans import reports as RP
 from surveyspark.plans import run as RUN
 from surveyspark.plans import trends as TR
-from surveyspark.session import lasting_folder, work_folder
+from surveyspark.session import lasting_folder
 from surveyspark.sources import tables
 from surveyspark.streaming import jobs as ST
 
 
 def harmonize_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonized table written partitioned by cycle; orphan component rows set aside."""
-    return HZ.run_harmonize_continuous(spark, data_dir, work_folder(spark, "harmonize_continuous"))
+    return HZ.run_harmonize_continuous(spark, data_dir, lasting_folder(spark, "harmonize_continuous", data_dir))
 
 
 def harmonize_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HZ.run_harmonize_legacy(spark, data_dir, work_folder(spark, "harmonize_legacy"))
+    return HZ.run_harmonize_legacy(spark, data_dir, lasting_folder(spark, "harmonize_legacy", data_dir))
 
 
 def build_full_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HZ.run_build_full_period(spark, data_dir, work_folder(spark, "build_full_period"))
+    return HZ.run_build_full_period(spark, data_dir, lasting_folder(spark, "build_full_period", data_dir))
 
 
 def convert_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HZ.run_convert_legacy(spark, data_dir, work_folder(spark, "convert_legacy"))
+    return HZ.run_convert_legacy(spark, data_dir, lasting_folder(spark, "convert_legacy", data_dir))
 
 
 def validate_exam_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return QU.run_validate_exam_values(spark, data_dir, work_folder(spark, "validate_exam_values"))
+    return QU.run_validate_exam_values(spark, data_dir, lasting_folder(spark, "validate_exam_values", data_dir))
 
 
 def validate_legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return QU.run_validate_legacy_lines(spark, data_dir, work_folder(spark, "validate_legacy_lines"))
+    return QU.run_validate_legacy_lines(spark, data_dir, lasting_folder(spark, "validate_legacy_lines", data_dir))
 
 
 def prevalence_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.prevalence_by_era(spark, data_dir, work_folder(spark, "reports"))
+    return RP.prevalence_by_era(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def risk_factors_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.risk_factors_by_era(spark, data_dir, work_folder(spark, "reports"))
+    return RP.risk_factors_by_era(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def prevalence_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.prevalence_by_sex(spark, data_dir, work_folder(spark, "reports"))
+    return RP.prevalence_by_sex(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def prevalence_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.prevalence_by_race(spark, data_dir, work_folder(spark, "reports"))
+    return RP.prevalence_by_race(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def survey_prevalence_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DR.survey_prevalence_by_era(spark, data_dir, work_folder(spark, "reports"))
+    return DR.survey_prevalence_by_era(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def survey_age_standardized_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DR.survey_age_standardized_by_era(spark, data_dir, work_folder(spark, "reports"))
+    return DR.survey_age_standardized_by_era(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def survey_prevalence_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DR.survey_prevalence_by_sex(spark, data_dir, work_folder(spark, "reports"))
+    return DR.survey_prevalence_by_sex(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def survey_prevalence_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DR.survey_prevalence_by_race(spark, data_dir, work_folder(spark, "reports"))
+    return DR.survey_prevalence_by_race(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.trend_tests(spark, data_dir, work_folder(spark, "reports"))
+    return TR.trend_tests(spark, data_dir, lasting_folder(spark, "reports", data_dir))
 
 
 def merge_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def resume_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RUN.run_study(spark, data_dir, work_folder(spark, "study"))
+    return RUN.run_study(spark, data_dir, lasting_folder(spark, "study", data_dir))
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

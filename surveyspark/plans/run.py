@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from surveyspark import presets
 from surveyspark.operators import harmonize as H
-from surveyspark.operators import legacy as L
 from surveyspark.plans import design_reports as DR
 from surveyspark.plans import reports as RP
 from surveyspark.plans import study
 from surveyspark.plans import trends as TR
 from surveyspark.session import materialize
 from surveyspark.sources import tables
-from surveyspark.sources.sinks import write_parquet, write_report_csv
+from surveyspark.sources.sinks import replace_table, write_report_csv
 
 log = logging.getLogger(__name__)
 
@@ -73,17 +72,11 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     out_dir = out_dir.rstrip("/")
     for name in ("demo_records", "exam_values", "legacy_lines", "layout_programs"):
         tables.read_table(spark, data_dir, name).schema  # fail early on unreadable inputs
-    persons = study.continuous_persons(spark, data_dir)
-    write_parquet(persons, f"{out_dir}/continuous_persons", ["cycle"])
-    persons = spark.read.parquet(f"{out_dir}/continuous_persons")
-    harm = H.to_harmonized(persons)
-    write_parquet(harm, f"{out_dir}/harmonized", ["cycle"])
-    harm = spark.read.parquet(f"{out_dir}/harmonized").select(*H.HARMONIZED_COLUMNS)
-    write_parquet(study.legacy(spark, data_dir), f"{out_dir}/legacy_harmonized")
-    legacy = spark.read.parquet(f"{out_dir}/legacy_harmonized").select(*L.FULL_PERIOD_COLUMNS)
+    persons = replace_table(study.continuous_persons(spark, data_dir), f"{out_dir}/continuous_persons", ["cycle"])
+    harm = replace_table(H.to_harmonized(persons), f"{out_dir}/harmonized", ["cycle"])
+    legacy = replace_table(study.legacy(spark, data_dir), f"{out_dir}/legacy_harmonized")
     # The full-period stack runs only once both harmonized tables are stored.
-    write_parquet(study.full_period_from(legacy, persons), f"{out_dir}/full_period", ["cycle"])
-    full = spark.read.parquet(f"{out_dir}/full_period").select(*L.FULL_PERIOD_COLUMNS)
+    full = replace_table(study.full_period_from(legacy, persons), f"{out_dir}/full_period", ["cycle"])
     k = study.full_cohort(full)
     cohort = study.continuous_cohort(harm)
     reports = {

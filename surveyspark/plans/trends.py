@@ -20,7 +20,7 @@ from surveyspark.operators.survey import SurveyDesign
 from surveyspark.plans import study
 from surveyspark.plans.covariates import in_groups, income_group, level_of
 from surveyspark.plans.design_reports import RISK_FACTORS, cohort_k, risk_factor_columns
-from surveyspark.session import work_folder
+from surveyspark.session import lasting_folder
 from surveyspark.sources.sinks import write_report_csv
 
 CELLS = ["era_num", "age_band"]
@@ -153,7 +153,7 @@ def era_contrasts_from(cohort: DataFrame) -> DataFrame:
 
 def era_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each era against the first, and a test of the linear trend, written as a report."""
-    return write_report_csv(era_contrasts_from(cohort_k(spark, data_dir)), f"{work_folder(spark, 'reports')}/era_contrasts", ["era"])
+    return write_report_csv(era_contrasts_from(cohort_k(spark, data_dir)), f"{lasting_folder(spark, 'reports', data_dir)}/era_contrasts", ["era"])
 
 
 def group_trends(design: SurveyDesign, y: str, keys: list[str]) -> list[tuple]:
@@ -179,7 +179,7 @@ def subgroup_trend_tests_from(cohort: DataFrame) -> DataFrame:
 def subgroup_trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era trend of heart disease within each age band, education level and income group, written as a report."""
     cohort = study.full_cohort(study.full_period_with(spark, data_dir, study.OUTCOME, ["education"]))
-    return write_report_csv(subgroup_trend_tests_from(cohort), f"{work_folder(spark, 'reports')}/subgroup_trend_tests", ["dimension", "level"])
+    return write_report_csv(subgroup_trend_tests_from(cohort), f"{lasting_folder(spark, 'reports', data_dir)}/subgroup_trend_tests", ["dimension", "level"])
 
 
 def risk_factor_trend_tests_from(harmonized: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def risk_factor_trend_tests_from(harmonized: DataFrame) -> DataFrame:
 
 def risk_factor_trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era trend of each risk factor among adults with heart disease, written as a report."""
-    return write_report_csv(risk_factor_trend_tests_from(study.harmonized(spark, data_dir)), f"{work_folder(spark, 'reports')}/risk_factor_trend_tests", ["factor"])
+    return write_report_csv(risk_factor_trend_tests_from(study.harmonized(spark, data_dir)), f"{lasting_folder(spark, 'reports', data_dir)}/risk_factor_trend_tests", ["factor"])
 
 
 def odds_ratio_trend_from(trends: DataFrame) -> DataFrame:

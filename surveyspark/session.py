@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -76,50 +75,44 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def lasting_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """The folder of one job over one data folder, the same in every run and session.
 
-    Jobs that resume, merge or stream find their earlier state in it.
+    Its tables are replaced by each run, and jobs that resume, merge or stream find their earlier state in it.
     """
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{(named or checkpoint_root(spark)).rstrip('/')}/surveyspark/{name}-{key}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """A path as the cluster's file system knows it, and that file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a path exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    path, fs = _file_system(spark, folder)
+    return [entry.getPath().getName() for entry in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically through the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{os.getpid()}-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+def put_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears whole; fails if there is one of that name."""
+    target, fs = _file_system(spark, path)
+    draft, _ = _file_system(spark, f"{target.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file, or None when it does not exist."""
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(f"another run has written {path}")
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    found, fs = _file_system(spark, path)
+    stream = fs.open(found)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def materialize(df):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from surveyspark import presets
 from surveyspark.functions.columns import clean_name, nan_to_null
 from surveyspark.operators.catalog import payload_accepted
-from surveyspark.session import path_exists
+from surveyspark.session import list_names
 from surveyspark.sources.tables import table_path
 
 BATCH = "batch_id"
@@ -211,7 +211,7 @@ def stream_quarantine_orphans(spark: SparkSession, source: DataFrame, demo: Data
     for name in ("clean", "quarantine"):
         path = f"{root}/{name}"
         # Only a stream without a single batch leaves no folder; a failed read is an error.
-        found = path_exists(spark, path)
+        found = bool(list_names(spark, path))
         parts.append(spark.read.schema(schema).parquet(path).select(*EXAM_OUT, "orphan") if found else spark.createDataFrame([], schema))
     return parts[0].unionByName(parts[1])
 

@@ -48,8 +48,8 @@ def test_merge_writes_only_the_cycles_of_its_batch(spark, full, scratch):
     exam = spark.read.parquet(os.path.join(d, "exam_values.parquet")).where("cycle = '2009-2010'")
     table.merge(demo, exam, table.cutoff())
     assert rows(table.persons()) == want
-    written = os.listdir(f"{scratch}/persons/version={table.version()}")
-    assert [name for name in written if name.startswith("cycle=")] == ["cycle=2009-2010"]
+    written = set(table.persons().inputFiles()) - before
+    assert written and all("/cycle=2009-2010/" in name for name in written)
     assert before & set(table.persons().inputFiles())
     table.merge(demo.limit(0), exam.limit(0), table.cutoff())
     assert rows(table.persons()) == want
