@@ -16,11 +16,19 @@ from pyspark.sql.types import StringType
 
 from surveyspark import presets
 
-# Markup that is not part of the document's elements.
-COMMENT_PATTERN = r"(?s)<!--.*?-->"
-SCRIPT_PATTERN = r"(?is)<script\b[^>]*>.*?</script\s*>"
-# An anchor start tag with an href attribute in double or single quotes (names in any case).
-ANCHOR_HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+# Attributes of a tag: a name, and perhaps a value in double, single or no quotes. Possessive quantifiers keep the scan linear.
+VALUE_PATTERN = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
+ATTRIBUTE_PATTERN = rf"[\s/]*+[^\s/>][^\s/>=]*+{VALUE_PATTERN}"
+# Comments, scripts, styles and tags from left to right, so that none is sought inside another; group 2 holds an anchor's attributes.
+MARKUP_PATTERN = (
+    rf"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])(?:{ATTRIBUTE_PATTERN})*+[\s/]*+>.*?(?:</\1(?=[\s/>])|\z)"
+    rf"|<a(?=[\s/>])((?:{ATTRIBUTE_PATTERN})*+)[\s/]*+>|<[a-z][^\s/>]*+(?:{ATTRIBUTE_PATTERN})*+[\s/]*+>"
+)
+# The first attribute named href, with its value in one of three groups.
+HREF_PATTERN = (
+    rf"(?is)^(?:(?![\s/]*+href(?:[\s/>=]|\z)){ATTRIBUTE_PATTERN})*+[\s/]*+href(?=[\s/>=]|\z)"
+    r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))?+)?+.*\z"""
+)
 ENTITY_PATTERN = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 HELD_PATH_PATTERN = r"^data/raw/([^/]+)/([^/]+)$"
 
@@ -32,18 +40,16 @@ def decode_entities(values: pd.Series) -> pd.Series:
 
 
 def extract_links(pages: DataFrame, keys: Sequence[str] = ("cycle", "page_order"), column: str = "html") -> DataFrame:
-    """One row per anchor with an href, numbered from 1 in document order per page row."""
-    body = F.regexp_replace(F.regexp_replace(F.col(column), COMMENT_PATTERN, ""), SCRIPT_PATTERN, "")
-    pat = F.lit(ANCHOR_HREF_PATTERN)
-    pairs = F.arrays_zip(
-        F.regexp_extract_all(body, pat, 1).alias("dq"),
-        F.regexp_extract_all(body, pat, 2).alias("sq"),
-    )
-    # A double-quoted value wins; an empty one falls back to the single-quoted group.
-    return pages.select(*keys, F.posexplode(pairs).alias("pos0", "m")).select(
+    """One row per anchor with an href, numbered from 1 in document order per page row.
+
+    Anchors inside comments, scripts, styles and attribute values are none. An href without a value is empty.
+    """
+    anchors = F.regexp_extract_all(F.col(column), F.lit(MARKUP_PATTERN), F.lit(2))
+    linked = F.filter(anchors, lambda attributes: attributes.rlike(HREF_PATTERN))
+    return pages.select(*keys, F.posexplode(linked).alias("pos0", "attributes")).select(
         *keys,
         (F.col("pos0") + 1).cast("int").alias("pos"),
-        decode_entities(F.when(F.col("m.dq") != "", F.col("m.dq")).otherwise(F.col("m.sq"))).alias("href"),
+        decode_entities(F.regexp_replace("attributes", HREF_PATTERN, "$1$2$3")).alias("href"),
     )
 
 
@@ -202,6 +208,11 @@ def _decode_sql(expr: str) -> str:
     return expr
 
 
+# Plain patterns, enough for pages whose comments, scripts and attribute values hold none of the others.
+COMMENT_PATTERN = r"(?s)<!--.*?-->"
+SCRIPT_PATTERN = r"(?is)<script\b[^>]*>.*?</script\s*>"
+ANCHOR_HREF_PATTERN = r"""(?is)<a(?:\s[^>]*?)?\shref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+
 _NEEDED_SQL = ", ".join(_sql_text(n) for n in presets.NEEDED_FILES)
 
 EXTRACT_LINKS_SQL = f"""

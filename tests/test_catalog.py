@@ -6,6 +6,8 @@ The pages, paths and fetch results below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
+from html.parser import HTMLParser
 
 from surveyspark.operators import catalog as C
 
@@ -130,3 +132,36 @@ def test_all_entities_of_links_are_decoded_once(spark):
     page = """<a href="/a&#38;b&#x2f;c&eacute;.xpt?x=1&copy=2">1</a> <a href='&amp;#38;'>2</a>"""
     pages = spark.createDataFrame([("c", 1, page)], "cycle string, page_order int, html string")
     assert [r["href"] for r in C.extract_links(pages).orderBy("pos").collect()] == ["/a&b/cé.xpt?x=1&copy=2", "&#38;"]
+
+
+class Anchors(HTMLParser):
+    """The first href of every anchor, as Python's HTML parser sees the page."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.found = []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        hrefs = [value or "" for name, value in attrs if name == "href"]
+        if tag == "a" and hrefs:
+            self.found.append(hrefs[0])
+
+
+def test_links_agree_with_an_html_parser(spark):
+    """Pages made up of markup that holds other markup."""
+    pieces = [
+        '<a href="/1.xpt">x</a>', "<A\n class=c HREF = '/2?a=1&amp;b=2'>", "<a href=/3/plain.xpt>", '<a title="see href=\'/no\'" href="/4">', "<a name=top>", "<a data-href='/no'>",
+        "<a href>", '<a href="">', "<a/href='/5'/>", '<a href="/6"class="k">', '<a href="/7" href="/no">', "<abbr href='/no'>", '<div title="<a href=\'/no\'>">', "<p>a < b </p>", "</a>",
+        "<!-- <a href='/no'> -->", "<!-- <script> -->", "<script>var a = '<!-- ';</script>", '<script type="a>b">if (a<b) x = "<a href=\'/no\'>";</SCRIPT>', "<style>a > b { } <a href='/no'></style>",
+        " text 'quote ", '"', "<scripts>", "<a title='>' href='/8'>", "<a title=it's href='/9'>", "\n",
+    ]
+    draw = random.Random(11)
+    made = ["".join(draw.choice(pieces) for _ in range(draw.randint(0, 25))) for _ in range(400)] + ["<a " + "x=1 " * 20_000 + "href='/long'>", "<!-- " + "<a href='/no'>" * 20_000]
+    df = spark.createDataFrame([("c", i, page) for i, page in enumerate(made)] + [("c", -1, None)], "cycle string, page_order int, html string")
+    found = {}
+    for r in C.extract_links(df).orderBy("page_order", "pos").collect():
+        found.setdefault(r["page_order"], []).append(r["href"])
+    assert found.pop(400) == ["/long"] and 401 not in found
+    assert found == {i: Anchors(page).found for i, page in enumerate(made[:400]) if Anchors(page).found}
