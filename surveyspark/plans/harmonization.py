@@ -18,6 +18,7 @@ from surveyspark.operators import legacy as L
 from surveyspark.plans import study
 from surveyspark.session import lasting_folder
 from surveyspark.sources import tables
+from surveyspark.sources.fixed_width import read_lines
 from surveyspark.sources.layouts import extract_layouts as extract_layout_table
 from surveyspark.sources.layouts import layout_of
 from surveyspark.sources.xpt import decode_component_files
@@ -88,8 +89,8 @@ def decode_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_component_files(tables.transport_files(spark, data_dir))
 
 
-def persons_from_components(rows: DataFrame) -> DataFrame:
-    """Harmonized persons from decoded component rows of demographics and other files.
+def component_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Demographics and component values, in the shape of the raw tables, from decoded component rows.
 
     Files named DEMO or P_DEMO hold demographics, in any case. There are no releases: the largest known
     value of a person and variable counts.
@@ -100,22 +101,45 @@ def persons_from_components(rows: DataFrame) -> DataFrame:
     name = clean_name("variable")
     demo = known.where(is_demo).groupBy(*H.PERSON_KEY).agg(*[F.max(F.when(name == c, F.col("value"))).alias(c) for c in H.DEMO_VALUE_COLUMNS])
     exam = known.where(~is_demo).select("SEQN", "cycle", "file_name", "variable", "value", undated)
-    return H.harmonize_continuous(demo.select("*", F.lit(None).cast("string").alias("file_name"), undated), exam)
+    return demo.select("*", F.lit(None).cast("string").alias("file_name"), undated), exam
 
 
-def harmonize_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the harmonized person table of the fetched transport files, and the list of those that can't be decoded.
+def persons_from_components(rows: DataFrame) -> DataFrame:
+    """Harmonized persons from decoded component rows of demographics and other files."""
+    return H.harmonize_continuous(*component_tables(rows))
 
-    Files are decoded once, into a table that the later steps read. Logs row counts per era and in total.
-    """
-    files, out_dir = tables.transport_files(spark, data_dir), lasting_folder(spark, "transport", data_dir)
+
+def store_transport_rows(files: DataFrame, out_dir: str) -> DataFrame:
+    """Decode transport files once, into a table that later steps read; list and log those that can't be decoded."""
     rows = replace_table(decode_component_files(files), f"{out_dir}/components", ["cycle"])
     failed = files.select("file_id", "cycle", "file_name").join(rows.select("file_id").distinct(), "file_id", "left_anti")
     failed = replace_table(failed, f"{out_dir}/undecodable_files")
+    log.info("%d transport files can't be decoded, see %s", failed.count(), f"{out_dir}/undecodable_files")
+    return rows
+
+
+def harmonize_transport_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the harmonized person table of the fetched transport files, and the list of those that can't be decoded.
+
+    Logs row counts per era and in total.
+    """
+    out_dir = lasting_folder(spark, "transport", data_dir)
+    rows = store_transport_rows(tables.transport_files(spark, data_dir), out_dir)
     written = replace_table(persons_from_components(rows), f"{out_dir}/harmonized", ["cycle"])
     counts = {r["era"]: r["count"] for r in written.groupBy("era").count().collect()}
     log.info("rows per era from transport files: %s; total %d", counts, sum(counts.values()))
-    log.info("%d transport files can't be decoded, see %s", failed.count(), f"{out_dir}/undecodable_files")
+    return written
+
+
+def full_period_from_files(spark: SparkSession, legacy_file: str, files: DataFrame, out_dir: str) -> DataFrame:
+    """Write the full-period table from raw files alone: the legacy fixed-width file and fetched transport files.
+
+    Transport files that can't be decoded are listed in a table of their own. Logs row counts per era.
+    """
+    demo, exam = component_tables(store_transport_rows(files, out_dir))
+    full = study.full_period_from(L.harmonize_legacy(read_lines(spark, legacy_file)), H.harmonized_persons(demo, exam, study.OUTCOME))
+    written = replace_table(full, f"{out_dir}/full_period", ["cycle"])
+    log.info("full-period rows per era: %s", {r["era"]: r["count"] for r in written.groupBy("era").count().collect()})
     return written
 
 

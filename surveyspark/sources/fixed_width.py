@@ -1,6 +1,6 @@
 """Fixed-width text scans: decode Latin-1 records and cut fields by 1-based positions.
 
-Records arrive as binary lines (or text lines read with `spark.read.text`).
+Records arrive as binary lines, from a table or from files on disk.
 Decoding the bytes with `decode(..., 'ISO-8859-1')` keeps one character per
 byte, so positions stay aligned with the layout.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark.functions.columns import col_of
@@ -65,3 +65,18 @@ def scan_fixed_width_lines(lines: DataFrame, record: str = "record", keep: list[
     keep = keep or []
     text = latin1_text(record)
     return lines.select(*keep, text.alias("text")).filter(~is_blank_line("text"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as (line_no, file_name, record), bytes unchanged.
+
+    Only a line feed ends a line; a line's number is its place in its file, from 1, empty lines counted. Large
+    files are read in splits: lines are counted per split, and the few sums say where each split's numbers begin.
+    """
+    place = {"path": F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start"), "at": F.monotonically_increasing_id()}
+    lines = spark.read.option("lineSep", "\n").text(path)
+    blocks = lines.select(*[column.alias(name) for name, column in place.items()]).groupBy("path", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("start"))
+    numbered = lines.select(F.col("value").cast("binary").alias("record"), F.col("_metadata.file_name").alias("file_name"), *[column.alias(name) for name, column in place.items()])
+    return numbered.join(starts, ["path", "block"]).select((F.col("at") + F.col("start")).alias("line_no"), "file_name", "record")

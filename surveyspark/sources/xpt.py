@@ -1,8 +1,9 @@
 """SAS transport (XPORT version 5) files decoded on executors into long rows.
 
 Files are read with Spark's `binaryFile` source, so any file system the
-cluster can read works, and each file is decoded inside a task with NumPy:
-one row per (record, variable), numbers in `value` and text in `text`.
+cluster can read works. Ranges of their observations are decoded by different
+tasks with NumPy: one row per (record, variable), numbers in `value` and text
+in `text`.
 
 Format (public SAS transport specification): 80-byte header records, a
 140-byte (136 on VAX/VMS) description per variable, then fixed-length
@@ -17,11 +18,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-XPT_SCHEMA = "path string, member string, record bigint, variable string, value double, text string"
+#: Bytes of a file that one task decodes at a time, and values that one of its batches of observations gives.
+PIECE_BYTES, BATCH_CELLS = 4 << 20, 200_000
 
 RECORD = 80
 LIBRARY_HEADER = b"HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!"
@@ -54,17 +58,17 @@ def _names(block: bytes, count: int, size: int) -> list[dict]:
             raise XptFormatError("truncated variable description")
         out.append(
             {
+                "name": d[8:16].decode("latin-1").strip(),
                 "numeric": int.from_bytes(d[0:2], "big") == 1,
                 "length": int.from_bytes(d[4:6], "big"),
-                "name": d[8:16].decode("latin-1").strip(),
                 "position": int.from_bytes(d[84:88], "big"),
             }
         )
     return out
 
 
-def decode_members(path: str, content: bytes, variables: set[str] | None = None) -> Iterator[pd.DataFrame]:
-    """Decode every member of one file into long rows (one DataFrame per member)."""
+def member_ranges(path: str, content: bytes, piece_bytes: int) -> Iterator[tuple[str, int, list[dict], bytes]]:
+    """Member, first record, variables and bytes of every range of whole observations of a file."""
     if not content.startswith(LIBRARY_HEADER):
         raise XptFormatError(f"{path}: not a SAS transport file")
     pos = 3 * RECORD
@@ -89,89 +93,98 @@ def decode_members(path: str, content: bytes, variables: set[str] | None = None)
         nxt = content.find(MEMBER_HEADER, pos)
         end = len(content) if nxt < 0 else nxt
         obs_len = sum(v["length"] for v in names)
-        data = content[pos:end]
-        n = len(data) // obs_len if obs_len else 0
-        rows = np.frombuffer(data[: n * obs_len], dtype=np.uint8).reshape(n, obs_len) if n else np.zeros((0, obs_len), np.uint8)
+        n = (end - pos) // obs_len if obs_len else 0
         # An all-blank observation that starts inside the final 80 bytes is padding.
-        while len(rows) and (len(rows) - 1) * obs_len >= len(data) - RECORD and bool(np.all(rows[-1] == 0x20)):
-            rows = rows[:-1]
+        while n and (n - 1) * obs_len >= end - pos - RECORD and not content[pos + (n - 1) * obs_len:pos + n * obs_len].strip(b" "):
+            n -= 1
+        step = max(1, piece_bytes // max(1, obs_len))
+        for first in range(0, n, step):
+            yield member, first + 1, names, content[pos + first * obs_len:pos + min(n, first + step) * obs_len]
         pos = end
-        frames = []
-        record = np.arange(1, len(rows) + 1, dtype=np.int64)
-        for v in names:
-            if variables is not None and v["name"].upper() not in variables:
-                continue
-            cols = rows[:, v["position"]:v["position"] + v["length"]]
-            if v["numeric"]:
-                raw = np.zeros((len(rows), 8), dtype=np.uint8)
-                raw[:, : v["length"]] = cols
-                values = ibm_to_double(raw)
-                rest_zero = np.all(raw[:, 1:] == 0, axis=1)
-                missing = rest_zero & np.isin(raw[:, 0], list(MISSING_MARKERS))
-                values[missing] = np.nan
-                frames.append(pd.DataFrame({"record": record, "variable": v["name"], "value": values, "text": None}))
-            else:
-                text = [bytes(r).decode("latin-1").rstrip(" ") for r in cols]
-                frames.append(pd.DataFrame({"record": record, "variable": v["name"], "value": np.nan, "text": text}))
-        if frames:
-            out = pd.concat(frames, ignore_index=True)
-            out.insert(0, "member", member)
-            out.insert(0, "path", path)
-            out["value"] = out["value"].astype("float64")
-            yield out
 
 
-def read_xpt(spark: SparkSession, paths: str | Sequence[str], variables: Sequence[str] | None = None,
-             skip_corrupt: bool = False) -> DataFrame:
-    """Decode SAS transport files into (path, member, record, variable, value, text) rows.
+def decode_variable(rows: np.ndarray, variable: dict) -> tuple[np.ndarray, np.ndarray | None]:
+    """Numbers (NaN if missing) of one variable in all observations, or no numbers and its texts."""
+    cells = rows[:, variable["position"]:variable["position"] + variable["length"]]
+    if not variable["numeric"]:
+        texts = np.array([bytes(cell).decode("latin-1").rstrip(" ") for cell in cells], object)
+        return np.full(len(rows), np.nan), texts
+    raw = np.zeros((len(rows), 8), np.uint8)
+    raw[:, : variable["length"]] = cells
+    values = ibm_to_double(raw)
+    values[np.all(raw[:, 1:] == 0, axis=1) & np.isin(raw[:, 0], list(MISSING_MARKERS))] = np.nan
+    return values, None
 
-    `variables` limits the decoded variables (names compare upper-cased). A
-    corrupt file raises unless `skip_corrupt` is set, in which case it gives
-    no rows.
-    """
-    wanted = {v.upper() for v in variables} if variables else None
-    files = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths).select("path", "content")
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
+def decode_files(files: DataFrame, variables: Sequence[str] | None = None, key: str | None = None, skip_corrupt: bool = False,
+                 piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Decode files, given by name in their last column but one and by content in the last, into long rows.
+
+    Each file is cut into ranges of observations, which are dealt out over tasks, so a large file is decoded by
+    several of them, some observations at a time. Returns the columns before the content, then member, record
+    (from 1), variable, value (NULL if missing) and text. With a `key`, that variable gives the column `id`
+    instead of rows of its own.
+    """
+    kept = [field for field in files.schema.fields if field.name != "content"]
+    given = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in kept)
+    wanted = {name.upper() for name in variables} if variables else None
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                content = row.pop("content")
                 try:
-                    for out in decode_members(path, bytes(content), wanted):
-                        yield out[["path", "member", "record", "variable", "value", "text"]]
-                except XptFormatError:
+                    for member, first, names, data in member_ranges(str(row[kept[-1].name]), content or b"", piece_bytes):
+                        yield pa.RecordBatch.from_pylist([row | {"member": member, "first": first, "variables": names, "data": data}], schema=pieces)
+                except (XptFormatError, ValueError):
                     if not skip_corrupt:
                         raise
 
-    # Missing numbers are NaN inside the decoder; they become NULL here.
-    return files.mapInPandas(decode, XPT_SCHEMA).withColumn(
-        "value", F.when(~F.isnan("value"), F.col("value"))
-    )
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            names, width = piece["variables"], sum(v["length"] for v in piece["variables"])
+            rows = np.frombuffer(piece["data"], np.uint8).reshape(-1, width)
+            step = max(1, BATCH_CELLS // len(names))
+            for at in range(0, len(rows), step):
+                some = rows[at:at + step]
+                ids = next((decode_variable(some, v)[0] for v in names if v["name"].upper() == key), np.full(len(some), np.nan))
+                for v in names:
+                    if v["name"].upper() == key or wanted is not None and v["name"].upper() not in wanted:
+                        continue
+                    values, texts = decode_variable(some, v)
+                    same = {name: piece[name] for name in [*(field.name for field in kept), "member"]} | {"variable": v["name"]}
+                    columns = {name: pa.repeat(pa.scalar(value, decoded.field(name).type), len(some)) for name, value in same.items()}
+                    columns["record"] = pa.array(np.arange(piece["first"] + at, piece["first"] + at + len(some)))
+                    columns["id"] = pa.array(np.where(np.isnan(ids), 0, np.round(ids)).astype(np.int64), mask=np.isnan(ids))
+                    columns["value"] = pa.array(values, mask=np.isnan(values))
+                    columns["text"] = pa.nulls(len(some), pa.string()) if texts is None else pa.array(texts, pa.string())
+                    yield pa.RecordBatch.from_pydict({name: columns[name] for name in decoded.names}, schema=decoded)
+
+    ranges = f"{given}, member string, first bigint, variables array<struct<name:string,numeric:boolean,length:int,position:int>>, data binary"
+    rows = f"{given}, member string, record bigint, id bigint, variable string, value double, text string"
+    pieces, decoded = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (ranges, rows))
+    key = key.upper() if key else None
+    dealt = files.mapInArrow(cut, ranges).repartition(*[field.name for field in kept], "member", "first")
+    out = dealt.mapInArrow(decode, rows)
+    return out if key else out.drop("id")
 
 
-COMPONENT_SCHEMA = "path string, SEQN bigint, variable string, value double, text string"
-
-
-def decode_keyed_members(path: str, content: bytes, key: str = "SEQN") -> Iterator[pd.DataFrame]:
-    """Decode one file into long rows that carry the record's person id.
+def read_xpt(spark: SparkSession, paths: str | Sequence[str], variables: Sequence[str] | None = None,
+             skip_corrupt: bool = False) -> DataFrame:
+    """Decode SAS transport files into (path, member, record, variable, value, text) rows.
 
-    The id variable `key` is read per record inside the same task, so no
-    join of long rows is needed to attach it; it is not repeated as a row.
+    `variables` limits the decoded variables (names compare upper-cased). A
+    corrupt file raises unless `skip_corrupt` is set, in which case it gives
+    no rows.
     """
-    key = key.upper()
-    for frame in decode_members(path, content):
-        is_key = frame["variable"].str.upper() == key
-        ids = frame.loc[is_key, ["record", "value"]].rename(columns={"value": "SEQN"})
-        rest = frame.loc[~is_key, ["record", "variable", "value", "text"]]
-        out = rest.merge(ids, on="record", how="left")
-        out["SEQN"] = out["SEQN"].round().astype("Int64")
-        out.insert(0, "path", path)
-        yield out[["path", "SEQN", "variable", "value", "text"]]
+    files = spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths).select("path", "content")
+    return decode_files(files, variables, skip_corrupt=skip_corrupt)
 
 
 COMPONENT_FILE_SCHEMA = "file_id bigint, cycle string, file_name string, SEQN bigint, variable string, value double, text string"
 
 
-def decode_component_files(files: DataFrame, key: str = "SEQN") -> DataFrame:
+def decode_component_files(files: DataFrame, key: str = "SEQN", piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Decode a table of fetched transport files into component rows.
 
     `files` has file_id, cycle, file_name and content (the bytes). Error pages and
@@ -179,16 +192,5 @@ def decode_component_files(files: DataFrame, key: str = "SEQN") -> DataFrame:
     off gives its whole observations. Output: file_id, cycle, file_name, SEQN,
     variable, value (NULL when missing) and text (for character variables).
     """
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for file_id, cycle, name, content in zip(pdf["file_id"], pdf["cycle"], pdf["file_name"], pdf["content"]):
-                try:
-                    for rows in decode_keyed_members(name, bytes(content), key):
-                        yield rows.drop(columns="path").assign(file_id=file_id, cycle=cycle, file_name=name)
-                except (XptFormatError, ValueError):
-                    continue
-
-    order = [part.split()[0] for part in COMPONENT_FILE_SCHEMA.split(", ")]
-    rows = files.select("file_id", "cycle", "file_name", "content").mapInPandas(lambda batches: (b[order] for b in decode(batches)), COMPONENT_FILE_SCHEMA)
-    return rows.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    rows = decode_files(files.select("file_id", "cycle", "file_name", "content"), key=key, skip_corrupt=True, piece_bytes=piece_bytes)
+    return rows.select("file_id", "cycle", "file_name", F.col("id").alias("SEQN"), "variable", "value", "text")

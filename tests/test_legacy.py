@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from surveyspark import presets
+from surveyspark.sources.fixed_width import read_lines
 from surveyspark.operators import legacy as L
 from surveyspark.sources.layouts import extract_layouts
 
@@ -158,3 +159,22 @@ def test_field_profile_matches_plain_python(spark, data_root):
             n_lines, n_cut, n_blank, n_numeric, len(distinct)), name
         assert r["min_value"] == (min(nums) if nums else None)
         assert r["max_value"] == (max(nums) if nums else None)
+
+
+@pytest.mark.parametrize("split", ["700", "200000"])
+def test_lines_of_a_file_read_in_splits(spark, scratch, split):
+    """Made-up lines: empty ones, Latin-1 letters and carriage returns, which don't end a line."""
+    records = [b"", b"1 caf\xe9 \xff", b"2 end\r", b"3 a\rb", b"", b"x" * 900] + [b"%d %s" % (i, b"." * (i % 90)) for i in range(400)] + [b""]
+    for name in ("A.DAT", "B.DAT"):
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(b"".join(record + b"\n" for record in records))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, split)
+        got = read_lines(spark, scratch).collect()
+        assert (spark.read.text(scratch).rdd.getNumPartitions() > 20) == (split == "700")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r["file_name"], r["line_no"], bytes(r["record"])) for r in got) == [(name, i, record) for name in ("A.DAT", "B.DAT") for i, record in enumerate(records, 1)]

@@ -136,3 +136,14 @@ def test_component_files_attach_ids_and_skip_error_pages(spark, scratch):
         (2, "c2", 1, "BMXHT", 170.0),
         (2, "c2", 1, "BMXWT", 70.5),
     ]
+
+
+def test_a_file_is_decoded_in_ranges_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "big.xpt")
+    write_xpt(path, "BIG", [("SEQN", True, 8), ("A", True, 5), ("NOTE", False, 3)], [[float(i), i / 4, f"n{i % 7}"] for i in range(1, 501)])
+    with open(path, "rb") as f:
+        files = spark.createDataFrame([(1, "c", "BIG.XPT", f.read())], "file_id bigint, cycle string, file_name string, content binary")
+    whole, ranges = decode_component_files(files), decode_component_files(files, piece_bytes=400)
+    assert sorted(map(str, whole.collect())) == sorted(map(str, ranges.collect())) and whole.count() == 1000
+    assert ranges.where("variable = 'A' AND value = SEQN / 4").count() == 500
+    assert read_xpt(spark, path).where("variable = 'SEQN' AND value = record").count() == 500
