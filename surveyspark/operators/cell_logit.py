@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.operators.glm import LogitFit
+from surveyspark.operators.glm import LogitFit, score_products
 from surveyspark.operators.survey import SurveyDesign
 from surveyspark.session import materialize
 
@@ -91,7 +91,7 @@ def fit_cells(totals: DataFrame, cells: Sequence[str], models: Mapping[Hashable,
         if fit is not None:
             (number, beta, inverse), k = fit, len(models[name].terms)
             meat, n_psu, n_strata = meats[number]
-            found[name] = LogitFit(list(models[name].terms), beta, inverse @ meat[:k, :k] @ inverse, n_psu - n_strata + 1 - k, 0, n_psu, n_strata)
+            found[name] = LogitFit(list(models[name].terms), beta, inverse @ meat[:k, :k] @ inverse, n_psu - n_strata + 1 - k, n_psu, n_strata)
     return found
 
 
@@ -100,21 +100,8 @@ def _score_products(totals: DataFrame, cells: Sequence[str], fitted: list[tuple]
     types = ", ".join(f"{c} {totals.schema[c].dataType.simpleString()}" for c in cells)
     side = totals.sparkSession.createDataFrame(fitted, f"model int, {types}, mu double, x array<double>")
     residual = F.col("swy") - F.col("sw") * F.col("mu")
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
     # The fitted side has one row for each cell of a model, so its size doesn't depend on the data.
     scores = totals.join(F.broadcast(side), list(cells)).groupBy("model", "stratum", "psu").agg(
         *[F.sum(residual * F.coalesce(F.get("x", F.lit(i)), F.lit(0.0))).alias(f"u{i}") for i in range(k)]
     )
-    strata = scores.groupBy("model", "stratum").agg(
-        F.count(F.lit(1)).alias("m"), *[F.sum(f"u{i}").alias(f"s{i}") for i in range(k)], *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")).alias(f"p{i}_{j}") for i, j in pairs]
-    )
-    m = F.col("m")
-    centred = lambda i, j: F.when(m > 1, (m * F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}")) / (m - 1)).otherwise(0.0)
-    rows = strata.groupBy("model").agg(F.sum("m").alias("n_psu"), F.count(F.lit(1)).alias("n_strata"), F.array(*[F.sum(centred(i, j)) for i, j in pairs]).alias("b")).collect()
-    out = {}
-    for row in rows:
-        meat = np.zeros((k, k))
-        for (i, j), value in zip(pairs, row["b"], strict=True):
-            meat[i, j] = meat[j, i] = value
-        out[row["model"]] = (meat, row["n_psu"], row["n_strata"])
-    return out
+    return score_products(scores, k)

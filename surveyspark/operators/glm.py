@@ -1,10 +1,8 @@
 """Survey-weighted logistic regression with a design-based (sandwich) covariance.
 
-The fit solves sum w (y - mu) x = 0 by Newton-Raphson (IRLS). For discrete
-covariates the rows are first reduced, exactly, to (stratum, PSU, covariate
-pattern) with sum w and sum w*y; every iteration is then one Spark
-aggregation over those totals, and only k + k(k+1)/2 + 1 numbers reach the
-driver, which solves the k x k system.
+The fit solves sum w (y - mu) x = 0 by Newton's method. Each step is one Spark job: partitions add up their
+share with NumPy, and only k + k(k+1)/2 + 1 numbers reach the driver, which solves the k x k system. Covariates
+are centred and scaled for this, so that their units don't matter.
 
 Covariance: cov = A^-1 B A^-1 with A = sum w mu (1 - mu) x x' and
 B = sum over strata with n_h > 1 of n_h/(n_h - 1) sum_j (u_hj - u_h)(u_hj - u_h)'
@@ -14,21 +12,24 @@ PSUs - strata + 1 - k. Common scaling of the weights cancels.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyspark.functions.special import student_t_two_sided_p
 from surveyspark.operators.survey import SurveyDesign
+from surveyspark.session import materialize
 
 INTERCEPT = "(Intercept)"
+MOST_STEPS = 40
 
 
 class ConvergenceError(RuntimeError):
-    """The Newton iterations did not reach the deviance tolerance."""
+    """A model has no unique finite solution."""
 
 
 @dataclass
@@ -37,7 +38,6 @@ class LogitFit:
     coef: np.ndarray
     cov: np.ndarray
     df: int
-    iterations: int
     n_psu: int
     n_strata: int
 
@@ -58,213 +58,98 @@ class LogitFit:
         return rows
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of the reduced pattern table: reliable checkpoint when a folder is named."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK_2)
+def score_products(scores: DataFrame, k: int) -> dict[int, tuple[np.ndarray, int, int]]:
+    """Per model: the centred products of PSU scores, summed over strata, and the numbers of PSUs and strata.
 
-
-def _linear(beta: np.ndarray, xs: list[Column]) -> Column:
-    eta = F.lit(float(beta[0]))
-    for b, x in zip(beta[1:], xs[1:]):
-        eta = eta + F.lit(float(b)) * x
-    return eta
-
-
-def _moment_names(m: int, k: int) -> list[str]:
-    return ([f"m{m}_g{j}" for j in range(k)] + [f"m{m}_a{i}_{j}" for i in range(k) for j in range(i, k)]
-            + [f"m{m}_dev"])
-
-
-def _newton_moments(moments: DataFrame, models: list[tuple[list[int], np.ndarray]]
-                    ) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    """Score, information matrix and deviance at each model's beta, summed over the pattern table.
-
-    `models` lists, per model, the positions of its covariates among the
-    `x1..xp` columns and its current coefficients. All models are stepped in
-    one pass: each partition computes its partial sums with NumPy (the
-    coefficients travel with the function, so no code is generated per step);
-    Spark adds the partials, and only k + k(k+1)/2 + 1 numbers per model reach
-    the driver.
+    `scores` has model, stratum, psu and the score sums u0 to u(k-1).
     """
-    specs = [(list(cols), np.asarray(beta, dtype=float).copy()) for cols, beta in models]
-    names = [n for m, (cols, _) in enumerate(specs) for n in _moment_names(m, len(cols) + 1)]
-
-    def partial_sums(batches):
-        acc = [np.zeros(len(_moment_names(0, len(cols) + 1))) for cols, _ in specs]
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            sw = pdf["_sw"].to_numpy(dtype=float)
-            swy = pdf["_swy"].to_numpy(dtype=float)
-            for m, (cols, b) in enumerate(specs):
-                k = len(cols) + 1
-                X = np.ones((len(pdf), k))
-                for j, c in enumerate(cols, start=1):
-                    X[:, j] = pdf[f"x{c}"].to_numpy(dtype=float)
-                mu = 1.0 / (1.0 + np.exp(-(X @ b)))
-                g = X.T @ (swy - sw * mu)
-                A = (X * (sw * mu * (1.0 - mu))[:, None]).T @ X
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    ll = (np.where(swy > 0, swy * np.log(mu), 0.0)
-                          + np.where(sw - swy > 0, (sw - swy) * np.log1p(-mu), 0.0))
-                acc[m] += np.concatenate([g, A[np.triu_indices(k)], [-2.0 * ll.sum()]])
-        if seen:
-            import pandas as pd
-
-            yield pd.DataFrame([np.concatenate(acc)], columns=names)
-
-    schema = ", ".join(f"{n} double" for n in names)
-    r = moments.mapInPandas(partial_sums, schema).agg(*[F.sum(c).alias(c) for c in names]).collect()[0]
-    out = []
-    for m, (cols, _) in enumerate(specs):
-        k = len(cols) + 1
-        g = np.array([r[f"m{m}_g{j}"] for j in range(k)], dtype=float)
-        A = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                A[i, j] = A[j, i] = r[f"m{m}_a{i}_{j}"]
-        out.append((g, A, float(r[f"m{m}_dev"])))
-    return out
-
-
-def reduce_to_patterns(design: SurveyDesign, y: str, covariates: list[str]) -> DataFrame:
-    """Exact reduction of complete rows to (stratum, PSU, covariate pattern) with sum w and sum w*y.
-
-    The result is checkpointed (or persisted without a checkpoint folder), so
-    the Newton iterations and several models can reuse it without rereading
-    the person rows. Any model over a subset of these covariates can be fitted
-    from it, because its patterns refine that model's patterns.
-    """
-    st, ps, w = design.strata, design.psu, design.weight
-    data = design.data.filter(
-        F.col(y).isNotNull() & F.col(w).isNotNull() & F.col(st).isNotNull() & F.col(ps).isNotNull()
-    )
-    for c in covariates:
-        data = data.filter(F.col(c).isNotNull())
-    return _materialize(
-        data.groupBy(st, ps, *covariates).agg(F.sum(w).alias("_sw"), F.sum(F.col(w) * F.col(y)).alias("_swy"))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    strata = scores.groupBy("model", "stratum").agg(
+        F.count(F.lit(1)).alias("m"), *[F.sum(f"u{i}").alias(f"s{i}") for i in range(k)], *[F.sum(F.col(f"u{i}") * F.col(f"u{j}")).alias(f"p{i}_{j}") for i, j in pairs]
     )
+    m = F.col("m")
+    centred = lambda i, j: F.when(m > 1, (m * F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}")) / (m - 1)).otherwise(0.0)
+    rows = strata.groupBy("model").agg(F.sum("m").alias("n_psu"), F.count(F.lit(1)).alias("n_strata"), F.array(*[F.sum(centred(i, j)) for i, j in pairs]).alias("b")).collect()
+    out = {}
+    for row in rows:
+        meat = np.zeros((k, k))
+        for (i, j), value in zip(pairs, row["b"], strict=True):
+            meat[i, j] = meat[j, i] = value
+        out[row["model"]] = (meat, row["n_psu"], row["n_strata"])
+    return out
 
 
-def survey_logit(
-    design: SurveyDesign,
-    y: str,
-    covariates: list[str],
-    max_iter: int = 25,
-    tol: float = 1e-8,
-) -> LogitFit:
-    """Fit logit P(y = 1) = b0 + sum b_j x_j with design weights; raises without convergence."""
-    patterns = reduce_to_patterns(design, y, covariates)
-    try:
-        return fit_patterns(patterns, design.strata, design.psu, covariates, max_iter, tol)
-    finally:
-        patterns.unpersist()
+def newton_sums(rows: DataFrame, k: int, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Score, information matrix and loss at `beta`, from rows (w, y, x)."""
+    upper = np.triu_indices(k)
 
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(k + len(upper[0]) + 1)
+        for batch in batches:
+            w, y = (batch[name].to_numpy() for name in ("w", "y"))
+            x = batch["x"].flatten().to_numpy().reshape(len(w), k)
+            eta = x @ beta
+            mu = 1 / (1 + np.exp(-eta))
+            total += np.concatenate((x.T @ (w * (y - mu)), ((x * (w * mu * (1 - mu))[:, None]).T @ x)[upper], [np.sum(w * (np.logaddexp(0, eta) - y * eta))]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "part"])
 
-def fit_patterns(
-    patterns: DataFrame,
-    st: str,
-    ps: str,
-    covariates: list[str],
-    max_iter: int = 25,
-    tol: float = 1e-8,
-) -> LogitFit:
-    """Newton-Raphson fit and sandwich covariance from a reduced pattern table."""
-    return fit_pattern_models(patterns, st, ps, {"model": covariates}, max_iter, tol)["model"]
+    sums = rows.select("w", "y", "x").mapInArrow(partial, "at long, part double").groupBy("at").agg(F.sum("part").alias("part")).collect()
+    total = np.zeros(k + len(upper[0]) + 1)
+    for row in sums:
+        total[row["at"]] = row["part"]
+    information = np.zeros((k, k))
+    information[upper] = total[k:-1]
+    return total[:k], information + np.triu(information, 1).T, float(total[-1])
 
 
-def fit_pattern_models(
-    patterns: DataFrame,
-    st: str,
-    ps: str,
-    models: dict[str, list[str]],
-    max_iter: int = 25,
-    tol: float = 1e-8,
-) -> dict[str, LogitFit]:
-    """Fit several models over one pattern table, stepping all unfinished models in one pass.
+def solve_rows(rows: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Coefficients and the inverse information at them, or None if there is no unique finite solution.
 
-    Each model's covariates must be columns of the pattern table. Every
-    Newton iteration is one Spark job for all models still iterating, and the
-    sandwich covariances of all models come from one aggregation.
+    Without a finite solution the steps never shrink, as some coefficients grow by about one in each.
     """
-    names = list(models)
-    covars = list(dict.fromkeys(c for cs in models.values() for c in cs))
-    pos = {c: i for i, c in enumerate(covars, start=1)}
-    cols = {n: [pos[c] for c in models[n]] for n in names}
-    beta = {n: np.zeros(len(models[n]) + 1) for n in names}
-    info: dict[str, np.ndarray] = {}
-    dev_prev: dict[str, float | None] = {n: None for n in names}
-    iterations = {n: 0 for n in names}
-    active = list(names)
-    moments = patterns.select(*[F.col(c).cast("double").alias(f"x{pos[c]}") for c in covars], "_sw", "_swy")
-    for it in range(1, max_iter + 2):
-        if not active:
-            break
-        results = _newton_moments(moments, [(cols[n], beta[n]) for n in active])
-        still = []
-        for n, (g, A, dev) in zip(active, results):
-            iterations[n] = it
-            info[n] = A
-            if dev_prev[n] is not None and abs(dev - dev_prev[n]) / (abs(dev) + 0.1) < tol:
-                continue
-            if it > max_iter:
-                raise ConvergenceError(f"logistic fit did not converge in {max_iter} iterations")
-            try:
-                step = np.linalg.solve(A, g)
-            except np.linalg.LinAlgError as e:
-                raise ConvergenceError("singular information matrix") from e
-            beta[n] = beta[n] + step
-            dev_prev[n] = dev
-            still.append(n)
-        active = still
-
-    # Scores per PSU, then centred cross products per stratum, for every model at once.
-    sw, swy = F.col("_sw"), F.col("_swy")
-    scores = []
-    for m, n in enumerate(names):
-        xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in models[n]]
-        resid = swy - sw * (F.lit(1.0) / (F.lit(1.0) + F.exp(-_linear(beta[n], xs))))
-        scores += [F.sum(resid * xs[j]).alias(f"m{m}_u{j}") for j in range(len(xs))]
-    psu_scores = patterns.groupBy(st, ps).agg(*scores)
-    ks = {n: len(models[n]) + 1 for n in names}
-    pairs = [(m, i, j) for m, n in enumerate(names) for i in range(ks[n]) for j in range(i, ks[n])]
-    strata = psu_scores.groupBy(st).agg(
-        F.count(F.lit(1)).alias("_nh"),
-        *[F.sum(f"m{m}_u{j}").alias(f"m{m}_s{j}") for m, n in enumerate(names) for j in range(ks[n])],
-        *[F.sum(F.col(f"m{m}_u{i}") * F.col(f"m{m}_u{j}")).alias(f"m{m}_ss{i}_{j}") for m, i, j in pairs],
-    )
-    nh = F.col("_nh")
-    b_aggs = [
-        F.sum(
-            F.when(
-                nh > 1,
-                nh / (nh - 1) * (F.col(f"m{m}_ss{i}_{j}") - F.col(f"m{m}_s{i}") * F.col(f"m{m}_s{j}") / nh),
-            ).otherwise(F.lit(0.0))
-        ).alias(f"m{m}_b{i}_{j}")
-        for m, i, j in pairs
-    ]
-    rb = strata.agg(*b_aggs, F.sum("_nh").alias("n_psu"), F.count(F.lit(1)).alias("n_strata")).collect()[0]
-    n_psu, n_strata = int(rb["n_psu"]), int(rb["n_strata"])
-    fits = {}
-    for m, n in enumerate(names):
-        k = ks[n]
-        B = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                B[i, j] = B[j, i] = rb[f"m{m}_b{i}_{j}"] or 0.0
-        Ainv = np.linalg.inv(info[n])
-        fits[n] = LogitFit(
-            terms=[INTERCEPT] + list(models[n]),
-            coef=beta[n],
-            cov=Ainv @ B @ Ainv,
-            df=n_psu - n_strata + 1 - k,
-            iterations=iterations[n],
-            n_psu=n_psu,
-            n_strata=n_strata,
-        )
-    return fits
+    beta, step, last = np.zeros(k), np.zeros(k), np.inf
+    for _ in range(MOST_STEPS):
+        score, information, loss = newton_sums(rows, k, beta)
+        if loss > last * (1 + 1e-12) and np.abs(step).max() > 1e-9:
+            step = step / 2
+            beta = beta - step
+            continue
+        last = loss
+        if not np.isfinite(information).all() or np.linalg.matrix_rank(information) < k:
+            return None
+        step = np.linalg.solve(information, score)
+        if np.abs(step).max() < 1e-9 * (1 + np.abs(beta).max()):
+            return beta, np.linalg.inv(information)
+        beta = beta + step
+    return None
+
+
+def survey_logit(design: SurveyDesign, y: str, covariates: list[str]) -> LogitFit | None:
+    """Fit logit P(y = 1) = b0 + sum b_j x_j with design weights; None if there is no unique finite solution.
+
+    Rows with an unknown outcome, weight or covariate are left out. Covariates may be of any numeric kind;
+    `cell_logit` needs no pass over the rows for those that take few values.
+    """
+    known = design.data.dropna(subset=[y, design.weight, *covariates])
+    x = [F.col(name).cast("double") for name in covariates]
+    spread = known.agg(F.sum(design.weight), *[F.avg(c) for c in x], *[F.stddev_pop(c) for c in x]).first()
+    total, k = spread[0], len(covariates) + 1
+    mean, sd = (np.array(spread[a:a + k - 1], dtype=float) for a in (1, k))
+    if not total or not (sd > 0).all():
+        return None
+    scaled = F.array(F.lit(1.0), *[(c - float(m)) / float(s) for c, m, s in zip(x, mean, sd, strict=True)])
+    rows = materialize(known.select(
+        F.col(design.strata).alias("stratum"), F.col(design.psu).alias("psu"), (F.col(design.weight) / float(total)).alias("w"), F.col(y).cast("double").alias("y"), scaled.alias("x")
+    ))
+    solved = solve_rows(rows, k)
+    if solved is None:
+        return None
+    beta, inverse = solved
+    eta = sum((F.col("x")[j] * float(b) for j, b in enumerate(beta)), F.lit(0.0))
+    residual = F.col("w") * (F.col("y") - 1 / (1 + F.exp(-eta)))
+    scores = rows.groupBy(F.lit(0).alias("model"), "stratum", "psu").agg(*[F.sum(residual * F.col("x")[j]).alias(f"u{j}") for j in range(k)])
+    meat, n_psu, n_strata = score_products(scores, k)[0]
+    back = np.diag(np.concatenate(([1.0], 1 / sd)))  # from scaled covariates to their own units
+    back[0, 1:] = -mean / sd
+    inverse = back @ inverse
+    return LogitFit([INTERCEPT, *covariates], back @ beta, inverse @ meat @ inverse.T, n_psu - n_strata + 1 - k, n_psu, n_strata)

@@ -16,6 +16,7 @@ from surveyspark.operators.cohort import cohort_condition
 from surveyspark.operators.harmonize import pooled_weight_column
 from surveyspark.operators.survey import SurveyDesign, survey_means
 from surveyspark.plans import study
+from surveyspark.session import lasting_folder
 from surveyspark.sources.sinks import write_report_csv
 
 Z = presets.Z95
@@ -101,6 +102,44 @@ def survey_age_specific_prevalence(spark: SparkSession, data_dir: str) -> DataFr
     return survey_age_specific_prevalence_from(cohort_k(spark, data_dir))
 
 
+def aging_decomposition_from(k: DataFrame) -> DataFrame:
+    """Parts of each era's change in crude prevalence since the first era, in percentage points.
+
+    A band has a share of its era's weight and a prevalence. The aging part is the change in shares at the mean
+    prevalence of both eras, the rate part the change in prevalence at the mean share. A band that only one of
+    the two eras has counts with share 0 and equal prevalence in the other.
+    """
+    banded = study.with_bands(study.listed_eras(k), "RIDAGEYR", open_top=True)
+    w, y = F.col("WTMEC2YR"), F.col("chd_composite")
+    bands = range(len(presets.AGE_BAND_LABELS))
+    in_band = [F.col("age_band") == label for label in presets.AGE_BAND_LABELS]
+    sums = [F.sum(F.when(band, value)).alias(f"{name}{i}") for i, band in enumerate(in_band) for name, value in (("w", w), ("wy", w * y))]
+    eras = banded.groupBy("era").agg(F.sum(w).alias("w"), F.sum(w * y).alias("wy"), *sums)
+    own = eras.select(
+        "era", (F.col("wy") / F.col("w")).alias("p"),
+        *[(F.coalesce(f"w{i}", F.lit(0.0)) / F.col("w")).alias(f"c{i}") for i in bands], *[(F.col(f"wy{i}") / F.col(f"w{i}")).alias(f"p{i}") for i in bands],
+    )
+    first = own.where(F.col("era") == presets.ERAS[0]).select(*[F.col(name).alias(f"first_{name}") for name in own.columns])
+    both = own.where(F.col("era") != presets.ERAS[0]).join(first, F.col("first_era") == presets.ERAS[0])
+
+    def total(part) -> F.Column:
+        terms = []
+        for i in bands:
+            c, p, c1, p1 = (F.col(name) for name in (f"c{i}", f"p{i}", f"first_c{i}", f"first_p{i}"))
+            terms.append(F.coalesce(part(c, F.coalesce(p, p1), c1, F.coalesce(p1, p)), F.lit(0.0)))
+        return 100 * sum(terms, F.lit(0.0))
+
+    return both.select(
+        "era", era_label("era").alias("era_label"), (100 * F.col("p")).alias("prevalence"), (100 * (F.col("p") - F.col("first_p"))).alias("change"),
+        total(lambda c, p, c1, p1: (c - c1) * (p + p1) / 2).alias("aging_part"), total(lambda c, p, c1, p1: (p - p1) * (c + c1) / 2).alias("rate_part"),
+    )
+
+
+def aging_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the change in crude prevalence comes from an older population, written as a report."""
+    return write_report_csv(aging_decomposition_from(cohort_k(spark, data_dir)), f"{lasting_folder(spark, 'reports', data_dir)}/aging_decomposition", ["era"])
+
+
 def survey_age_standardized_by_era_from(k: DataFrame) -> DataFrame:
     out = standardized(_era_band_estimates(k), ["era"])
     return out.select("era", era_label("era").alias("era_label"), "n", "prevalence_age_std", "se", "ci_low", "ci_high")
@@ -503,3 +542,24 @@ agg AS (
 SELECT era, {_ERA_LABEL} AS era_label, {_SEX} AS sex, n, 100 * p AS prevalence_age_std, 100 * s AS se,
   100 * p - 1.96 * 100 * s AS ci_low, 100 * p + 1.96 * 100 * s AS ci_high
 FROM agg"""
+
+AGING_DECOMPOSITION_SQL = _K + f""",
+band_sums AS (
+  SELECT era, {study.age_band_sql('RIDAGEYR', True)} AS band, sum(WTMEC2YR) AS w, sum(WTMEC2YR * chd_composite) AS wy
+  FROM k WHERE era IN ({study.LISTED_ERAS_SQL}) GROUP BY ALL
+),
+shares AS (
+  SELECT era, band, w / sum(w) OVER (PARTITION BY era) AS c, wy / w AS p, sum(wy) OVER (PARTITION BY era) / sum(w) OVER (PARTITION BY era) AS crude
+  FROM band_sums
+),
+pairs AS (
+  SELECT e.era, e.crude, o.crude AS crude1, coalesce(a.c, 0) AS c2, coalesce(b.c, 0) AS c1, coalesce(a.p, b.p) AS p2, coalesce(b.p, a.p) AS p1
+  FROM (SELECT DISTINCT era, crude FROM shares WHERE era <> '{presets.ERAS[0]}') e
+  JOIN (SELECT DISTINCT crude FROM shares WHERE era = '{presets.ERAS[0]}') o ON true
+  JOIN (SELECT DISTINCT band FROM shares) x ON true
+  LEFT JOIN shares a ON a.era = e.era AND a.band = x.band
+  LEFT JOIN shares b ON b.era = '{presets.ERAS[0]}' AND b.band = x.band
+)
+SELECT era, {study.label_sql('era', presets.ERA_LABELS)} AS era_label, 100 * crude AS prevalence, 100 * (crude - crude1) AS change,
+  100 * sum((c2 - c1) * (p1 + p2) / 2) AS aging_part, 100 * sum((p2 - p1) * (c1 + c2) / 2) AS rate_part
+FROM pairs GROUP BY era, crude, crude1"""

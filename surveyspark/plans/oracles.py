@@ -47,6 +47,7 @@ def oracle_queries() -> dict[str, str]:
         "survey_prevalence_by_cycle": DR.SURVEY_PREVALENCE_BY_CYCLE_SQL,
         "overall_prevalence": DR.OVERALL_PREVALENCE_SQL,
         "overall_prevalence_pooled_weights": DR.OVERALL_PREVALENCE_POOLED_WEIGHTS_SQL,
+        "aging_decomposition": DR.AGING_DECOMPOSITION_SQL,
         "design_summary": DR.DESIGN_SUMMARY_SQL,
         "design_effects": DR.DESIGN_EFFECTS_SQL,
         "weighted_age_distribution": DR.WEIGHTED_AGE_DISTRIBUTION_SQL,

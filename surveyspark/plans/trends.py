@@ -14,13 +14,13 @@ from surveyspark.functions.columns import era_number
 from surveyspark.functions.special import f_upper_p
 from surveyspark.operators.cell_logit import CellModel, cell_totals, collect_cells, fit_cells
 from surveyspark.operators.cohort import cohort_condition
-from surveyspark.operators.glm import INTERCEPT, ConvergenceError, LogitFit
+from surveyspark.operators.glm import INTERCEPT, ConvergenceError, LogitFit, survey_logit
 from surveyspark.operators.harmonize import pooled_weight_column
 from surveyspark.operators.survey import SurveyDesign
 from surveyspark.plans import study
 from surveyspark.plans.covariates import in_groups, income_group, level_of
 from surveyspark.plans.design_reports import RISK_FACTORS, cohort_k, risk_factor_columns
-from surveyspark.session import lasting_folder
+from surveyspark.session import lasting_folder, materialize
 from surveyspark.sources.sinks import write_report_csv
 
 CELLS = ["era_num", "age_band"]
@@ -198,6 +198,79 @@ def risk_factor_trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report_csv(risk_factor_trend_tests_from(study.harmonized(spark, data_dir)), f"{lasting_folder(spark, 'reports', data_dir)}/risk_factor_trend_tests", ["factor"])
 
 
+TURNING_SCHEMA = (
+    "cycle string, slope_before double, slope_after double, slope_change double, std_error double, t_value double, p_value double, fit double, best boolean"
+)
+
+
+def middle_year(cycle: str) -> float:
+    """Mean of the two years in a cycle's label."""
+    return (int(cycle[:4]) + int(cycle[-4:])) / 2
+
+
+def trend_turning_point_from(cohort: DataFrame) -> DataFrame:
+    """For every cycle but the first and last: a model whose yearly trend may change there, adjusted for age.
+
+    Slopes are log odds per year. `fit` is the mean log likelihood, and `best` marks the largest. All models are
+    fitted from one reduction of the cohort.
+    """
+    cells = ["cycle", "age_band"]
+    totals = cell_totals(study.full_design(in_cells(cohort)), "chd_composite", cells)
+    known = collect_cells(totals, cells)
+    cycles = sorted({cycle for cycle, _ in known}, key=middle_year)
+    since = lambda start: lambda cycle: max(middle_year(cycle) - middle_year(start), 0)
+    models = {turn: era_and_age(known, {"year": lambda cycle: middle_year(cycle) - middle_year(cycles[0]), "change": since(turn)}) for turn in cycles[1:-1]}
+    rows, weight = {}, sum(row["sw"] for row in known.values())
+    for turn, fit in fit_cells(totals, cells, models).items():
+        rows[turn] = (None,) * 7
+        if fit:
+            eta = {cell: float(np.dot(x, fit.coef)) for cell, x in models[turn].values.items()}
+            likelihood = sum(row["swy"] * eta[cell] - row["sw"] * float(np.logaddexp(0, eta[cell])) for cell, row in known.items()) / weight
+            _, before, change = fit.table()[:3]
+            t = None if math.isnan(change["t_value"]) else change["t_value"]
+            rows[turn] = (before["estimate"], before["estimate"] + change["estimate"], change["estimate"], change["std_error"], t, change["p_value"], likelihood)
+    best = max((turn for turn, row in rows.items() if row[-1] is not None), key=lambda turn: rows[turn][-1], default=None)
+    return cohort.sparkSession.createDataFrame([(turn, *row, turn == best) for turn, row in rows.items()], TURNING_SCHEMA)
+
+
+def trend_turning_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycle at which the trend of heart disease changed most clearly, written as a report."""
+    return write_report_csv(trend_turning_point_from(cohort_k(spark, data_dir)), f"{lasting_folder(spark, 'reports', data_dir)}/trend_turning_point", ["cycle"])
+
+
+RISK_COVARIATES = ["age", "male", "era_num", "sbp_mean", "bmi", "tchol", "hba1c", "current_smoker", "former_smoker"]
+RISK_SCHEMA = "term string, n bigint, estimate double, std_error double, t_value double, p_value double, odds_ratio double, or_ci_low double, or_ci_high double"
+
+
+def heart_disease_risk_model_from(persons: DataFrame) -> DataFrame:
+    """Odds of heart disease by measured risk factors, each adjusted for the others.
+
+    `persons` has the merged and derived columns of the continuous cycles. Persons with an unknown covariate are
+    left out. Without a unique finite solution only the terms and the number of persons are given.
+    """
+    smoker = lambda code: F.when(F.col("smoking_status").isNotNull(), (F.col("smoking_status") == code).cast("double"))
+    derived = {
+        "male": F.when(F.col("sex") == 1, 1.0).when(F.col("sex") == 2, 0.0), "era_num": era_number("era").cast("double"),
+        "current_smoker": smoker(1), "former_smoker": smoker(2),
+    }
+    cohort = study.listed_eras(study.continuous_cohort(persons)).withColumns(derived)
+    rows = materialize(cohort.select("strata", "psu", "weight_exam", "chd_composite", *RISK_COVARIATES).dropna(subset=RISK_COVARIATES))
+    n, fit = rows.count(), survey_logit(SurveyDesign(rows, "strata", "psu", "weight_exam"), "chd_composite", RISK_COVARIATES)
+    if fit is None:
+        out = [(term, n, *[None] * 7) for term in (INTERCEPT, *RISK_COVARIATES)]
+    else:
+        limits = lambda r: [math.exp(min(r["estimate"] + side * r["std_error"], 700)) for side in (0, -presets.Z95, presets.Z95)]
+        out = [(r["term"], n, r["estimate"], r["std_error"], None if math.isnan(r["t_value"]) else r["t_value"], r["p_value"], *limits(r)) for r in fit.table()]
+    return persons.sparkSession.createDataFrame(out, RISK_SCHEMA)
+
+
+def heart_disease_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measured risk factors go with heart disease among adults, written as a report."""
+    components = list(dict.fromkeys([*study.OUTCOME, *study.SMOKING, "sbp1", "sbp2", "sbp3", "bmi", "tchol", "hba1c"]))
+    out = heart_disease_risk_model_from(study.continuous_persons(spark, data_dir, components))
+    return write_report_csv(out, f"{lasting_folder(spark, 'reports', data_dir)}/heart_disease_risk_model", ["term"])
+
+
 def odds_ratio_trend_from(trends: DataFrame) -> DataFrame:
     b, se = F.col("era_coefficient"), F.col("std_error")
     return trends.select(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from surveyspark.functions.special import regularized_beta, student_t_two_sided_p
-from surveyspark.operators.glm import fit_pattern_models, fit_patterns, reduce_to_patterns, survey_logit
+from surveyspark.operators.glm import survey_logit
 from surveyspark.operators.survey import SurveyDesign, survey_means
 from tests.test_survey_estimator import ROWS, SCHEMA
 
@@ -60,17 +60,33 @@ def test_intercept_only_model_matches_design_mean(spark):
     assert math.sqrt(fit.cov[0, 0]) * p * (1 - p) == pytest.approx(mean["se"], rel=1e-6)
 
 
-def test_models_fitted_together_equal_models_fitted_alone(spark):
-    """Stepping several models in one pass changes nothing about any one of them."""
-    rows = [r[:6] + (r[6], float(i % 3)) for i, r in enumerate(ROWS)]
-    d = SurveyDesign(spark.createDataFrame(rows, SCHEMA + ", z double"), "stratum", "psu", "w")
-    patterns = reduce_to_patterns(d, "y", ["x", "z"])
-    models = {"x only": ["x"], "both": ["x", "z"], "none": []}
-    together = fit_pattern_models(patterns, "stratum", "psu", models)
-    for name, covariates in models.items():
-        alone = fit_patterns(patterns, "stratum", "psu", covariates)
-        assert together[name].terms == alone.terms
-        assert together[name].iterations == alone.iterations
-        assert together[name].df == alone.df
-        np.testing.assert_allclose(together[name].coef, alone.coef, rtol=1e-12, atol=1e-12)
-        np.testing.assert_allclose(together[name].cov, alone.cov, rtol=1e-10, atol=1e-14)
+def test_covariates_in_any_unit(spark):
+    """Covariates of very different sizes, made up for the test, against a row-level fit and sandwich in NumPy."""
+    draw = np.random.default_rng(2)
+    n = 3000
+    x = np.column_stack([np.ones(n), draw.normal(50, 15, n), draw.normal(1e6, 1e4, n), draw.integers(0, 2, n)])
+    y = (draw.random(n) < 1 / (1 + np.exp(-(-4 + 0.05 * x[:, 1] + 5e-5 * (x[:, 2] - 1e6) + 0.4 * x[:, 3])))).astype(float)
+    w, stratum, psu = draw.uniform(1, 9, n), draw.integers(0, 12, n), draw.integers(0, 3, n)
+    rows = [(int(s), int(p), *map(float, (a, b, *c[1:]))) for s, p, a, b, c in zip(stratum, psu, w, y, x)]
+    rows += [(0, 0, 1.0, 1.0, None, 1.0, 1.0), (0, 0, 1.0, None, 1.0, 1.0, 1.0)]
+    fit = survey_logit(SurveyDesign(spark.createDataFrame(rows, "stratum int, psu int, w double, y double, a double, b double, c double"), "stratum", "psu", "w"), "y", ["a", "b", "c"])
+    centre = np.array([0, 50, 1e6, 0])
+    z, beta = x - centre, np.zeros(4)
+    for _ in range(40):
+        mu = 1 / (1 + np.exp(-(z @ beta)))
+        inverse = np.linalg.inv((z * (w * mu * (1 - mu))[:, None]).T @ z)
+        beta = beta + inverse @ (z.T @ (w * (y - mu)))
+    u = np.array([[(z * (w * (y - mu))[:, None])[(stratum == s) & (psu == p)].sum(axis=0) for p in range(3)] for s in range(12)])
+    u = u - u.mean(axis=1, keepdims=True)
+    cov = inverse @ (1.5 * np.einsum("spi,spj->ij", u, u)) @ inverse
+    np.testing.assert_allclose(fit.coef[1:], beta[1:], rtol=1e-6)
+    np.testing.assert_allclose(np.sqrt(np.diag(fit.cov))[1:], np.sqrt(np.diag(cov))[1:], rtol=1e-6)
+    assert fit.coef[0] == pytest.approx(beta[0] - beta @ centre, rel=1e-6) and fit.df == 36 - 12 + 1 - 4
+
+
+def test_no_unique_finite_solution(spark):
+    rows = [(i % 3, i % 2, 1.0, float(i > 10), float(i), float(2 * i), 5.0) for i in range(20)]
+    d = SurveyDesign(spark.createDataFrame(rows, "stratum int, psu int, w double, y double, a double, b double, c double"), "stratum", "psu", "w")
+    assert survey_logit(d, "y", ["a"]) is None  # the covariate tells all outcomes apart
+    assert survey_logit(d, "y", ["a", "b"]) is None and survey_logit(d, "y", ["c"]) is None
+    assert survey_logit(SurveyDesign(d.data.limit(0), "stratum", "psu", "w"), "y", ["a"]) is None

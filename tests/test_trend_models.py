@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from surveyspark import presets
 from surveyspark.operators.cell_logit import solve
@@ -27,11 +29,14 @@ def made_up_people(n: int = 3000) -> list[tuple]:
     return rows
 
 
-def fit_rows(rows: list[tuple], eras: list[int] | None = None, adjusted: bool = True):
-    """Coefficients, covariance and degrees of freedom from single rows; era terms are linear or one for each given era."""
+def fit_rows(rows: list[tuple], eras: list[int] | None = None, adjusted: bool = True, terms: list[list[float]] | None = None):
+    """Coefficients, covariance and degrees of freedom from single rows.
+
+    Era terms are linear or one for each given era, unless `terms` gives other values for all rows.
+    """
     band = [min(int(r[1] // 10), 8) for r in rows]
     number = [presets.ERAS.index(r[0]) + 1 for r in rows]
-    columns = [[1.0] * len(rows)] + ([number] if eras is None else [[float(e == era) for e in number] for era in eras])
+    columns = [[1.0] * len(rows)] + (terms if terms else [number] if eras is None else [[float(e == era) for e in number] for era in eras])
     columns += [[float(b == level) for b in band] for level in sorted(set(band))[1:]] if adjusted else []
     x, y, w = np.array(columns, dtype=float).T, np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
     b = np.zeros(x.shape[1])
@@ -112,6 +117,32 @@ def test_a_group_without_solution_has_null_estimates(spark):
     }
 
 
+def test_turning_points(spark, people):
+    cycles = ["1988-1994", "1999-2000", "2007-2008", "2017-2020", "2021-2023"]
+    cycle = F.element_at(F.array(*map(F.lit, cycles)), F.array_position(F.array(*map(F.lit, presets.ERAS)), F.col("era")).cast("int"))
+    got = {r["cycle"]: r for r in trends.trend_turning_point_from(spark.createDataFrame(people, SCHEMA).withColumn("cycle", cycle)).collect()}
+    years = [[1991, 1999.5, 2007.5, 2018.5, 2022][presets.ERAS.index(r[0])] for r in people]
+    band = [min(int(r[1] // 10), 8) for r in people]
+    fits = {}
+    for turn, year in zip(cycles[1:-1], (1999.5, 2007.5, 2018.5)):
+        terms = [[y - 1991 for y in years], [max(y - year, 0) for y in years]]
+        b, cov, df = fit_rows(people, terms=terms)
+        r = got[turn]
+        assert [r["slope_change"], r["std_error"], r["t_value"], r["p_value"]] == pytest.approx(expected(b, cov, df, 2), rel=1e-6)
+        assert [r["slope_before"], r["slope_after"]] == pytest.approx([b[1], b[1] + b[2]], rel=1e-6)
+        eta = b[0] + b[1] * np.array(terms[0]) + b[2] * np.array(terms[1]) + np.array([0, *b[3:]])[np.array(band) - 2]
+        y, w = np.array([p[2] for p in people]), np.array([p[3] for p in people])
+        fits[turn] = float(np.sum(w * (y * eta - np.logaddexp(0, eta))) / w.sum())
+        assert r["fit"] == pytest.approx(fits[turn], rel=1e-9)
+    assert [turn for turn in cycles if turn in got and got[turn]["best"]] == [max(fits, key=fits.get)] and len(got) == 3
+
+
+def test_risk_model_over_given_tables(spark, data_root):
+    rows = {r["term"]: r for r in trends.heart_disease_risk_model(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert list(rows) and set(rows) == {"(Intercept)", *trends.RISK_COVARIATES} and len({r["n"] for r in rows.values()}) == 1
+    assert rows["age"]["odds_ratio"] == pytest.approx(math.exp(rows["age"]["estimate"])) and rows["age"]["or_ci_low"] > 1
+
+
 def test_f_tail():
     # With two numerator degrees of freedom the tail is (1 + 2f / d) ** (-d / 2).
     assert f_upper_p(3.0, 2, 10) == pytest.approx((1 + 6 / 10) ** -5)
