@@ -42,9 +42,7 @@ def frequent_groups(texts: list[str], most: int | None = RANKS) -> tuple[np.ndar
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
     counts, keys = np.diff(np.append(first, len(keys))), keys[first]
     of = keys >> np.uint64(48)
-    rare = np.uint64(0xFFFFF) - np.minimum(counts, 0xFFFFF).astype(np.uint64)
-    order = np.sort(of << np.uint64(48) | rare << np.uint64(28) | np.arange(len(keys), dtype=np.uint64)) & np.uint64(0xFFFFFFF)
-    order = order.astype(np.int64)
+    order = np.lexsort((-counts, of))  # groups of equal count stay in the order of their codes
     rank = np.arange(len(order)) - np.searchsorted(of, of)
     kept = rank < (len(order) if most is None else most)
     order = order[kept]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from surveyspark.llm.language import identify_language, learn_profiles
+from surveyspark.llm.language import frequent_groups, identify_language, learn_profiles
 from surveyspark.llm.quality import STATISTICS, score_quality, text_statistics
 from surveyspark.llm.queries import fold
 
@@ -35,6 +36,43 @@ def test_language_of_odd_texts(spark, docs, no_docs):
     assert {r["lang_pred"] for r in identify_language(unlabelled, F.lit(False)).collect()} == {"und"}
 
 
+def plain_groups(text: str | None) -> Counter:
+    """Groups of one to three letters within words, or with one edge of a word, as tuples of codes."""
+    codes = [min(ord(c), 0xFFFF) if c.isalpha() else 1 for c in " " + (text or "").lower()] + [1, 1]
+    found = Counter()
+    for a, b, c in zip(codes, codes[1:], codes[2:]):
+        found.update([(0, 0, a)] * (a > 1) + [(0, a, b)] * (a > 1 or b > 1) + [(a, b, c)] * (b > 1))
+    return found
+
+
+def ranked(groups: Counter) -> list:
+    return sorted(groups, key=lambda group: (-groups[group], group))[:300]
+
+
+def test_language_by_plain_out_of_place_distance(spark, docs):
+    """All documents are few enough to be learned from, so a plain version knows every profile."""
+    rows = docs.collect()
+    learned: dict[str, Counter] = {}
+    for r in rows:
+        if r["lang"] is not None and r["doc_id"] % 4 != 2:
+            learned.setdefault(r["lang"], Counter()).update(plain_groups(r["text"]))
+    profiles = {lang: {group: i for i, group in enumerate(ranked(groups))} for lang, groups in sorted(learned.items())}
+    found = {r["doc_id"]: r for r in identify_language(docs, F.col("doc_id") % 4 == 2).collect()}
+    for r in rows:
+        own = ranked(plain_groups(r["text"]))
+        away = {lang: sum(abs(i - profile[g]) if g in profile else 300 for i, g in enumerate(own)) for lang, profile in profiles.items()}
+        lang = min(away, key=away.get) if own else "und"
+        assert found[r["doc_id"]]["lang_pred"] == lang
+        assert found[r["doc_id"]]["score"] == pytest.approx(1 - away[lang] / (300 * len(own)) if own else 0)
+
+
+def test_groups_of_a_very_long_text_keep_their_order():
+    """A made-up text whose two letters occur more than a million times each."""
+    _, _, group, counts = frequent_groups(["b" * 1_300_000 + " " + "a" * 1_100_000], most=None)
+    singles = [(chr(g), n) for g, n in zip(group.tolist(), counts.tolist()) if g in (ord("a"), ord("b"))]
+    assert singles == [("b", 1_300_000), ("a", 1_100_000)]
+
+
 def test_quality_of_held_out_documents(given):
     found = score_quality(given("documents"), given("labels"), fold(5, 0)).join(given("labels"), "doc_id").where("held_out")
     rows = found.groupBy("quality").agg(F.avg("predicted").alias("share"), F.count("*").alias("n")).collect()
