@@ -102,7 +102,6 @@ def test_a_source_that_starts_again_keeps_to_its_weight(spark):
 
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "ROWS", 60)
-    monkeypatch.setattr(vector_search, "QUERIES", 7)
     draw = np.random.default_rng(1)
     vectors = {i: [float(x) for x in draw.normal(size=8).astype(np.float32)] for i in range(300)}
     vectors |= {i: vectors[3] for i in range(300, 340)} | {400: None, 401: [math.nan] * 8, 402: [None] + [1.0] * 7, 403: [math.inf] * 8, 404: [1.0], 410: [2.0]}
@@ -118,6 +117,16 @@ def test_nearest_vectors(spark, monkeypatch):
     assert not found and top_k(frame.where("false"), F.lit(True)).count() == 0
 
 
+def test_large_and_repeated_vectors(spark):
+    rows = [(1, [2.0**20, 1.0]), (2, [2.0**21, -5.0]), (3, [1e-9, 0.0]), (3, [1e-9, 0.0]), (4, [0.0, 0.0]), (5, []), (6, [])]
+    schema = "vec_id long, embedding array<double>"
+    found = {(r["query_id"], r["vec_id"]): r["score"] for r in top_k(spark.createDataFrame(rows, schema), F.lit(True)).collect()}
+    assert found[1, 2] == 2**28 * 2**29 - 256 * 5 * 256 and found[1, 3] == 0 and found[5, 6] == 0 and len(found) == 14
+    for huge in (1e200, 2.0**30):
+        with pytest.raises(Exception):
+            top_k(spark.createDataFrame([(1, [huge, huge]), (2, [huge, huge])], schema), F.lit(True)).collect()
+
+
 def test_addresses(spark):
     urls = [
         ("http://A.example.com/en/1?x=/de/", "a.example.com", "/en/1", "example.com/en/", "block"),
