@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +9,8 @@ from surveyspark.llm.sizing import BROADCAST_ROWS
 from surveyspark.session import materialize
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A text is told from others with its doc_id by a checksum.
+TEXT = ("doc_id", "text_hash")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -33,12 +32,12 @@ def item_windows(items: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     )
     windows = materialize(windows.groupBy("window").agg(F.collect_set("item_id").alias("items")))
     sought = materialize(windows.select(F.explode("window").alias("word")).distinct())
-    parts = max(1, math.ceil(sought.count() / BROADCAST_ROWS))
     told = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counts = [
-        told.join(F.broadcast(sought.where(F.pmod(F.xxhash64("word"), F.lit(parts)) == part)), "word").groupBy("word").count() for part in range(parts)
-    ]
-    counts = materialize(reduce(DataFrame.union, counts))
+    if fits(sought):
+        counts = told.join(F.broadcast(sought), "word").groupBy("word").count()
+    else:  # words are counted where they are read, so few of them move
+        counts = told.groupBy("word").count().join(sought, "word")
+    counts = materialize(counts)
     placed = windows.select("window", "items", F.posexplode("window").alias("place", "word")).join(counts, "word", "left")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "place", "word")).alias("rarest")
     return placed.groupBy("window").agg(rarest, F.first("items").alias("items")).select(
@@ -58,38 +57,62 @@ def covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add, lambda seen: seen["n"])
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """Words of every document that stand inside a passage of a benchmark item.
+def fits(side: DataFrame) -> bool:
+    """Whether a table is small enough to be broadcast."""
+    return side.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
 
-    A passage is a window of `length` consecutive words of an item, or all words of a shorter item. Each
-    word of a document is looked up among the rarest words of the windows; where one is found, the
-    window must fit between the text's first and last word, and all its words are compared. Windows are
-    broadcast in parts of bounded size.
 
-    Returns doc_id, n_words, n_hit, items (ids of the items found, sorted as strings) and spans
-    (start, size). Null and empty texts have no words; null and empty items have no windows. A null item_id
-    marks words but isn't listed. Rows that repeat a doc_id count as one document.
-    """
-    windows = materialize(item_windows(items, docs, length))
-    parts = max(1, math.ceil(windows.count() / BROADCAST_ROWS))
+def hits_by_broadcast(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Words and places of windows in each text, where all windows fit into a broadcast."""
     # An empty word after the last one finds a window of no words: its place is the number of words.
-    end = docs.sparkSession.range(1).select(
+    end = texts.sparkSession.range(1).select(
         F.lit("").alias("key"), F.lit(0).alias("place"), F.array().cast("array<string>").alias("window"), F.array().cast(windows.schema["items"].dataType).alias("items")
     )
-    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    told = texts.select("doc_id", "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "key"))
-    start = F.col("at") - F.col("place")
+    told = texts.select(*TEXT, "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "key"))
+    start, hit = F.col("at") - F.col("place"), F.col("key") != ""
     same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    found = [
-        told.join(F.broadcast(windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part).union(end)), "key").where((F.col("key") == "") | (start >= 0) & same)
-        for part in range(parts)
-    ]
-    hit = F.col("key") != ""
-    hits = reduce(DataFrame.union, [f.select("doc_id", "at", "key", start.cast("int").alias("start"), F.size("window").alias("size"), "items") for f in found])
-    grouped = hits.groupBy("doc_id").agg(
+    found = told.join(F.broadcast(windows.union(end)), "key").where(~hit | (start >= 0) & same)
+    found = found.select(*TEXT, "at", "key", start.cast("int").alias("start"), F.size("window").alias("size"), "items")
+    return found.groupBy(*TEXT).agg(
         F.max(F.when(~hit, F.col("at"))).cast("long").alias("n_words"),
         F.collect_set(F.when(hit, F.struct("start", "size"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("items"))))).alias("items"),
     )
+
+
+def hits_by_shuffle(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same for any number of windows: rare words meet by a shuffle, and texts are read once more to compare.
+
+    Only ids and places of words travel to the windows, and only places where one may stand come back.
+    """
+    told = texts.select(*TEXT, F.posexplode("words").alias("at", "key"))
+    start = (F.col("at") - F.col("place")).cast("int").alias("start")
+    places = told.join(windows, "key").where(F.col("at") >= F.col("place")).select(*TEXT, F.struct(start, "window", "items").alias("place"))
+    places = places.groupBy(*[F.col(name).alias(f"of_{name}") for name in TEXT]).agg(F.collect_set("place").alias("places"))
+    own = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in TEXT]
+    met = texts.join(places, own[0] & own[1], "left").select(*TEXT, "words", F.coalesce("places", F.array()).alias("places"))
+    true = F.filter("places", lambda p: F.slice("words", p["start"] + 1, F.size(p["window"])) == p["window"])
+    return met.select(*TEXT, F.size("words").cast("long").alias("n_words"), true.alias("true")).select(
+        *TEXT, "n_words", F.transform("true", lambda p: F.struct(p["start"].alias("start"), F.size(p["window"]).alias("size"))).alias("spans"),
+        F.array_distinct(F.flatten("true.items")).alias("items"),
+    ).distinct()
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+    """Words of every document that stand inside a passage of a benchmark item.
+
+    A passage is a window of `length` consecutive words of an item, or all words of a shorter item. Each
+    word of a document is looked up among the rarest words of the windows; where one is found, the
+    window must fit between the text's first and last word, and all its words are compared. The windows are
+    broadcast if they are few and shuffled otherwise; how often the documents are read doesn't depend on them.
+
+    Returns doc_id, n_words, n_hit, items (ids of the items found, sorted as strings) and spans
+    (start, size). Null and empty texts have no words; null and empty items have no windows. A null item_id
+    marks words but isn't listed. Rows that repeat doc_id and text count once; different texts that share a
+    doc_id give a row each.
+    """
+    windows = materialize(item_windows(items, docs, length))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
+    found = (hits_by_broadcast if fits(windows) else hits_by_shuffle)(texts, windows)
     names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
-    return grouped.select("doc_id", "n_words", covered(F.col("spans")).cast("long").alias("n_hit"), names.alias("items"), "spans")
+    return found.select("doc_id", "n_words", covered(F.col("spans")).cast("long").alias("n_hit"), names.alias("items"), "spans")

@@ -46,6 +46,27 @@ def test_against_plain_search(spark, texts, monkeypatch, broadcast):
     assert any(r[1] > 10 for r in expected.values()) and any(r[1] == 0 for r in expected.values())
 
 
+@pytest.mark.parametrize("broadcast", [50_000, 2])
+def test_texts_that_share_an_id(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast)
+    rows = [(1, "x a b c y"), (1, "a b c"), (1, "a b c"), (1, None), (None, "q a b c"), (2, "c b a")]
+    items = spark.createDataFrame([(1, "a b c"), (2, "b c y"), (3, "zz yy"), (4, "ww vv")], "item_id long, text string")
+    found = benchmark_overlap(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted(((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["items"]) for r in found)) == [
+        (0, 4, 3, ["1"]), (1, 0, 0, []), (1, 3, 3, ["1"]), (1, 5, 4, ["1", "2"]), (2, 3, 0, []),
+    ]
+
+
+def test_documents_are_read_as_often_for_more_windows(spark, texts, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 2)
+    docs = spark.createDataFrame(list(enumerate(texts[:40])), "doc_id long, text string")
+    reads = []
+    for n in (2, 60):
+        items = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(n)], "item_id long, text string")
+        reads.append(benchmark_overlap(docs, items)._jdf.queryExecution().optimizedPlan().toString().count("split("))
+    assert reads[0] == reads[1]
+
+
 def test_empty_tables(spark, docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlap(no_docs, none).count() == 0
