@@ -18,8 +18,6 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Domains and suffixes have owners of their own: what others do counts for them like two pages at most, too few to block.
-MOST_STRENGTH = {"suffix": 2.0, "domain": 2.0, "host": 1e4}
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -44,8 +42,10 @@ def host_reputation(hosts: DataFrame, sure: float = 1.645) -> DataFrame:
     `hosts` has host, good and bad (counts of labelled pages, 0 where there are none). The share of a
     host is drawn towards that of its registered domain (the last two labels), a domain's towards its
     suffix, and a suffix's towards all suffixes. Above the hosts, every labelled member counts once,
-    however many pages it has. A prior is as strong as the spread of its level calls for, but never
-    surer than the parent's share itself is. The bound is Wilson's, `sure` standard deviations wide.
+    however many pages it has. A prior is as strong as the spread of its level calls for, but counts no more
+    pages than its level has labelled members to tell the spread from, and is never surer than the parent's
+    share itself is. The bound is Wilson's, `sure` standard deviations wide. Only pages of the host's own
+    domain make it narrower: what other domains do moves the share but makes it no surer.
     """
     labels = F.split("host", r"\.")
     n = F.col("b") + F.col("g")
@@ -62,7 +62,7 @@ def host_reputation(hosts: DataFrame, sure: float = 1.645) -> DataFrame:
     counted["domain"] = materialize(counted["host"].groupBy("domain", "suffix").agg(*members))
     counted["suffix"] = materialize(counted["domain"].groupBy("suffix").agg(*members))
     bad, good = counted["suffix"].agg(*members).first()
-    known = counted["suffix"].withColumns({"mean": F.lit((bad + 1) / (bad + good + 2)), "weight": F.lit(bad + good + 2)})
+    known = counted["suffix"].withColumns({"mean": F.lit((bad + 1) / (bad + good + 2)), "weight": F.lit(bad + good + 2), "own": F.lit(0.0)})
     mean, weight = F.col("mean"), F.col("weight")
     for level, below in (("suffix", "domain"), ("domain", "host"), ("host", None)):
         known = materialize(known)
@@ -70,14 +70,16 @@ def host_reputation(hosts: DataFrame, sure: float = 1.645) -> DataFrame:
         chance = n * mean * (1 - mean)
         more = F.when(n > 1, chance * (n - 1)).otherwise(0.0)
         # Var(b) = chance + more * (1 + weight / (strength + 1)) / (weight + 1), summed over the level and solved for strength.
-        spread, expected, free = (x or 0.0 for x in known.agg(F.sum(gap * gap), F.sum(chance + more / (weight + 1)), F.sum(more * weight / (weight + 1))).first())
-        strength = min(MOST_STRENGTH[level], max(0.5, free / (spread - expected) - 1) if spread > expected else 1e4)
+        sums = known.agg(F.sum(gap * gap), F.sum(chance + more / (weight + 1)), F.sum(more * weight / (weight + 1)), F.count_if(n > 0)).first()
+        spread, expected, free, members = (x or 0.0 for x in sums)
+        strength = min(max(0.5, members), max(0.5, free / (spread - expected) - 1) if spread > expected else 1e9)
         prior = weight * strength / (weight + strength + 1)
-        known = known.select(*known.drop("b", "g", "mean", "weight").columns, ((mean * prior + F.col("b")) / (prior + n)).alias("mean"), (prior + n).alias("weight"))
+        own = F.lit(0.0) if level == "suffix" else F.col("own") * strength / (F.col("own") + strength + 1) + n
+        known = known.select(*known.drop("b", "g", "mean", "weight", "own").columns, own.alias("own"), ((mean * prior + F.col("b")) / (prior + n)).alias("mean"), (prior + n).alias("weight"))
         if below:
-            known = counted[below].join(known.select(level, "mean", "weight"), level)
-    z = F.lit(sure * sure) / weight
-    bound = (mean + z / 2 - F.sqrt(z * mean * (1 - mean) + z * z / 4)) / (1 + z)
+            known = counted[below].join(known.select(level, "mean", "weight", "own"), level)
+    z = F.lit(sure * sure) / F.nullif("own", F.lit(0.0))
+    bound = F.coalesce((mean + z / 2 - F.sqrt(z * mean * (1 - mean) + z * z / 4)) / (1 + z), F.lit(0.0))
     return known.select("host", "mean", bound.alias("bound"))
 
 
@@ -86,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
 
     A page is labelled by the rule that fits it. One that no rule fits, though a block rule names its
     host, counts as good for the other pages of the host. A page without a fitting rule is blocked only
-    if the lower bound of its host's share of bad pages is above `most_bad`.
+    if the lower bound of its host's share of bad pages is above `most_bad`, which takes labelled pages of its
+    own domain.
 
     Returns page_id, host, path, rule, verdict and the host's share of bad pages. An address that is
     null or has no `://` has an empty host and path and is judged by the reputation of the empty host.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from surveyspark.llm import mixing, vector_search
 from surveyspark.llm.mixing import curriculum_mix, training_order
 from surveyspark.llm.token_counts import PieceCounter, read_pieces, token_counts
-from surveyspark.llm.url_filter import judge_urls
+from surveyspark.llm.url_filter import host_reputation, judge_urls
 from surveyspark.llm.vector_search import top_k
 
 
@@ -170,3 +170,65 @@ def test_clean_pages_that_no_rule_fits_stay_allowed(spark):
     rules = [("block", f"bad{i}.org", "/") for i in range(9)] + [("block", "one.shared.org", "/")]
     rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null").collect()
     assert [r["verdict"] for r in rows] == ["allow"] * 3
+
+
+def plain_reputation(hosts: dict[str, tuple[int, int]], sure: float = 1.645) -> dict[str, tuple[float, float]]:
+    """Mean and lower bound for (good, bad) counts of made-up hosts."""
+    domain = {host: ".".join(host.split(".")[-2:]) for host in hosts}
+    suffix = {d: d.split(".")[-1] for d in domain.values()}
+
+    def members(level, above):
+        found = {above[name]: [0.0, 0.0] for name in level}
+        for name, (good, bad) in level.items():
+            if good + bad:
+                found[above[name]][0] += good / (good + bad)
+                found[above[name]][1] += bad / (good + bad)
+        return found
+
+    domains = members(hosts, domain)
+    suffixes = members(domains, suffix)
+    good, bad = members(suffixes, dict.fromkeys(suffixes, ""))[""]
+    above = {"": ((bad + 1) / (bad + good + 2), bad + good + 2, 0.0)}
+    for level, parent in ((suffixes, dict.fromkeys(suffixes, "")), (domains, suffix), (hosts, domain)):
+        spread = expected = free = 0.0
+        for name, (g, b) in level.items():
+            (mean, weight, _), n = above[parent[name]], g + b
+            more = n * (n - 1) * mean * (1 - mean) if n > 1 else 0
+            spread += (b - n * mean) ** 2
+            expected += n * mean * (1 - mean) + more / (weight + 1)
+            free += more * weight / (weight + 1)
+        strength = max(0.5, free / (spread - expected) - 1) if spread > expected else 1e9
+        strength = min(strength, max(0.5, sum(g + b > 0 for g, b in level.values())))
+        found = {}
+        for name, (g, b) in level.items():
+            mean, weight, own = above[parent[name]]
+            prior = weight * strength / (weight + strength + 1)
+            own = 0.0 if level is suffixes else own * strength / (own + strength + 1) + g + b
+            found[name] = ((mean * prior + b) / (prior + g + b), prior + g + b, own)
+        above = found
+    out = {}
+    for host, (mean, _, own) in above.items():
+        z = sure * sure / own if own else 0
+        out[host] = (mean, (mean + z / 2 - math.sqrt(z * mean * (1 - mean) + z * z / 4)) / (1 + z) if own else 0)
+    return out
+
+
+def test_reputation_against_a_plain_version(spark):
+    draw = np.random.default_rng(8)
+    hosts = {f"{h}.d{d}.{s}": (0, 0) for s in ("aa", "bb", "cc") for d in range(6) for h in "xyz"} | {"": (2, 1), "cc": (0, 3)}
+    for host in hosts:
+        if draw.random() < 0.7 and host and not host.endswith("d5.cc"):
+            bad = draw.beta(*{"a": (1, 9), "b": (5, 5), "c": (9, 1)}[host[-1]])
+            n = int(draw.integers(1, 60))
+            hosts[host] = (n - int(n * bad), int(n * bad))
+    got = {r["host"]: r for r in host_reputation(spark.createDataFrame([(h, *n) for h, n in hosts.items()], "host string, good long, bad long")).collect()}
+    for host, expected in plain_reputation(hosts).items():
+        assert (got[host]["mean"], got[host]["bound"]) == pytest.approx(expected, rel=1e-9)
+    assert {r["bound"] > 0.5 for r in got.values()} == {True, False} and len(got) == len(hosts)
+
+
+def test_a_host_is_blocked_by_its_own_pages(spark):
+    urls = [f"http://www.made-up.info/es/{i}" for i in range(40)] + ["http://www.made-up.info/about", "http://other.info/about"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r["page_id"]: r["verdict"] for r in judge_urls(pages, [("block", "info", "/es/")]).where("rule is null").collect()}
+    assert rows == {40: "block", 41: "allow"}
