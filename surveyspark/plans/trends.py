@@ -52,9 +52,14 @@ def linear_era(number: int) -> float:
 
 
 def fit_trend_models(cohort: DataFrame, weight: str = "WTMEC2YR") -> dict[str, LogitFit]:
-    """Fit the unadjusted and the age-adjusted model from one reduction of the cohort; fails without a solution."""
+    """Fit the unadjusted and the age-adjusted model from one reduction of the cohort.
+
+    Fails without a solution. A cohort without rows has no models.
+    """
     totals = cell_totals(study.full_design(in_cells(cohort), weight), "chd_composite", CELLS)
     cells = collect_cells(totals, CELLS)
+    if not cells:
+        return {}
     models = {"Unadjusted": era_and_age(cells, {"era_num": linear_era}, adjusted=False), "Age-adjusted": era_and_age(cells, {"era_num": linear_era})}
     fits = fit_cells(totals, CELLS, models)
     for name, fit in fits.items():
@@ -95,8 +100,8 @@ def trend_tests_pooled_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full coefficient table of the age-adjusted model, with odds ratios."""
-    fit = fit_trend_models(cohort_k(spark, data_dir))["Age-adjusted"]
-    rows = [(r["term"], r["estimate"], r["std_error"], r["t_value"], r["p_value"], math.exp(r["estimate"])) for r in fit.table()]
+    fit = fit_trend_models(cohort_k(spark, data_dir)).get("Age-adjusted")
+    rows = [(r["term"], r["estimate"], r["std_error"], r["t_value"], r["p_value"], math.exp(r["estimate"])) for r in (fit.table() if fit else [])]
     return spark.createDataFrame(
         rows, "term string, estimate double, std_error double, t_value double, p_value double, odds_ratio double"
     )

@@ -66,6 +66,11 @@ def test_other_jobs_on_empty_tables(spark, empty_dir):
         assert job(spark, empty_dir).count() == 0
 
 
+def test_the_whole_study_on_empty_tables(spark, empty_dir):
+    written = {r["output"]: r["n_rows"] for r in jobs.run_study(spark, empty_dir).collect()}
+    assert written["harmonize_continuous"] == written["trend_tests"] == written["survey_prevalence_by_era"] == 0 and len(written) == 13
+
+
 def rows(df):
     return sorted(tuple(r) for r in df.select(*H.HARMONIZED_COLUMNS).collect())
 
