@@ -106,7 +106,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
     window must fit between the text's first and last word, and all its words are compared. The windows are
     broadcast if they are few and shuffled otherwise; how often the documents are read doesn't depend on them.
 
-    Returns doc_id, n_words, n_hit, items (ids of the items found, sorted as strings) and spans
+    Returns doc_id, text_hash, n_words, n_hit, items (ids of the items found, sorted as strings) and spans
     (start, size). Null and empty texts have no words; null and empty items have no windows. A null item_id
     marks words but isn't listed. Rows that repeat doc_id and text count once; different texts that share a
     doc_id give a row each.
@@ -115,4 +115,4 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
     found = (hits_by_broadcast if fits(windows) else hits_by_shuffle)(texts, windows)
     names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
-    return found.select("doc_id", "n_words", covered(F.col("spans")).cast("long").alias("n_hit"), names.alias("items"), "spans")
+    return found.select(*TEXT, "n_words", covered(F.col("spans")).cast("long").alias("n_hit"), names.alias("items"), "spans")

@@ -1,24 +1,38 @@
-"""One row for each document id."""
+"""Tell rows apart where ids are missing or shared."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.llm.sizing import small
 from surveyspark.session import materialize
 
+#: monotonically_increasing_id holds the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a doc_id, one for each; of rows that share one, the row with the smallest text.
 
-    Only ids are counted to find repeated ones, so texts move only where an id does come again.
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has a doc_id that no other row has. Only ids are read."""
+    return docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """The rows as `doc`, each with a row_id of its own that follows the order of doc_id.
+
+    row_id is the doc_id where each row has its own. Otherwise rows are numbered from 0 by doc_id (none comes
+    last), those that share one by a checksum of the text, and equal ones as they are read. Only ids and
+    checksums are sorted, in ranges, so one id may hold any share of the rows.
     """
-    known = docs.where(F.col("doc_id").isNotNull())
-    again = materialize(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if again.isEmpty():
-        return known
-    again = small(again)
-    row = F.min_by(F.struct(*[F.col(f"`{name}`") for name in docs.columns]), F.coalesce("text", F.lit(""))).alias("row")
-    chosen = known.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*")
-    return known.join(again, "doc_id", "left_anti").select(chosen.columns).union(chosen)
+    doc = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+    if has_own_ids(docs):
+        return docs.select(F.col("doc_id").cast("long").alias("row_id"), doc)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("read"), doc))
+    keys = rows.select("read", F.col("doc.doc_id").cast("long").alias("id"), F.xxhash64("doc.text").alias("text"))
+    placed = materialize(keys.sort(F.col("id").asc_nulls_last(), "text", "read").select("read", F.monotonically_increasing_id().alias("place")))
+    part = F.shiftright("place", PLACE_BITS)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    starts = placed.groupBy(part.alias("part")).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    numbers = placed.withColumn("part", part).join(small(starts), "part")
+    row_id = F.col("start") + F.col("place") - F.shiftleft("part", PLACE_BITS)
+    return rows.join(numbers.select("read", row_id.alias("row_id")), "read").select("row_id", "doc")

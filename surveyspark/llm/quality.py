@@ -121,18 +121,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     capitals and few distinct words"); a lasso logistic fit keeps the rules that matter, and they become
     one Spark column. Documents for which `held_out` is true are never learned from.
 
-    Returns doc_id, held_out, score and predicted (1 from `threshold` on). Null and empty texts have all
+    Returns doc_id, text_hash (which tells texts with one id apart), held_out, score and predicted (1 from
+    `threshold` on). Null and empty texts have all
     statistics 0 and are scored like any other. Labels that are null are left out; without labels of
     both kinds, or if no statistic tells them apart, all documents get the share of good ones as their score.
     Rows without a doc_id are scored but not learned from.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("double").alias("label"))
-    texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
-    share = min(1.0, SAMPLE_DOCS / max(1, known.count()))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), held_out.alias("held_out"), "text")
+    learnable = known.join(texts.where(~F.col("held_out")).select("doc_id"), "doc_id", "left_semi")
+    share = min(1.0, SAMPLE_DOCS / max(1, learnable.count()))
     drawn = known.where(F.xxhash64(F.lit(5), "doc_id") / F.lit(2.0**64) + 0.5 <= share)
     # Only the drawn texts are measured for learning, and once.
     intercept, rules = learn_rules(text_statistics(texts.where(~F.col("held_out")).join(small(drawn), "doc_id")))
     logit = reduce(Column.__add__, [F.when(holds(rule), weight).otherwise(0.0) for rule, weight in rules], F.lit(intercept))
-    return text_statistics(texts).select("doc_id", "held_out", (1 / (1 + F.exp(-logit))).alias("score")).withColumn(
+    return text_statistics(texts).select("doc_id", "text_hash", "held_out", (1 / (1 + F.exp(-logit))).alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )

@@ -78,7 +78,8 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a document is of good quality, learned from four fifths of the labels."""
-    return score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), fold(5, 0))
+    scores = score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), fold(5, 0))
+    return scores.drop("text_hash")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyspark.llm.identity import one_per_id
+from surveyspark.llm.identity import has_own_ids, number_rows
 from surveyspark.llm.texts import blocks, mix, span_hashes, utf8, word_bounds
 from surveyspark.session import materialize
 
@@ -235,9 +235,19 @@ def without_repeats(docs: DataFrame, windows: Windows, compare: Compare) -> Data
     """Every text without the tokens of windows that also start earlier.
 
     Returns doc_id, kept (bytes: the kept bytes, or the kept words joined by one blank), n_tokens, n_removed
-    and n_spans, the number of stretches removed.
+    and n_spans, the number of stretches removed. Every row gives one; those that share a doc_id stand in the
+    order of `number_rows`, and those without one come last.
     """
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if has_own_ids(texts):
+        return cut_repeats(texts, windows, compare)
+    rows = number_rows(texts)
+    found = cut_repeats(rows.select(F.col("row_id").alias("doc_id"), "doc.text"), windows, compare)
+    return rows.select("row_id", "doc.doc_id").join(found.withColumnRenamed("doc_id", "row_id"), "row_id").drop("row_id")
+
+
+def cut_repeats(texts: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
+    """The same for texts that each have a doc_id of their own."""
     marks, frequent = repeated_runs(texts, windows)
     # Left joins leave the side of the texts alike, so that it is shuffled once for both.
     marked = texts.join(marks, "doc_id", "left").select("doc_id", F.when(F.col("at").isNotNull(), F.col("text")).alias("text"), "at")

@@ -45,7 +45,7 @@ def dedupe_substrings(docs: DataFrame, length: int = 20) -> DataFrame:
     string to the place where sorting finds equal windows.
 
     Returns doc_id, kept (the kept words joined by one blank, as bytes), n_tokens, n_removed and n_spans. Null
-    and empty texts and those shorter than a window keep all they have. Rows without a doc_id are left out; of
-    rows that share one, the smallest text counts.
+    and empty texts and those shorter than a window keep all they have. Every row gives one: those
+    that share a doc_id come in an order drawn from their texts, and those without one after all others.
     """
     return without_repeats(docs, Windows(length, min(5, length), words=True), sorted_windows(length))

@@ -52,6 +52,7 @@ def dedupe_suffixes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns doc_id, kept (the remaining bytes; a removed stretch may begin or end within a character),
     n_tokens (bytes of the text), n_removed and n_spans. Null texts are empty; texts shorter than `length` stay
-    as they are. Rows without a doc_id are left out; of rows that share one, the smallest text counts.
+    as they are. Every row gives one: those that share a doc_id come in an order drawn from their
+    texts, and those without one after all others.
     """
     return without_repeats(docs, Windows(length, min(32, length), words=False), extended_intervals(length))

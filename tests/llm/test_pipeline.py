@@ -25,3 +25,27 @@ def test_stages_take_effect(spark, docs, texts, scratch):
     result = corpus_pipeline.run(spark, folder)
     assert 0 < result.count() <= kept.count() < before
     assert result.where("taken <= 0 or position < 0 or position > 1").count() == 0
+
+
+def test_documents_that_share_an_id_or_have_none(spark, texts, scratch):
+    """Clean texts stay whatever their ids are; each stage judges a row by its own text."""
+    passage = " ".join(f"item{i}" for i in range(12))
+    clean = [f"{word} " + " ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue", "grey", "pink")]
+    rows = [(1, clean[0], "a"), (1, clean[1], "b"), (None, clean[2], "a"), (None, clean[3], None), (2, clean[4], "b"), (2, clean[4], "b"), (1, f"{clean[0][::-1]} {passage}", "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, hash string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    kept = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, kept, scratch).write.parquet(path := f"{scratch}/{name}")
+        kept = spark.read.parquet(path)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(clean)
+    mixed = corpus_pipeline.mix_sources(spark, kept.withColumnRenamed("hash", "source"), scratch).collect()
+    assert sorted(r["text"] for r in mixed) == sorted(clean)
+
+
+def test_no_documents(spark, no_docs, scratch):
+    no_docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
+import xxhash
 
 from surveyspark.llm import repeats
-from surveyspark.llm.identity import one_per_id
+from surveyspark.llm.identity import number_rows
 from surveyspark.llm.substring_dedup import dedupe_substrings
 from surveyspark.llm.suffix_dedup import dedupe_suffixes
 
@@ -71,19 +73,28 @@ def test_no_documents(no_docs):
 
 
 def test_repeated_and_missing_ids(spark, texts):
-    rows = [(i % 90, text) for i, text in enumerate(texts)] + [(7, texts[7]), (None, texts[2]), (None, None)]
-    least = {}
-    for doc, text in rows:
-        if doc is not None:
-            least[doc] = min(least.get(doc, text or ""), text or "")
+    """No row is lost: texts that share an id follow each other, and those without one come last."""
+    rows = [(i % 90, text) for i, text in enumerate(texts)] + [(7, texts[7]), (None, texts[2]), (None, texts[2]), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert found(dedupe_substrings(docs)) == plain(least.items(), 20, words=True)
-    assert found(dedupe_suffixes(docs)) == plain(least.items(), 100, words=False)
-
-
-def test_one_row_of_each_id_keeps_its_own_columns(spark):
-    rows = [(1, "b", "x"), (1, "a", "y"), (2, None, "z"), (2, None, "z"), (3, "c", None), (None, "d", "w")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    chosen = one_per_id(docs)
-    assert chosen.columns == docs.columns
-    assert sorted(map(tuple, chosen.collect())) == [(1, "a", "y"), (2, None, "z"), (3, "c", None)]
+    ordered = in_order(rows)
+    for dedupe, length, words in ((dedupe_substrings, 20, True), (dedupe_suffixes, 100, False)):
+        expected = plain(enumerate(text for _, text in ordered), length, words)
+        result = [(r["doc_id"], bytes(r["kept"]), r["n_tokens"], r["n_removed"], r["n_spans"]) for r in dedupe(docs).collect()]
+        assert Counter(result) == Counter((doc, *expected[i]) for i, (doc, _) in enumerate(ordered))
+
+
+def in_order(rows):
+    """Rows by id, none last, and by Spark's checksum of the text."""
+    checksum = lambda text: 42 if text is None else (xxhash.xxh64_intdigest(text.encode(), 42) ^ 1 << 63) - (1 << 63)
+    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, checksum(row[1])))
+
+
+def test_rows_get_numbers_of_their_own(spark):
+    own = spark.createDataFrame([(5, "b", "x"), (1, None, "y")], "doc_id long, text string, row_id string")
+    assert sorted((r["row_id"], *r["doc"]) for r in number_rows(own).collect()) == [(1, 1, None, "y"), (5, 5, "b", "x")]
+    rows = [(1, "b"), (1, "a"), (2, None), (2, None), (3, "c"), (None, "d"), (None, ""), (-4, "e")]
+    for parts in (1, 5):
+        numbered = number_rows(spark.createDataFrame(rows, "doc_id int, text string").repartition(parts)).orderBy("row_id").collect()
+        assert [r["row_id"] for r in numbered] == list(range(len(rows)))
+        assert [tuple(r["doc"]) for r in numbered] == in_order(rows)
+    assert number_rows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
