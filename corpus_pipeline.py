@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.decontamination import benchmark_overlap
-from surveyspark.llm.identity import one_per_id
+from surveyspark.llm.identity import number_rows
 from surveyspark.llm.mixing import curriculum_mix
 from surveyspark.llm.quality import score_quality
 from surveyspark.llm.queries import fold, table
@@ -19,9 +19,16 @@ from surveyspark.llm.substring_dedup import dedupe_substrings
 from surveyspark.session import work_folder
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the ids, with all their columns."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def only(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose doc_id and text are among those found, with all their columns."""
+    found = found.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("doc.text") == F.col("hash"))
+    return docs.select(F.struct(*docs.columns).alias("doc")).join(found, same, "left_semi").select("doc.*")
+
+
+def texts_of(rows: DataFrame, *others: str) -> DataFrame:
+    """Numbered rows as documents whose doc_id is the row's number."""
+    return rows.select(F.col("row_id").alias("doc_id"), *[F.col("doc").getField(name).alias(name) for name in ("text", *others)])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,9 +38,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, and one row of each doc_id."""
-    docs = one_per_id(docs)
-    return only(docs, near_duplicates(docs, shingle=3, most=2).where("doc_id = component_id"))
+    """Keep the document with the smallest doc_id of each group of near copies."""
+    rows = number_rows(docs)
+    first = near_duplicates(texts_of(rows), shingle=3, most=2).where("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +50,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     The words that stay are joined by one blank; untouched texts keep their spacing. A document of which
     nothing stays goes. n_chars, if there is such a column, follows the text.
     """
-    found = dedupe_substrings(docs, length=20).where("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("kept_words"))
-    named = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(found, "doc_id", "left")
+    rows = number_rows(docs)
+    found = dedupe_substrings(texts_of(rows), length=20).where("n_removed > 0")
+    named = rows.join(found.select(F.col("doc_id").alias("row_id"), F.col("kept").cast("string").alias("kept_words")), "row_id", "left")
     text = F.coalesce("kept_words", "doc.text")
     new = {"text": text, "n_chars": F.when(F.col("kept_words").isNull(), F.col("doc.n_chars")).otherwise(F.length("kept_words"))} if "n_chars" in docs.columns else {"text": text}
     stays = F.col("kept_words").isNull() | (F.col("kept_words") != "")
@@ -62,8 +71,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     0 to 1, and passes, the position and words of each reading; columns of these names are replaced.
     `training_order` of the result has a row for each reading.
     """
-    mix = curriculum_mix(docs).where("taken > 0").select("doc_id", "taken", "position", "passes")
-    return docs.drop("taken", "position", "passes").join(mix, "doc_id").orderBy("position", "doc_id")
+    rows, added = number_rows(docs), ("taken", "position", "passes")
+    mix = curriculum_mix(texts_of(rows, "source")).where("taken > 0").select(F.col("doc_id").alias("row_id"), *added)
+    old = [F.col("doc").getField(name).alias(name) for name in docs.columns if name not in added]
+    return rows.join(mix, "row_id").select(*old, *added).orderBy("position", "doc_id")
 
 
 STAGES = [
@@ -76,7 +87,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; rows without a doc_id can't be followed and are left out."""
+    """Apply all stages to the documents of a data folder. Rows without a doc_id, or with one that others share, count too."""
     docs, folder = table(spark, data_dir, "documents"), work_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
