@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveyspark import presets
-from surveyspark.functions.columns import clean_name, nan_to_null
+from surveyspark.functions.columns import nan_to_null
 from surveyspark.operators.catalog import payload_accepted
+from surveyspark.operators.harmonize import clean_values, latest_of_releases
 from surveyspark.session import list_names
 from surveyspark.sources.tables import table_path
 
@@ -40,20 +41,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return read_stream(spark, path, schema, max_files)
 
 
-def _changelog_writer(changes: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/{BATCH}={batch_id}")
-
-    return write
-
-
-def run_to_completion(stream: DataFrame, root: str, output_mode: str = "update",
-                      writer: Callable[[DataFrame, int], None] | None = None) -> None:
+def run_to_completion(stream: DataFrame, root: str, writer: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, in as many micro-batches as the source gives."""
     q = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(writer or _changelog_writer(f"{root}/changes"))
+        .foreachBatch(writer)
         .trigger(availableNow=True)
         .start()
     )
@@ -62,56 +55,50 @@ def run_to_completion(stream: DataFrame, root: str, output_mode: str = "update",
         raise q.exception()
 
 
-def current_rows(spark: SparkSession, root: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest change per key across all batches of a change log."""
-    log = spark.read.parquet(f"{root}/changes")
-    w = Window.partitionBy(*key).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*columns)
+def reduce_stream(spark: SparkSession, rows: DataFrame, root: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Everything that has arrived, reduced to one row per key.
 
+    `reduce` takes rows of one shape to fewer rows of that shape, and may be applied again to what it gave. Each
+    micro-batch is reduced on its own into a folder that a replay overwrites, and the batches are then reduced
+    together. So no executor holds the state of all keys, and a restart neither loses nor double-counts rows.
+    """
+    place = f"{root}/reduced"
 
-# ---- latest value per (cycle, SEQN, variable) ---------------------------------
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{place}/batches/{BATCH}={batch_id}")
 
-VALUE_KEY = ["cycle", "SEQN", "variable"]
+    run_to_completion(rows, place, write)
+    batches = list_names(spark, f"{place}/batches")
+    if not batches:
+        return reduce(spark.createDataFrame([], rows.schema))
+    found = spark.read.parquet(f"{place}/batches").drop(BATCH)
+    return found if len(batches) == 1 else reduce(found)
 
 
-def person_variable_state(exam_stream: DataFrame) -> DataFrame:
-    """Stateful aggregate per (cycle, SEQN, variable): latest release with its largest value, counts."""
-    ev = exam_stream.select(
-        "cycle", "SEQN", clean_name("variable").alias("variable"),
-        nan_to_null("value").alias("value"), "released_at",
-    )
-    return ev.groupBy(*VALUE_KEY).agg(
-        F.max(F.struct("released_at", "value")).alias("_latest"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-    ).select(
-        *VALUE_KEY,
-        F.col("_latest.value").alias("value"),
-        F.col("_latest.released_at").alias("released_at"),
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        F.col("n_missing").cast("bigint").alias("n_missing"),
-    )
+# ---- latest value per (cycle, SEQN, variable) ---------------------------------
+
+VALUE_KEY = ["cycle", "SEQN", "variable"]
 
 
 def stream_latest_values(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Current value per (cycle, SEQN, variable) under the latest-release rule."""
-    run_to_completion(person_variable_state(source), root)
-    return current_rows(spark, root, VALUE_KEY, [*VALUE_KEY, "value", "released_at", "n_rows"])
+    rows = clean_values(source).select(*VALUE_KEY, "value", "released_at", F.lit(1).cast("bigint").alias("n_rows"))
+    return reduce_stream(spark, rows, root, latest_of_releases)
 
 
 def stream_variable_counts(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Rows, distinct persons, missing values and latest release per (cycle, variable).
 
-    Exact distinct persons come from the per-(person, variable) state: each
-    key is one person of its (cycle, variable).
+    Rows are reduced to one per (cycle, SEQN, variable), so each of them is one person of its (cycle, variable).
     """
-    run_to_completion(person_variable_state(source), root)
-    state = current_rows(spark, root, VALUE_KEY, [*VALUE_KEY, "released_at", "n_rows", "n_missing"])
-    return state.groupBy("cycle", "variable").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("n_persons"),
-        F.sum("n_missing").cast("bigint").alias("n_missing"),
-        F.max("released_at").alias("last_release"),
+    totals = [F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing"), F.max("last_release").alias("last_release")]
+    rows = clean_values(source).select(
+        *VALUE_KEY, F.lit(1).cast("bigint").alias("n_rows"), F.col("value").isNull().cast("bigint").alias("n_missing"),
+        F.col("released_at").alias("last_release"),
+    )
+    persons = reduce_stream(spark, rows, root, lambda df: df.groupBy(*VALUE_KEY).agg(*totals))
+    return persons.groupBy("cycle", "variable").agg(*totals, F.count(F.lit(1)).alias("n_persons")).select(
+        "cycle", "variable", "n_rows", "n_persons", "n_missing", "last_release"
     )
 
 
@@ -124,20 +111,15 @@ def stream_fetch_status(spark: SparkSession, source: DataFrame, root: str,
                         min_bytes: int = presets.MIN_PAYLOAD_BYTES) -> DataFrame:
     """Per url: accepted, attempts, first accepted time and status of the last attempt."""
     acc = payload_accepted(F.col("status"), F.col("body_bytes"), min_bytes)
-    state = source.groupBy("url").agg(
-        F.max(acc.cast("int")).alias("_acc"),
-        F.count(F.lit(1)).alias("attempts"),
-        F.min(F.when(acc, F.col("fetched_at"))).alias("first_ok_at"),
-        F.max(F.struct("attempt", "fetched_at", "status")).alias("_last"),
-    ).select(
-        "url",
-        (F.col("_acc") == 1).alias("accepted"),
-        F.col("attempts").cast("bigint").alias("attempts"),
-        "first_ok_at",
-        F.col("_last.status").alias("last_status"),
+    rows = source.select(
+        "url", acc.alias("accepted"), F.lit(1).cast("bigint").alias("attempts"),
+        F.when(acc, F.col("fetched_at")).alias("first_ok_at"), F.struct("attempt", "fetched_at", "status").alias("_last"),
     )
-    run_to_completion(state, root)
-    return current_rows(spark, root, ["url"], FETCH_COLUMNS)
+    urls = reduce_stream(spark, rows, root, lambda df: df.groupBy("url").agg(
+        F.max("accepted").alias("accepted"), F.sum("attempts").alias("attempts"),
+        F.min("first_ok_at").alias("first_ok_at"), F.max("_last").alias("_last"),
+    ))
+    return urls.withColumn("last_status", F.col("_last.status")).select(*FETCH_COLUMNS)
 
 
 # ---- latest demographics per person ----------------------------------------------
@@ -151,7 +133,7 @@ DEMO_OUT = [
 def stream_latest_demographics(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Person table holding the latest release per person, with the number of releases seen.
 
-    State is kept per (cycle, SEQN, release): the preferred row of that
+    Rows are reduced per (cycle, SEQN, release) to the preferred row of that
     release (larger exam weight, then larger income ratio). The person table
     takes the latest release per person and counts releases.
     """
@@ -164,11 +146,9 @@ def stream_latest_demographics(spark: SparkSession, source: DataFrame, root: str
         F.col("WTMEC2YR").alias("_w"), F.col("INDFMPIR").alias("_p"),
         *[F.col(c) for c in cols],
     )
-    state = cleaned.groupBy("cycle", "SEQN", "released_at").agg(F.max(order).alias("_row")).select(
+    per_release = reduce_stream(spark, cleaned, root, lambda df: df.groupBy("cycle", "SEQN", "released_at").agg(F.max(order).alias("_row")).select(
         "cycle", "SEQN", "released_at", *[F.col(f"_row.{c}").alias(c) for c in cols]
-    )
-    run_to_completion(state, root)
-    per_release = current_rows(spark, root, ["cycle", "SEQN", "released_at"], ["cycle", "SEQN", "released_at", *cols])
+    ))
     w = Window.partitionBy("cycle", "SEQN").orderBy(
         F.col("released_at").desc(), F.col("WTMEC2YR").desc_nulls_last(), F.col("INDFMPIR").desc_nulls_last()
     )
@@ -205,7 +185,7 @@ def stream_quarantine_orphans(spark: SparkSession, source: DataFrame, demo: Data
         finally:
             batch.unpersist()
 
-    run_to_completion(routed, root, output_mode="append", writer=write)
+    run_to_completion(routed, root, write)
     schema = routed.schema
     parts = []
     for name in ("clean", "quarantine"):

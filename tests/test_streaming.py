@@ -90,3 +90,11 @@ def test_quarantine_routes_each_row_once(spark, exam, data_root, scratch):
     want = exam.join(persons, ["cycle", "SEQN"], "left").select(*ST.EXAM_OUT, F.col("_d").isNull().alias("orphan"))
     cols = ST.EXAM_OUT + ["orphan"]
     assert rows(got.fillna(-1.0, ["value"]), cols) == rows(want.fillna(-1.0, ["value"]), cols)
+
+
+def test_no_executor_holds_the_state_of_all_keys(spark, exam, scratch):
+    split_into_files(spark, exam.limit(1000), f"{scratch}/src", parts=2)
+    source = stream_parts(spark, f"{scratch}/src", exam.schema, 2)
+    ST.stream_latest_values(spark, source, f"{scratch}/latest")
+    ST.stream_variable_counts(spark, source, f"{scratch}/counts")
+    assert not [folder for folder, _, _ in os.walk(scratch) if os.path.basename(folder) == "state"]
