@@ -208,10 +208,10 @@ def release_impact_from(demo: DataFrame, exam: DataFrame, cutoff: str | datetime
     old = F.col("released_at") <= t
     ev = H.clean_values(exam).filter(F.col("variable").isin(H.SOURCE_VARIABLES))
     per_release = ev.groupBy(*KEY, "variable", "released_at").agg(F.max("value").alias("value"))
-    latest = per_release.groupBy(*KEY, "variable").agg(
-        F.max_by("value", F.when(old, F.col("released_at"))).alias("a"), F.max_by("value", "released_at").alias("b")
-    )
-    wide = latest.groupBy(*KEY).agg(*[F.max(F.when(F.col("variable") == v, F.col(p))).alias(f"{p}_{v}") for p in "ab" for v in H.SOURCE_VARIABLES])
+    wide = per_release.repartition(*KEY).groupBy(*KEY).agg(*[
+        F.max_by("value", F.when((F.col("variable") == v) & known, F.col("released_at"))).alias(f"{p}_{v}")
+        for p, known in (("a", old), ("b", F.lit(True))) for v in H.SOURCE_VARIABLES
+    ])
     # Structs compare field by field with NULL lowest, so the largest one is the row that counts.
     row = F.struct("released_at", *[nan_to_null(c).alias(c) for c in ("WTMEC2YR", "INDFMPIR", "WTMECPRP")])
     newest = demo.groupBy(*KEY).agg(F.max(F.when(old, row)).alias("a"), F.max(row).alias("b"))
