@@ -11,7 +11,7 @@ from surveyspark import presets
 from surveyspark.functions.columns import nan_to_null
 from surveyspark.operators.catalog import payload_accepted
 from surveyspark.operators.harmonize import clean_values, latest_of_releases
-from surveyspark.session import list_names
+from surveyspark.session import list_names, size_tasks
 from surveyspark.sources.tables import table_path
 
 BATCH = "batch_id"
@@ -37,6 +37,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     path = table_path(data_dir, name)
+    size_tasks(spark, path)
     schema = spark.read.parquet(path).schema
     return read_stream(spark, path, schema, max_files)
 

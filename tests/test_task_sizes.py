@@ -8,7 +8,8 @@ from surveyspark import presets
 from surveyspark.operators import harmonize as H
 from surveyspark.operators import quality as Q
 from surveyspark.plans import incremental as INC
-from surveyspark.session import size_tasks
+from surveyspark.session import FIRST_PARTITIONS, size_tasks
+from surveyspark.streaming.jobs import table_stream
 
 DAY = dt.datetime(2020, 1, 1)
 EXAM = "SEQN long, cycle string, file_name string, variable string, value double, released_at timestamp"
@@ -55,3 +56,21 @@ def test_sizes_that_a_session_has_set_stay(spark):
     size_tasks(session)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_larger_sizes_give_way_and_shuffles_get_partitions_by_the_size_of_the_table(spark, scratch, monkeypatch):
+    spark.range(1000).write.parquet(f"{scratch}/t")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    monkeypatch.setattr("surveyspark.session.BYTES_PER_PARTITION", 50)
+    size_tasks(session, f"{scratch}/t")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+    assert int(session.conf.get(FIRST_PARTITIONS)) > int(session.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_streamed_tables_get_small_tasks_too(spark, scratch):
+    spark.range(10).write.parquet(f"{scratch}/exam_values.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    table_stream(session, scratch, "exam_values")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
