@@ -143,7 +143,7 @@ class PersonTable:
         demo, exam = (df.where(F.col("cycle").isin(cycles)) for df in (demo, exam))
         self._write(cutoff, inputs, cycles, {
             "values": lambda _: value_state(exam), "demo": lambda _: demo_state(demo),
-            "persons": lambda done: H.harmonize_continuous(done["demo"], done["values"]),
+            "persons": lambda done: H.harmonize_latest(done["demo"], done["values"]),
         })
         log.info("built %d cycles from releases up to %s", len(cycles), cutoff)
 
@@ -165,7 +165,8 @@ class PersonTable:
         new_demo = demo_state(old_demo.join(touched, KEY, "left_semi").unionByName(demo_batch.select(*presets.DEMO_COLUMNS)))
 
         def persons(done: dict[str, DataFrame]) -> DataFrame:
-            recomputed = H.harmonize_continuous(*[done[part].join(touched, KEY, "left_semi") for part in ("demo", "values")])
+            # Values are joined onto demographics, so those of other persons drop out without a join of their own.
+            recomputed = H.harmonize_latest(done["demo"].join(touched, KEY, "left_semi"), done["values"])
             return old_persons.join(touched, KEY, "left_anti").unionByName(recomputed.select(*H.HARMONIZED_COLUMNS))
 
         self._write(cutoff, inputs, cycles, {

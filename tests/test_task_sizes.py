@@ -74,3 +74,11 @@ def test_streamed_tables_get_small_tasks_too(spark, scratch):
     session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
     table_stream(session, scratch, "exam_values")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+
+
+def test_values_that_are_the_latest_already_are_widened_with_one_shuffle(spark):
+    rows = [(1, "c", "F", "BMXBMI", 31.0, DAY), (1, "c", "F", "LBXTC", None, DAY), (2, "c", "F", "LBXTC", 180.0, DAY)]
+    values = spark.createDataFrame(rows, EXAM)
+    found = H.widen_latest(values)
+    assert plan(found).count("Exchange") == 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, H.latest_values_wide(values).collect()))
