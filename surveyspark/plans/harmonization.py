@@ -16,13 +16,13 @@ from surveyspark.functions.columns import clean_name
 from surveyspark.operators import harmonize as H
 from surveyspark.operators import legacy as L
 from surveyspark.plans import study
-from surveyspark.session import lasting_folder
+from surveyspark.session import lasting_folder, size_tasks
 from surveyspark.sources import tables
 from surveyspark.sources.fixed_width import read_lines
 from surveyspark.sources.layouts import extract_layouts as extract_layout_table
 from surveyspark.sources.layouts import layout_of
 from surveyspark.sources.xpt import decode_component_files
-from surveyspark.sources.sinks import replace_table
+from surveyspark.sources.sinks import current_folder, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +112,7 @@ def persons_from_components(rows: DataFrame) -> DataFrame:
 def store_transport_rows(files: DataFrame, out_dir: str) -> DataFrame:
     """Decode transport files once, into a table that later steps read; list and log those that can't be decoded."""
     rows = replace_table(decode_component_files(files), f"{out_dir}/components", ["cycle"])
+    size_tasks(rows.sparkSession, current_folder(rows.sparkSession, f"{out_dir}/components"))
     failed = files.select("file_id", "cycle", "file_name").join(rows.select("file_id").distinct(), "file_id", "left_anti")
     failed = replace_table(failed, f"{out_dir}/undecodable_files")
     log.info("%d transport files can't be decoded, see %s", failed.count(), f"{out_dir}/undecodable_files")

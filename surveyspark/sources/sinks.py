@@ -55,6 +55,11 @@ def write_report_csv(df: DataFrame, place: str, order_by: list[str] | None = Non
     return _replace(out.sortWithinPartitions(*order_by) if order_by else out, place, "csv", [])
 
 
+def current_folder(spark: SparkSession, place: str) -> str:
+    """The folder that holds the version in force of a table or report."""
+    return f"{place.rstrip('/')}/{current_state(spark, place)[1]['version']}"
+
+
 def read_current(spark: SparkSession, place: str) -> DataFrame:
     """The version in force of a table or report, with its columns and types as written; it may have no rows."""
     _, state = current_state(spark, place)
