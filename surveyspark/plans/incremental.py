@@ -23,6 +23,7 @@ from surveyspark import presets
 from surveyspark.functions.clinical import clinical_columns
 from surveyspark.functions.columns import clean_name, nan_to_null
 from surveyspark.operators import harmonize as H
+from surveyspark.session import materialize
 from surveyspark.sources import tables
 from surveyspark.sources.sinks import change_state, current_state, replace_table
 
@@ -55,22 +56,34 @@ def demo_state(demo: DataFrame) -> DataFrame:
     return H.latest_demographics(demo).select(*presets.DEMO_COLUMNS)
 
 
-def cycle_prints(df: DataFrame, upto: str | datetime | None = None) -> dict[str, str]:
+def cycle_prints(df: DataFrame, upto: str | datetime | None = None) -> tuple[dict[str, str], dict[str, str], str | None]:
     """Number of rows of each cycle with a sum of their checksums, which doesn't depend on their order.
 
-    Only rows released up to the given time count, if there is one.
+    One scan gives them for the rows released up to a time and for all rows, and the last release after that
+    time, if there is one. Without a time, all rows count both times.
     """
     values = [name for name in df.columns if name != "cycle"]
     checksum = F.xxhash64(*values, *[F.col(name).isNull() for name in values]).cast("decimal(20,0)")
-    counted = split_by_release(df, upto)[0] if upto else df
-    found = counted.groupBy("cycle").agg(F.count("*").alias("n"), F.sum(checksum).alias("total")).collect()
-    return {r["cycle"]: f"{r['n']} rows, {r['total']}" for r in found}
+    early, late = (F.col("released_at") <= _ts(upto), F.col("released_at") > _ts(upto)) if upto else (F.lit(True), F.lit(False))
+    found = df.select("cycle", "released_at", checksum.alias("checksum")).groupBy("cycle").agg(
+        F.count_if(early).alias("n_early"), F.sum(F.when(early, F.col("checksum"))).alias("early"),
+        F.count("*").alias("n"), F.sum("checksum").alias("total"),
+        F.date_format(F.max(F.when(late, F.col("released_at"))), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("reached"),
+    ).collect()
+    return (
+        {r["cycle"]: f"{r['n_early']} rows, {r['early']}" for r in found if r["n_early"]},
+        {r["cycle"]: f"{r['n']} rows, {r['total']}" for r in found},
+        max((r["reached"] for r in found if r["reached"]), default=None),
+    )
 
 
-def input_prints(demo: DataFrame, exam: DataFrame, upto: str | datetime | None = None) -> dict[str, list[str | None]]:
-    """What tells the demographics and component values of each cycle from any others."""
-    parts = [cycle_prints(df, upto) for df in (demo, exam)]
-    return {cycle: [part.get(cycle) for part in parts] for cycle in sorted(parts[0].keys() | parts[1].keys())}
+def input_prints(
+    demo: DataFrame, exam: DataFrame, upto: str | datetime | None = None
+) -> tuple[dict[str, list[str | None]], dict[str, list[str | None]], str | None]:
+    """What tells the demographics and component values of each cycle from any others, as `cycle_prints` has it."""
+    *parts, reached = zip(*[cycle_prints(df, upto) for df in (demo, exam)], strict=True)
+    early, total = ({cycle: [part.get(cycle) for part in both] for cycle in sorted(both[0].keys() | both[1].keys())} for both in parts)
+    return early, total, max(filter(None, reached), default=None)
 
 
 class PersonTable:
@@ -104,7 +117,10 @@ class PersonTable:
         return self._current()[1]["inputs"]
 
     def _write(self, cutoff: str, inputs: dict, replaced: list[str], tables: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> None:
-        """Write the tables one after the other, each from those before, and put them in force together."""
+        """Write the replaced cycles of the tables, each from the tables before, and put them in force together.
+
+        A cycle without rows in a table has no folder there and reads as empty.
+        """
         number, state = self._current()
         version = f"{number + 1:08d}-{uuid.uuid4().hex[:8]}"
         written: dict[str, DataFrame] = {}
@@ -115,7 +131,7 @@ class PersonTable:
             written[part] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
             state["schemas"][part] = df.schema.jsonValue()
             in_force = {cycle: v for cycle, v in state["cycles"][part].items() if cycle not in replaced}
-            state["cycles"][part] = in_force | {r["cycle"]: version for r in written[part].select("cycle").distinct().collect()}
+            state["cycles"][part] = in_force | dict.fromkeys(replaced, version)
         change_state(self.spark, self.root, number, state | {"cutoff": cutoff, "inputs": inputs})
 
     def read(self, part: str = "persons") -> DataFrame:
@@ -149,7 +165,8 @@ class PersonTable:
 
     def merge(self, demo_batch: DataFrame, exam_batch: DataFrame, cutoff: str, inputs: dict | None = None) -> None:
         """Merge a batch of later releases; only its cycles are written and only its persons recomputed."""
-        touched = exam_batch.select(*KEY).unionByName(demo_batch.select(*KEY)).distinct()
+        # All three tables need these persons; stored once, they don't cost a scan of the batch each time.
+        touched = materialize(exam_batch.select(*KEY).unionByName(demo_batch.select(*KEY)).distinct())
         cycles = [r["cycle"] for r in touched.select("cycle").distinct().collect()]
         inputs = self.inputs() if inputs is None else inputs
         if not cycles:
@@ -187,14 +204,12 @@ def merge_new_releases_job(spark: SparkSession, data_dir: str, root: str, cutoff
     demo, exam = tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir)
     table = PersonTable(spark, root)
     since = table.cutoff() or cutoff
-    old = input_prints(demo, exam, since)
+    old, inputs, reached = input_prints(demo, exam, since)
     changed = sorted(cycle for cycle in old.keys() | table.inputs().keys() if old.get(cycle) != table.inputs().get(cycle))
     if changed or table.cutoff() is None:
         table.rebuild(*[split_by_release(df, since)[0] for df in (demo, exam)], since, old, changed)
-    reached = demo.select("released_at").union(exam.select("released_at")).agg(F.date_format(F.max("released_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-    batch = [split_by_release(df, since)[1] for df in (demo, exam)]
-    if not all(df.isEmpty() for df in batch):
-        table.merge(*batch, reached, input_prints(demo, exam))
+    if reached:
+        table.merge(*[split_by_release(df, since)[1] for df in (demo, exam)], reached, inputs)
     return table.persons()
 
 
@@ -264,7 +279,7 @@ def resume_harmonization_job(
     """
     root = root.rstrip("/")
     demo, exam = tables.demo_records(spark, data_dir), tables.exam_values(spark, data_dir)
-    inputs = {cycle: prints for cycle, prints in input_prints(demo, exam).items() if prints[0]}
+    inputs = {cycle: prints for cycle, prints in input_prints(demo, exam)[1].items() if prints[0]}
     number, state = current_state(spark, root)
     done = {cycle: entry for cycle, entry in state.items() if cycle in inputs}
     due = [cycle for cycle in inputs if done.get(cycle, {}).get("input") != inputs[cycle]]

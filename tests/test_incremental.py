@@ -55,6 +55,30 @@ def test_merge_writes_only_the_cycles_of_its_batch(spark, full, scratch):
     assert rows(table.persons()) == want
 
 
+def test_merge_scans_component_values_only_for_their_own_table(spark, full, scratch, monkeypatch):
+    d, _ = full
+    INC.merge_new_releases_job(spark, d, scratch)
+    scans = {}
+
+    def note_scans(self, cutoff, inputs, replaced, tables):
+        done = {part: self.read(part) for part in self.PARTS}
+        scans.update({part: any("exam_values" in name for name in build(done).inputFiles()) for part, build in tables.items()})
+
+    monkeypatch.setattr(INC.PersonTable, "_write", note_scans)
+    INC.PersonTable(spark, scratch).merge(*[spark.read.parquet(os.path.join(d, f"{name}.parquet")) for name in ("demo_records", "exam_values")], "2030-01-01")
+    assert scans == {"values": True, "demo": False, "persons": False}
+
+
+def test_prints_of_early_and_all_rows_from_one_scan(spark):
+    rows = [("a", 1, "2010-01-01"), ("a", 1, "2010-01-01"), ("a", None, "2012-01-01"), ("b", 2, "2012-01-01"), ("b", 3, None), (None, 4, "2009-01-01")]
+    df = spark.createDataFrame(rows, "cycle string, SEQN bigint, day string").selectExpr("cycle", "SEQN", "CAST(day AS timestamp) AS released_at")
+    early, total, reached = INC.cycle_prints(df, "2011-01-01 00:00:00")
+    assert early == INC.cycle_prints(df.where("released_at <= '2011-01-01'"))[1] and early.keys() == {"a", None}
+    assert total == INC.cycle_prints(df)[0] == INC.cycle_prints(df)[1]
+    assert [total[c].split()[0] for c in ("a", "b", None)] == ["3", "2", "1"]
+    assert reached == "2012-01-01 00:00:00.000000" and INC.cycle_prints(df, reached)[2] is None
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("cutoff", ["2015-01-01 00:00:00", "2009-06-01 00:00:00"])
 def test_release_impact_lists_changed_persons(spark, data_root, folder, cutoff):
