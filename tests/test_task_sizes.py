@@ -50,6 +50,25 @@ def test_validation_spreads_only_large_groups_of_copies(spark):
     assert counts == {(1, "A", None): 1, (1, "A", "repeat"): 6, (1, "B", "conflict"): 2, (2, "A", "orphan"): 5, (1, "C", None): 1, (1, "C", "repeat"): 1}
 
 
+def test_validation_deals_out_rows_once(spark):
+    rows = [(1, "c", "F", "A", 1.0, DAY)] * 2 + [(p, "c", "F", "B", 1.0, DAY) for p in (1, 2, 3)]
+    got = Q.validate_exam_values(spark.createDataFrame(rows, EXAM), demo_of(spark, [1, 2]))
+    assert got.count() == 5
+    got.collect()
+    final = plan(got).split("Initial Plan")[0]
+    assert final.count("REPARTITION_BY_COL") == 1 and "hashpartitioning(SEQN" not in final
+
+
+def test_validation_of_missing_values_and_keys_is_the_same_for_busy_persons(spark):
+    nan = float("nan")
+    rows = [(p, "c", f, v, x, DAY) for p in (1, None) for f in ("F", None) for v, x in (("A", None), ("a ", nan), ("A", 0.0), ("A", -0.0), ("B", 1.0), ("B", 1.0), ("b", 1.0), (None, 2.0), (None, 2.0), (None, 3.0))]
+    exam, demo = spark.createDataFrame(rows, EXAM), demo_of(spark, [1, None])
+    few, busy = (sorted(map(str, Q.validate_exam_values(exam, demo, chunk=chunk).collect())) for chunk in (100_000, 2))
+    assert few == busy and len(few) == len(rows) and not any("-0.0" in row for row in few)
+    reasons = Q.validate_exam_values(exam, demo).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in reasons} == {"orphan": 20, "no_value": 4, "conflict": 6, "repeat": 4, None: 6}
+
+
 def test_sizes_that_a_session_has_set_stay(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
